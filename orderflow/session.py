@@ -53,3 +53,13 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Cuts the lineage of multi-round plans so later rounds neither re-plan nor
+    recompute earlier ones, and survives the loss of executors.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
