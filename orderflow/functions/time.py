@@ -79,3 +79,6 @@ def local_month(col: Column | str, tz: str) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Fractional seconds from ``start`` to ``end``, microseconds kept."""
     return (F.unix_micros(end) - F.unix_micros(start)) / F.lit(1_000_000.0)
+
+
+ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"

@@ -26,19 +26,19 @@ from orderflow.operators.quality import uuid_text
 # ---------------------------------------------------------------- parsing
 
 
-def _sub(v: Column, path: str) -> Column:
+def json_value(v: Column, path: str) -> Column:
     """The JSON value at ``path`` as a variant; SQL null when absent."""
     return F.try_variant_get(v, path, "variant")
 
 
-def _type(x: Column) -> Column:
+def json_type(x: Column) -> Column:
     """The JSON type of a variant: OBJECT<..>, ARRAY<..>, STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN or VOID."""
     return F.schema_of_variant(x)
 
 
-def _string(x: Column) -> Column:
+def json_string(x: Column) -> Column:
     """The value when it is a JSON string, else null."""
-    return F.when(_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+    return F.when(json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
 def _is_number(t: Column) -> Column:
@@ -64,10 +64,10 @@ def read_order_requests(requests: DataFrame) -> DataFrame:
     return p.select(
         "request_id", "seq", "bytes", "parsed",
         F.when(~F.col("parsed"), F.lit(config.VALIDATION_FAILED)).alias("error_code"),
-        _string(_sub(v, "$.customer.id")).alias("customer_id"),
-        _string(_sub(v, "$.customer.name")).alias("customer_name"),
-        _string(_sub(v, "$.customer.phone")).alias("customer_phone"),
-        _string(_sub(v, "$.customer.email")).alias("customer_email"),
+        json_string(json_value(v, "$.customer.id")).alias("customer_id"),
+        json_string(json_value(v, "$.customer.name")).alias("customer_name"),
+        json_string(json_value(v, "$.customer.phone")).alias("customer_phone"),
+        json_string(json_value(v, "$.customer.email")).alias("customer_email"),
         F.when(items.isNotNull(), F.size(items)).cast("int").alias("item_count"),
     )
 
@@ -76,14 +76,14 @@ def read_order_requests(requests: DataFrame) -> DataFrame:
 
 
 def _text_ok(x: Column, max_chars: int) -> Column:
-    s = strip_ws(_string(x))
+    s = strip_ws(json_string(x))
     return F.coalesce(chars(s).between(1, max_chars), F.lit(False))
 
 
 def _item_issues(e: Column, i: Column) -> Column:
     prefix = F.concat(F.lit("items."), i.cast("string"), F.lit("."))
-    name, q, p = _sub(e, "$.itemName"), _sub(e, "$.quantity"), _sub(e, "$.unitPrice")
-    qt, pt = _type(q), _type(p)
+    name, q, p = json_value(e, "$.itemName"), json_value(e, "$.quantity"), json_value(e, "$.unitPrice")
+    qt, pt = json_type(q), json_type(p)
     qd = F.try_variant_get(q, "$", "double")
     pd = F.try_variant_get(p, "$", "double")
     q_ok = F.coalesce(_is_number(qt) & (qd == F.floor(qd)) & qd.between(1, config.MAX_QUANTITY), F.lit(False))
@@ -110,23 +110,23 @@ def _item_issues(e: Column, i: Column) -> Column:
 
 def request_issues(v: Column) -> Column:
     """The failing paths of a parsed body, in rule order; ["body"] when it did not parse."""
-    c = _sub(v, "$.customer")
-    c_is_obj = F.coalesce(_type(c).startswith("OBJECT"), F.lit(False))
-    cid, cname, cphone, cemail = (_sub(v, "$.customer.id"), _sub(v, "$.customer.name"),
-                                  _sub(v, "$.customer.phone"), _sub(v, "$.customer.email"))
+    c = json_value(v, "$.customer")
+    c_is_obj = F.coalesce(json_type(c).startswith("OBJECT"), F.lit(False))
+    cid, cname, cphone, cemail = (json_value(v, "$.customer.id"), json_value(v, "$.customer.name"),
+                                  json_value(v, "$.customer.phone"), json_value(v, "$.customer.email"))
 
     def non_null(x):
-        return x.isNotNull() & F.coalesce(_type(x) != "VOID", F.lit(False))
+        return x.isNotNull() & F.coalesce(json_type(x) != "VOID", F.lit(False))
 
     def non_empty(x):
-        return F.coalesce(chars(strip_ws(_string(x))) >= 1, F.lit(False))
+        return F.coalesce(chars(strip_ws(json_string(x))) >= 1, F.lit(False))
 
     has_identity = non_null(cid) | (non_empty(cname) & non_empty(cphone))
     customer_bad = ~c_is_obj | ~has_identity
-    id_bad = non_null(cid) & ~F.coalesce(_string(cid).rlike(UUID_PATTERN), F.lit(False))
+    id_bad = non_null(cid) & ~F.coalesce(json_string(cid).rlike(UUID_PATTERN), F.lit(False))
     name_bad = cname.isNotNull() & ~_text_ok(cname, config.MAX_NAME_CHARS)
     phone_bad = cphone.isNotNull() & ~_text_ok(cphone, config.MAX_PHONE_CHARS)
-    email_bad = non_null(cemail) & ~F.coalesce(is_valid_email(_string(cemail)), F.lit(False))
+    email_bad = non_null(cemail) & ~F.coalesce(is_valid_email(json_string(cemail)), F.lit(False))
     items = F.try_variant_get(v, "$.items", "array<variant>")
     items_bad = F.coalesce(~F.size(items).between(1, config.MAX_ITEMS_PER_ORDER), F.lit(True))
     top = F.filter(
@@ -159,15 +159,15 @@ def request_facts(requests: DataFrame, staff: DataFrame, customers: DataFrame) -
     v = F.col("_v")
     roles = staff.select(F.col("id").alias("_sid"), F.col("role"))
     p = p.join(roles, p["staff_id"] == roles["_sid"], "left")
-    cid = F.when(F.size("issues") == 0, _string(_sub(v, "$.customer.id")))
+    cid = F.when(F.size("issues") == 0, json_string(json_value(v, "$.customer.id")))
     p = p.select(
         "request_id", "seq", "idempotency_key", "body", "staff_id", "created_at", "_v", "role",
         F.col("_sid").isNotNull().alias("_known"),
         (F.size("issues") == 0).alias("valid"),
         cid.alias("given_id"),
-        strip_ws(_string(_sub(v, "$.customer.name"))).alias("c_name"),
-        strip_ws(_string(_sub(v, "$.customer.phone"))).alias("c_phone"),
-        _string(_sub(v, "$.customer.email")).alias("c_email"),
+        strip_ws(json_string(json_value(v, "$.customer.name"))).alias("c_name"),
+        strip_ws(json_string(json_value(v, "$.customer.phone"))).alias("c_phone"),
+        json_string(json_value(v, "$.customer.email")).alias("c_email"),
         F.when(F.char_length("idempotency_key").between(1, config.MAX_KEY_CHARS), F.col("idempotency_key")).alias("_key"),
         F.sha2(F.col("body"), 256).alias("body_hash"),
     )
@@ -262,8 +262,8 @@ def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """For each valid request: EXISTING_ID, NOT_FOUND, EXISTING_PHONE or NEW (sharing a new customer per phone)."""
     p = parse_bodies(requests).withColumn("issues", request_issues(F.col("_v"))).where(F.size("issues") == 0)
     v = F.col("_v")
-    p = p.select("request_id", "seq", _string(_sub(v, "$.customer.id")).alias("given_id"),
-                 strip_ws(_string(_sub(v, "$.customer.phone"))).alias("_phone"))
+    p = p.select("request_id", "seq", json_string(json_value(v, "$.customer.id")).alias("given_id"),
+                 strip_ws(json_string(json_value(v, "$.customer.phone"))).alias("_phone"))
     ids = customers.select(F.col("id").alias("_pid")).distinct()
     p = p.join(ids, p["given_id"] == ids["_pid"], "left")
     phones = _patron_phones(customers)
@@ -412,9 +412,8 @@ def place_orders(requests: DataFrame, customers: DataFrame, staff: DataFrame, ke
     )
     response = F.to_json(F.struct(F.struct(
         F.col("id").alias("id"), F.col("order_number").alias("orderNumber"), F.col("customer_id").alias("customerId"),
-        F.col("status").alias("status"),
-        F.date_format(F.col("created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("createdAt"),
-    ).alias("data")))
+        F.col("status").alias("status"), F.col("created_at").alias("createdAt"),
+    ).alias("data")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"})
     keyed = new_orders.join(d.select("request_id", "_key", "body_hash").where(F.col("_key").isNotNull()), "request_id")
     new_keys = keyed.select(
         F.col("_key").alias("key"), F.lit(config.ORDER_ENDPOINT).alias("endpoint"),

@@ -331,3 +331,29 @@ def recent_notifications(outbox: DataFrame, order_id: str | None = None, limit:
         "id", "order_id", "channel", "recipient", "body", "status", "attempts", "last_error",
         "created_at", "sent_at",
     )
+
+
+def late_episodes(events: DataFrame, as_of=None) -> DataFrame:
+    """Episodes in which an order outstayed the target time of a status.
+
+    Each event entering a status with a target opens an episode; it ends at the
+    earliest event of the same order, at or after it, that moves later in the
+    lifecycle. An episode is late when it lasted longer than the target, or is
+    still open and its target passed before as_of. The end is found with an
+    equi-join on order id plus a time and lifecycle condition, then a ``min``.
+    """
+    now = T.ts_literal(T.parse_instant(as_of))
+    timed = [s for s, secs in config.TARGET_SECONDS.items() if secs > 0]
+    starts = events.where(F.col("to_status").isin(*timed)).select(
+        F.col("order_id"), F.col("to_status").alias("status"), F.col("created_at").alias("entered_at"),
+        R.status_position("to_status").alias("_pos"), R.target_seconds("to_status").alias("_target"),
+    ).distinct()
+    later = events.select(F.col("order_id").alias("_eo"), F.col("created_at").alias("_et"),
+                          R.status_position("to_status").alias("_epos"))
+    cond = (starts["order_id"] == later["_eo"]) & (later["_et"] >= starts["entered_at"]) & (
+        F.least(later["_epos"], F.lit(4)) > starts["_pos"])
+    ended = starts.join(later, cond, "left").groupBy("order_id", "status", "entered_at", "_target").agg(
+        F.min("_et").alias("_end"))
+    late_since = F.timestamp_micros(F.unix_micros("entered_at") + F.col("_target").cast("bigint") * 1_000_000)
+    is_late = F.when(F.col("_end").isNotNull(), F.col("_end") > late_since).otherwise(late_since < now)
+    return ended.where(is_late).select("order_id", "status", "entered_at", late_since.alias("late_since"))
