@@ -71,3 +71,8 @@ def next_actions(spark: SparkSession, folder: str, role: str = "KITCHEN") -> Dat
 def recent_notifications(spark: SparkSession, folder: str, order_id: str | None = None,
                          limit: int = 50) -> DataFrame:
     return V.recent_notifications(Tables(spark, folder).outbox, order_id, limit)
+
+
+def late_orders(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Episodes in which an order outstayed its status target, judged at as_of (batch form of the late-order feed)."""
+    return V.late_episodes(Tables(spark, folder).status_log, as_of)
