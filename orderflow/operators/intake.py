@@ -22,6 +22,7 @@ from orderflow.functions import rules as R
 from orderflow.functions.text import UUID_PATTERN, chars, is_valid_email, strip_ws
 from orderflow.operators.common import attach_scalar
 from orderflow.operators.quality import uuid_text
+from orderflow.session import materialize
 
 # ---------------------------------------------------------------- parsing
 
@@ -333,7 +334,8 @@ def derived_id(kind: str, *parts: Column) -> Column:
 def place_orders(requests: DataFrame, customers: DataFrame, staff: DataFrame, keys: DataFrame,
                  orders: DataFrame, channel: str = "whatsapp") -> Placement:
     """Decide every request and build the rows the NEW ones add to each table."""
-    d = decide_requests(requests, customers, staff, keys)
+    # The decisions feed five outputs; writing them once keeps each branch from re-deciding.
+    d = materialize(decide_requests(requests, customers, staff, keys))
     new = d.where(F.col("outcome") == "NEW")
     items = F.try_variant_get(F.col("_v"), "$.items", "array<variant>")
     item_rows = new.select("request_id", F.posexplode(items).alias("pos", "item"))

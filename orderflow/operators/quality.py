@@ -183,37 +183,44 @@ def check_unique(tables) -> DataFrame:
 
 
 def audit_findings(distinct_tables, raw_tables) -> DataFrame:
-    """Every integrity and validity finding with the number of raw rows carrying the value.
+    """Every integrity and validity finding with the number of stored rows carrying the value.
 
     ``distinct_tables`` and ``raw_tables`` map names to the collapsed and the
-    stored forms of the same tables.
+    stored forms of the same tables. Each stored table is collapsed once while
+    counting copies; per (table, column) one aggregate then gives, for each
+    value, its distinct rows (uniqueness) and stored rows (row_count), and
+    references are anti-joined on distinct values rather than on rows.
     """
-    refs = check_references(distinct_tables).select("table_name", "column_name", "value", "error_code").distinct()
-    uniq = check_unique(distinct_tables).select("table_name", "column_name", "value", "error_code")
-    bad_customers = validate_customers(distinct_tables["patrons"]).where(~F.col("valid")).select(
-        F.lit("patrons").alias("table_name"), F.lit("id").alias("column_name"), F.col("id").alias("value"),
-        F.lit(config.VALIDATION_FAILED).alias("error_code"),
-    )
-    bad_staff = validate_staff(distinct_tables["staff_members"]).where(~F.col("valid")).select(
-        F.lit("staff_members").alias("table_name"), F.lit("id").alias("column_name"), F.col("id").alias("value"),
-        F.lit(config.VALIDATION_FAILED).alias("error_code"),
-    )
-    findings = refs.unionByName(uniq).unionByName(bad_customers).unionByName(bad_staff).distinct()
-
-    pairs = sorted({(c, col) for c, col, _, _ in REFERENCES} | set(UNIQUE_KEYS) | {("patrons", "id"),
-                                                                                   ("staff_members", "id")})
-    counts = []
-    for table, column in pairs:
-        counts.append(raw_tables[table].where(F.col(column).isNotNull()).groupBy(
-            F.col(column).alias("value")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "row_count"))
-    count_frame = counts[0]
-    for part in counts[1:]:
-        count_frame = count_frame.unionByName(part)
-    return findings.join(count_frame, ["table_name", "column_name", "value"], "left").select(
-        "table_name", "column_name", "value", "error_code",
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint").alias("row_count"),
-    )
+    collapsed = {}
+    for name, raw in raw_tables.items():
+        collapsed[name] = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def value_counts(table: str, column: str) -> DataFrame:
+        return collapsed[table].where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+            F.count(F.lit(1)).alias("_distinct"), F.sum("_copies").cast("bigint").alias("row_count"))
+
+    def tagged(df: DataFrame, table: str, column: str, code: str) -> DataFrame:
+        return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value",
+                         F.lit(code).alias("error_code"), "row_count")
+
+    parts = []
+    counts = {}
+    for table, column in UNIQUE_KEYS:
+        counts[(table, column)] = value_counts(table, column)
+        parts.append(tagged(counts[(table, column)].where(F.col("_distinct") > 1), table, column,
+                            config.RESOURCE_ALREADY_EXISTS))
+    for child, column, parent, key in REFERENCES:
+        vc = counts.get((child, column)) or value_counts(child, column)
+        parents = distinct_tables[parent].select(F.col(key).alias("value")).distinct()
+        parts.append(tagged(vc.join(parents, "value", "left_anti"), child, column, config.RESOURCE_NOT_FOUND))
+    for table, checker in (("patrons", validate_customers), ("staff_members", validate_staff)):
+        bad = checker(distinct_tables[table]).where(~F.col("valid")).select(F.col("id").alias("value")).distinct()
+        parts.append(tagged(counts[(table, "id")].join(bad, "value", "left_semi"), table, "id",
+                            config.VALIDATION_FAILED))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # ---------------------------------------------------------------- reconciliation and repairs
