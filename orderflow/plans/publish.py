@@ -37,7 +37,7 @@ def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = con
     t = Tables(spark, folder)
     reports = []
     for name in SNAPSHOT_TABLES:
-        df = t.distinct(name)
+        df = t.exact(name)
         path = f"{target.rstrip('/')}/{name}"
         if "created_at" in df.columns:
             df.withColumn("month", T.local_month("created_at", tz)).write.mode("errorifexists") \
@@ -145,7 +145,7 @@ def write_audit(spark: SparkSession, folder: str, target: str) -> DataFrame:
     from orderflow.plans.quality import AUDITED
 
     t = Tables(spark, folder)
-    distinct = {n: t.distinct(n) for n in AUDITED}
+    distinct = {n: t.exact(n) for n in AUDITED}
     findings = Q.audit_findings(distinct, {n: t.raw(n) for n in AUDITED})
     frames = {"findings": findings}
     for name in AUDITED:

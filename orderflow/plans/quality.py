@@ -33,7 +33,8 @@ def authorize_commands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct(t: Tables, names) -> dict[str, DataFrame]:
-    return {n: t.distinct(n) for n in names}
+    """Exact-repeat collapse on all columns: integrity checks must not rely on the guarantees they test."""
+    return {n: t.exact(n) for n in names}
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:

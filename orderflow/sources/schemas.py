@@ -73,17 +73,9 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
-# Tables whose rows are identified by an id column: repeats of an id are copies.
-KEYED_TABLES = {
-    "menu_dishes": "item_name",
-    "staff_members": "id",
-    "patrons": "id",
-    "food_orders": "id",
-    "order_lines": "id",
-    "status_log": "id",
-    "outbox": "id",
-    "request_keys": "key",
-    "order_requests": "request_id",
-    "status_commands": "seq",
-    "line_commands": "seq",
-}
+# How exact repeats are collapsed, from what each table guarantees. Rows equal in
+# id are copies, so collapsing by id is exact and lets Catalyst read only the
+# columns a query uses; a unique first column rules repeats out entirely.
+COPIES_SHARE_ID = ("patrons", "food_orders", "order_lines", "status_log")
+UNIQUE_FIRST_COLUMN = ("menu_dishes", "staff_members", "outbox", "request_keys", "order_requests",
+                       "status_commands", "line_commands")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.errors import SchemaDrift
-from orderflow.sources.schemas import TABLE_NAMES, TABLE_SCHEMAS
+from orderflow.sources.schemas import COPIES_SHARE_ID, TABLE_NAMES, TABLE_SCHEMAS, UNIQUE_FIRST_COLUMN
 
 
 def _table_paths(folder: str, name: str) -> list[str]:
@@ -75,8 +75,10 @@ class Tables:
     """The raw tables of one folder, read lazily.
 
     ``raw(name)`` is the table as stored; ``distinct(name)`` collapses exact
-    repeated rows, which is how every job counts its input. Attribute access
-    (``t.food_orders``) gives the distinct form.
+    repeated rows, which is how every job counts its input. It relies on each
+    table's guarantee: copies share their id, or the first column is unique.
+    ``exact(name)`` collapses on all columns and relies on nothing; integrity
+    checks use it. Attribute access (``t.food_orders``) gives the distinct form.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -90,6 +92,13 @@ class Tables:
         return self._raw[name]
 
     def distinct(self, name: str) -> DataFrame:
+        if name in COPIES_SHARE_ID:
+            return self.raw(name).dropDuplicates(["id"])
+        if name in UNIQUE_FIRST_COLUMN:
+            return self.raw(name)
+        return self.exact(name)
+
+    def exact(self, name: str) -> DataFrame:
         return self.raw(name).dropDuplicates()
 
     def __getattr__(self, name: str) -> DataFrame:
