@@ -17,6 +17,7 @@ from orderflow import config
 from orderflow.errors import InvalidFilter
 from orderflow.functions import money
 from orderflow.functions import time as T
+from orderflow.operators.common import attach_scalar
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -336,10 +337,10 @@ def insight_facts(orders: DataFrame, lines: DataFrame, events: DataFrame, as_of=
                   tz: str = config.DEFAULT_TZ) -> DataFrame:
     """An eight-line digest of the dashboard with no personal data.
 
-    Each line comes from a one-row aggregate; the rows are unioned and carry
-    topic, value and a sentence stating the value.
+    Five one-row aggregates (order figures, the trailing average, preparation,
+    busiest hours, best sellers) are joined on a constant key into one row,
+    which is then unfolded into the eight lines of topic, value and sentence.
     """
-    spark = _spark(orders)
     totals = order_totals(orders, lines)
     main = totals.agg(*_revenue_columns(), *_count_columns(as_of, tz), _rate_column(),
                       *[F.count_if(F.col("status") == s).alias(f"_n_{s}") for s in config.STATUSES])
@@ -347,10 +348,11 @@ def insight_facts(orders: DataFrame, lines: DataFrame, events: DataFrame, as_of=
     prep = average_prep(events)
     hours = busiest_hours(orders, tz, 3).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "hour"))),
-                                 lambda x: x["hour"].cast("string")), ", ").alias("v"))
+                                 lambda x: x["hour"].cast("string")), ", ").alias("_hours"))
     best = top_items(orders, lines, 5).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "item_name"))),
-                                 lambda x: x["item_name"]), ", ").alias("v"))
+                                 lambda x: x["item_name"]), ", ").alias("_best"))
+    row = attach_scalar(attach_scalar(attach_scalar(attach_scalar(main, avg7), prep), hours), best)
 
     mix = F.array_join(
         F.filter(
@@ -360,31 +362,24 @@ def insight_facts(orders: DataFrame, lines: DataFrame, events: DataFrame, as_of=
         ),
         ", ",
     )
-    pct = _half_up(F.col("cancellation_rate").cast("decimal(38,18)") * F.lit(100))
-
-    def row(line_no: int, topic: str, frame: DataFrame, value: Column, sentence: str) -> DataFrame:
-        return frame.select(
-            F.lit(line_no).cast("int").alias("line_no"),
-            F.lit(topic).alias("topic"),
-            value.alias("value"),
-        ).withColumn("fact", F.format_string(sentence, F.col("value")))
-
-    main_avg = main.withColumn("_k", F.lit(1)).join(avg7.withColumn("_k", F.lit(1)), "_k")
-    prep_v = F.coalesce(_half_up(F.col("average_prep_seconds").cast("decimal(38,10)") / F.lit(60)), F.lit("none"))
-    parts = [
-        row(1, "net", main, F.col("net").cast("string"), "Completed orders have brought in %s in total."),
-        row(2, "incoming", main, F.col("incoming").cast("string"),
-            "Orders now in the kitchen are worth %s."),
-        row(3, "today_vs_average", main_avg,
-            F.concat(F.col("today_orders").cast("string"), F.lit(" "), _half_up(F.col("average_orders"))),
-            "Orders today against the seven-day daily average: %s."),
-        row(4, "prep_minutes", prep, prep_v, "Average preparation time in minutes: %s."),
-        row(5, "cancellation_percent", main, pct, "Share of orders cancelled, in percent: %s."),
-        row(6, "status_mix", main, mix, "Orders by current status: %s."),
-        row(7, "busiest_hours", hours, F.coalesce(F.col("v"), F.lit("")), "Busiest local hours: %s."),
-        row(8, "best_sellers", best, F.coalesce(F.col("v"), F.lit("")), "Best-selling items: %s."),
+    facts = [
+        ("net", F.col("net").cast("string"), "Completed orders have brought in %s in total."),
+        ("incoming", F.col("incoming").cast("string"), "Orders now in the kitchen are worth %s."),
+        ("today_vs_average",
+         F.concat(F.col("today_orders").cast("string"), F.lit(" "), _half_up(F.col("average_orders"))),
+         "Orders today against the seven-day daily average: %s."),
+        ("prep_minutes",
+         F.coalesce(_half_up(F.col("average_prep_seconds").cast("decimal(38,10)") / F.lit(60)), F.lit("none")),
+         "Average preparation time in minutes: %s."),
+        ("cancellation_percent", _half_up(F.col("cancellation_rate").cast("decimal(38,18)") * F.lit(100)),
+         "Share of orders cancelled, in percent: %s."),
+        ("status_mix", mix, "Orders by current status: %s."),
+        ("busiest_hours", F.coalesce(F.col("_hours"), F.lit("")), "Busiest local hours: %s."),
+        ("best_sellers", F.coalesce(F.col("_best"), F.lit("")), "Best-selling items: %s."),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    lines_array = F.array(*[
+        F.struct(F.lit(i).cast("int").alias("line_no"), F.lit(topic).alias("topic"), value.alias("value"),
+                 F.format_string(sentence, value).alias("fact"))
+        for i, (topic, value, sentence) in enumerate(facts, start=1)
+    ])
+    return row.select(F.inline(lines_array))

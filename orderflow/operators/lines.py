@@ -20,6 +20,7 @@ from orderflow.functions.text import is_uuid, strip_ws
 from orderflow.operators.intake import derived_id
 from orderflow.operators.quality import name_invalid, quantity_invalid
 from orderflow.operators.scan import prefix_sum
+from orderflow.session import materialize
 
 
 @dataclass
@@ -69,7 +70,8 @@ def decide_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFram
 
 def apply_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFrame, staff: DataFrame) -> LineChanges:
     """Decide every command and build the added lines, removed lines and the new lines table."""
-    d = decide_line_commands(commands, orders, lines, staff)
+    # The decisions feed the outcomes, the added and the removed lines; write them once.
+    d = materialize(decide_line_commands(commands, orders, lines, staff))
     base = lines.groupBy(F.col("order_id").alias("_border")).agg(
         F.sum(money.line_total()).alias("_base"), F.max("line_no").alias("_maxline"))
     run = prefix_sum(d.where(F.col("_oid").isNotNull()).select("seq", "order_id", "_delta"), ["order_id"], "seq",
