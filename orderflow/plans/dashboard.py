@@ -11,6 +11,23 @@ from orderflow import config
 from orderflow.operators import analytics as A
 from orderflow.sources.tables import Tables, load_report
 
+# Columns each analytic reads; projecting before collapsing repeats lets scans skip the rest.
+ORDER_COLS = ("id", "status", "created_at")
+LINE_COLS = ("id", "order_id", "item_name", "quantity", "unit_price")
+EVENT_COLS = ("id", "order_id", "to_status", "staff_id", "created_at")
+
+
+def _orders(t: Tables):
+    return t.distinct("food_orders", *ORDER_COLS)
+
+
+def _lines(t: Tables):
+    return t.distinct("order_lines", *LINE_COLS)
+
+
+def _events(t: Tables):
+    return t.distinct("status_log", *EVENT_COLS)
+
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Strictly read all twelve tables and report rows read, distinct rows and null first values."""
@@ -18,78 +35,78 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return A.line_totals(Tables(spark, folder).order_lines)
+    return A.line_totals(Tables(spark, folder).distinct("order_lines", "id", "order_id", "quantity", "unit_price"))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return A.order_totals(t.food_orders, t.order_lines)
+    return A.order_totals(_orders(t), _lines(t))
 
 
 def revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return A.revenue_summary(A.order_totals(t.food_orders, t.order_lines))
+    return A.revenue_summary(A.order_totals(_orders(t), _lines(t)))
 
 
 def order_counts(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ) -> DataFrame:
-    return A.order_counts(Tables(spark, folder).food_orders, as_of, tz)
+    return A.order_counts(_orders(Tables(spark, folder)), as_of, tz)
 
 
 def cancellation_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return A.cancellation_rate(Tables(spark, folder).food_orders)
+    return A.cancellation_rate(_orders(Tables(spark, folder)))
 
 
 def prep_intervals(spark: SparkSession, folder: str, how: str = "left") -> DataFrame:
-    return A.prep_intervals(Tables(spark, folder).status_log, how)
+    return A.prep_intervals(_events(Tables(spark, folder)), how)
 
 
 def average_prep(spark: SparkSession, folder: str) -> DataFrame:
-    return A.average_prep(Tables(spark, folder).status_log)
+    return A.average_prep(_events(Tables(spark, folder)))
 
 
 def status_funnel(spark: SparkSession, folder: str, dense: bool = True) -> DataFrame:
-    return A.status_funnel(Tables(spark, folder).food_orders, dense)
+    return A.status_funnel(_orders(Tables(spark, folder)), dense)
 
 
 def dashboard_summary(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ) -> DataFrame:
     t = Tables(spark, folder)
-    return A.dashboard_summary(t.food_orders, t.order_lines, t.status_log, as_of, tz)
+    return A.dashboard_summary(_orders(t), _lines(t), _events(t), as_of, tz)
 
 
 def daily_series(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
                  days: int = 14) -> DataFrame:
     t = Tables(spark, folder)
-    return A.daily_series(t.food_orders, t.order_lines, as_of, tz, days)
+    return A.daily_series(_orders(t), _lines(t), as_of, tz, days)
 
 
 def hourly_profile(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
-    return A.hourly_profile(Tables(spark, folder).food_orders, tz)
+    return A.hourly_profile(_orders(Tables(spark, folder)), tz)
 
 
 def staff_throughput(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return A.staff_throughput(t.status_log, t.staff_members)
+    return A.staff_throughput(_events(t), t.distinct("staff_members", "id", "name", "role"))
 
 
 def top_items(spark: SparkSession, folder: str, limit: int = 8) -> DataFrame:
     t = Tables(spark, folder)
-    return A.top_items(t.food_orders, t.order_lines, limit)
+    return A.top_items(_orders(t), _lines(t), limit)
 
 
 def busiest_hours(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ, k: int = 3) -> DataFrame:
-    return A.busiest_hours(Tables(spark, folder).food_orders, tz, k)
+    return A.busiest_hours(_orders(Tables(spark, folder)), tz, k)
 
 
 def trailing_daily_average(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
                            n: int = 7) -> DataFrame:
-    return A.trailing_daily_average(Tables(spark, folder).food_orders, as_of, tz, n)
+    return A.trailing_daily_average(_orders(Tables(spark, folder)), as_of, tz, n)
 
 
 def insight_facts(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ) -> DataFrame:
     t = Tables(spark, folder)
-    return A.insight_facts(t.food_orders, t.order_lines, t.status_log, as_of, tz)
+    return A.insight_facts(_orders(t), _lines(t), _events(t), as_of, tz)
 
 
 def daily_rollups(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
     t = Tables(spark, folder)
-    return A.daily_rollups(t.food_orders, t.order_lines, tz)
+    return A.daily_rollups(_orders(t), _lines(t), tz)

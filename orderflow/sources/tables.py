@@ -91,12 +91,27 @@ class Tables:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
-    def distinct(self, name: str) -> DataFrame:
-        if name in COPIES_SHARE_ID:
-            return self.raw(name).dropDuplicates(["id"])
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        """The table with exact repeats collapsed, optionally projected to ``columns`` first.
+
+        Collapsing on all (projected) columns keeps every column a grouping key,
+        so filters on any of them still reach the Parquet scan. Projecting first
+        is exact only where copies share their id (the id must be kept) or the
+        first column is unique; other tables are always collapsed whole.
+        """
+        df = self.raw(name)
+        if columns:
+            key = TABLE_SCHEMAS[name].names[0]
+            if name in COPIES_SHARE_ID and "id" not in columns:
+                raise ValueError(f"a projection of {name} must keep id")
+            if name not in COPIES_SHARE_ID and name not in UNIQUE_FIRST_COLUMN:
+                raise ValueError(f"{name} can only be collapsed whole")
+            df = df.select(*columns)
+            if name in UNIQUE_FIRST_COLUMN and key not in columns:
+                return df
         if name in UNIQUE_FIRST_COLUMN:
-            return self.raw(name)
-        return self.exact(name)
+            return df
+        return df.dropDuplicates()
 
     def exact(self, name: str) -> DataFrame:
         return self.raw(name).dropDuplicates()

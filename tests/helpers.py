@@ -12,9 +12,22 @@ TABLES = ("menu_dishes", "staff_members", "patrons", "food_orders", "order_lines
           "request_keys", "order_requests", "status_commands", "line_commands", "delivery_results")
 
 
+class Approx(float):
+    """A float that equals another within a relative 1e-9, so summation order does not matter."""
+
+    def __eq__(self, other):
+        return isinstance(other, float) and abs(self - other) <= 1e-9 * max(1.0, abs(self), abs(other))
+
+    def __hash__(self):
+        return 0
+
+    def __str__(self):
+        return f"{float(self):.3f}"
+
+
 def norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return Approx(v)
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01"))
     if isinstance(v, dt.datetime):
