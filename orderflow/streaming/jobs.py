@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -30,7 +30,10 @@ from orderflow.functions.text import is_uuid
 from orderflow.operators import intake as I
 from orderflow.operators import outbox as O
 from orderflow.operators import views as V
-from orderflow.plans.publish import dashboard_results
+from orderflow.functions.money import line_total as money_total
+from orderflow.operators.analytics import order_totals as A_order_totals
+from orderflow.operators.analytics import prep_intervals as A_prep_intervals
+from orderflow.operators.common import attach_scalar
 from orderflow.session import run_folder
 from orderflow.sources.schemas import TABLE_SCHEMAS
 from orderflow.sources.sinks import path_exists
@@ -282,60 +285,201 @@ def stream_order_intake(spark: SparkSession, folder: str, checkpoint: str | None
 
 # ---------------------------------------------------------------- dashboard
 
-
-class _LatestTables:
-    """Tables rebuilt from streamed rows: for each id the row of the latest batch, exact repeats once."""
-
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
-
-    def path(self, name: str) -> str:
-        return f"{self.base}/{name}"
-
-    def latest(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(self.path(name))
-        cols = [c for c in TABLE_SCHEMAS[name].names]
-        newest = df.groupBy(F.col("id").alias("_id")).agg(F.max("batch").alias("_b"))
-        j = df.join(newest, (df["id"] == newest["_id"]) & (df["batch"] == newest["_b"]), "inner")
-        return j.select(*cols).dropDuplicates(["id"])
+CHANGE_SCHEMA = ("kind string, id string, order_id string, order_number string, customer_id string, status string, "
+                 "from_status string, to_status string, staff_id string, line_no int, item_name string, "
+                 "quantity int, unit_price decimal(10,2), created_at timestamp, updated_at timestamp")
+
+
+def _changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Orders, lines and status events read as streams and unioned into one change stream."""
+    cols = [c.split(" ")[0] for c in CHANGE_SCHEMA.split(", ")]
+    types = dict(c.split(" ") for c in CHANGE_SCHEMA.split(", "))
+
+    def shape(df: DataFrame, kind: str, order_id: str) -> DataFrame:
+        have = set(df.columns)
+        out = [F.lit(kind).alias("kind")]
+        for c in cols[1:]:
+            if c == "order_id":
+                out.append(F.col(order_id).alias("order_id"))
+            elif c in have:
+                out.append(F.col(c).cast(types[c]).alias(c))
+            else:
+                out.append(F.lit(None).cast(types[c]).alias(c))
+        return df.select(*out)
+
+    orders = shape(stream_table(spark, folder, "food_orders", max_files_per_trigger), "order", "id")
+    lines = shape(stream_table(spark, folder, "order_lines", max_files_per_trigger), "line", "order_id")
+    events = shape(stream_table(spark, folder, "status_log", max_files_per_trigger), "event", "order_id")
+    return orders.unionByName(lines).unionByName(events)
+
+
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    """For each (kind, id) the row of the newest batch; exact repeats within a batch once."""
+    newest = rows.groupBy("kind", F.col("id").alias("_id")).agg(F.max("batch").alias("_b"))
+    return rows.join(newest, (rows["kind"] == newest["kind"]) & (rows["id"] == newest["_id"])
+                     & (rows["batch"] == newest["_b"]), "left_semi").dropDuplicates(["kind", "id"])
+
+
+def _facts(latest: DataFrame, tz: str) -> DataFrame:
+    """One row per order with an order row: its day/hour/status figures, item sums and preparation sums."""
+    orders = latest.where(F.col("kind") == "order").select("id", "status", "created_at")
+    lines = latest.where(F.col("kind") == "line").select("id", "order_id", "item_name", "quantity", "unit_price")
+    events = latest.where(F.col("kind") == "event").select(
+        "id", "order_id", "to_status", "staff_id", "created_at")
+    totals = A_order_totals(orders, lines)
+    items = lines.groupBy("order_id", "item_name").agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("qty"), F.sum(money_total()).alias("revenue"))
+    pairs = A_prep_intervals(events, "left")
+    prep = pairs.groupBy("order_id", "staff_id").agg(
+        F.count(F.lit(1)).alias("started"), F.count("ready_event_id").alias("finished"),
+        F.coalesce(F.sum("prep_seconds"), F.lit(0.0)).alias("secs"))
+    per_items = items.groupBy(F.col("order_id").alias("_io")).agg(
+        F.collect_list(F.struct("item_name", "qty", "revenue")).alias("items"))
+    per_prep = prep.groupBy(F.col("order_id").alias("_po")).agg(
+        F.collect_list(F.struct("staff_id", "started", "finished", "secs")).alias("prep"))
+    f = totals.join(per_items, totals["id"] == per_items["_io"], "left").join(
+        per_prep, totals["id"] == per_prep["_po"], "left")
+    return f.select(
+        F.col("id").alias("order_id"),
+        T.local_day("created_at", tz).alias("day"), T.local_hour("created_at", tz).alias("hour"), "status",
+        F.col("total_amount").alias("amount"), F.col("item_count").alias("items_n"),
+        F.coalesce("items", F.array()).alias("items"), F.coalesce("prep", F.array()).alias("prep"))
+
+
+def _signed_rollups(facts: DataFrame, sign: int) -> dict[str, DataFrame]:
+    """Each rollup's contribution of a set of order facts, multiplied by ``sign`` (+1 new, −1 old)."""
+    s = F.lit(sign)
+    live = F.col("status") != "CANCELLED"
+    grid = facts.groupBy("day", "hour", "status").agg(
+        (F.count(F.lit(1)) * s).alias("n"), (F.sum("amount") * s).alias("amount"), (F.sum("items_n") * s).alias("items_n"))
+    items = facts.where(live).select(F.inline("items")).groupBy("item_name").agg(
+        (F.sum("qty") * s).alias("qty"), (F.sum("revenue") * s).alias("revenue"))
+    prep = facts.select(F.inline("prep"))
+    staff = prep.where(F.col("staff_id").isNotNull()).groupBy("staff_id").agg(
+        (F.sum("started") * s).alias("started"), (F.sum("finished") * s).alias("finished"),
+        (F.sum("secs") * s).alias("secs"))
+    overall = prep.agg((F.coalesce(F.sum("finished"), F.lit(0)) * s).alias("pairs"),
+                       (F.coalesce(F.sum(F.when(F.col("finished") > 0, F.col("secs"))), F.lit(0.0)) * s).alias("secs"))
+    return {"grid": grid, "items": items, "staff": staff, "prep": overall}
+
+
+ROLLUP_KEYS = {"grid": ["day", "hour", "status"], "items": ["item_name"], "staff": ["staff_id"], "prep": []}
 
 
 def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
                      trigger_seconds: int = 30, checkpoint: str | None = None, output: str | None = None,
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
-    """Keep dashboard figures current as orders, lines and events arrive.
-
-    Each stream keeps its rows by id (a later row replaces an earlier one).
-    After each trigger the per-day rollups and all figures are recomputed from
-    those tables and published under ``output/published`` with a pointer switch.
+    """Keep the dashboard current as orders, lines and status events arrive.
+
+    State is kept as sums and counts, never averages. Each micro-batch:
+    records the latest row per id; recomputes the facts of the orders it
+    touched (totals, items, preparation pairs) from those rows; turns the
+    change into signed deltas (new facts minus the facts previously held for
+    the same orders); adds the deltas to small rollup tables (day × hour ×
+    status, item, staff, overall preparation); and publishes every figure from
+    the rollups. Past days change when a late line or cancellation arrives.
+    Every table is written into its batch partition, so a replayed batch
+    replaces its own output and nothing is counted twice.
     """
     checkpoint, output = _folders(spark, "dashboard", checkpoint, output)
-    latest = _LatestTables(spark, f"{output}/tables")
+    rows_path, facts_path = f"{output}/rows", f"{output}/facts"
+    roll_path = {k: f"{output}/rollup_{k}" for k in ROLLUP_KEYS}
+    staff = Tables(spark, folder).staff_members.select("id", "name", "role")
+    instant = T.parse_instant(as_of)
+
+    def fn(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        write_batch(batch.dropDuplicates(), rows_path, batch_id, ("kind",))
+        rows = spark.read.parquet(rows_path).where(F.col("batch") <= batch_id)
+        latest = _latest_rows(rows)
+        earlier_latest = _latest_rows(rows.where(F.col("batch") < batch_id))
+        touched = batch.select("order_id").unionByName(
+            earlier_latest.join(batch.select("kind", "id"), ["kind", "id"], "left_semi").select("order_id")
+        ).where(F.col("order_id").isNotNull()).distinct()
+        new_facts = _facts(latest.join(touched, "order_id", "left_semi"), tz)
+        previous = read_batches(spark, facts_path, before_batch=batch_id)
+        if previous is not None:
+            mine = previous.join(touched, "order_id", "left_semi")
+            newest = mine.groupBy(F.col("order_id").alias("_o")).agg(F.max("batch").alias("_b"))
+            old_facts = mine.join(newest, (mine["order_id"] == newest["_o"]) & (mine["batch"] == newest["_b"]),
+                                  "left_semi").drop("batch")
+        else:
+            old_facts = None
+        write_batch(new_facts, facts_path, batch_id)
+        plus = _signed_rollups(spark.read.parquet(facts_path).where(F.col("batch") == batch_id).drop("batch"), 1)
+        minus = _signed_rollups(old_facts, -1) if old_facts is not None else None
+        for name, keys in ROLLUP_KEYS.items():
+            parts = [plus[name]] + ([minus[name]] if minus is not None else [])
+            before = read_batches(spark, roll_path[name], before_batch=batch_id)
+            if before is not None:
+                last = before.agg(F.max("batch")).collect()[0][0]
+                parts.append(before.where(F.col("batch") == last).drop("batch"))
+            merged = parts[0]
+            for p in parts[1:]:
+                merged = merged.unionByName(p)
+            measures = [c for c in merged.columns if c not in keys]
+            summed = (merged.groupBy(*keys) if keys else merged.groupBy()).agg(
+                *[F.sum(c).alias(c) for c in measures])
+            write_batch(summed, roll_path[name], batch_id)
+        publish_from_rollups(spark, output, roll_path, staff, instant, tz, batch_id)
+
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    for name in ("food_orders", "order_lines", "status_log"):
-        def fn(batch: DataFrame, batch_id: int, name=name) -> None:
-            write_batch(batch, latest.path(name), batch_id)
+    _for_each_batch(_changes(spark, folder, max_files_per_trigger), fn, checkpoint, trigger)
+    pointer = spark.read.json(f"{output}/current").collect()[0]
+    return spark.read.parquet(f"{pointer.path}/summary")
 
-        _for_each_batch(stream_table(spark, folder, name, max_files_per_trigger), fn, f"{checkpoint}/{name}", trigger)
-    summary = publish_latest(spark, folder, latest, f"{output}/published", as_of, tz)
-    return summary
 
+def _latest_rollup(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    return spark.read.parquet(path).where(F.col("batch") == batch_id).drop("batch")
 
-def publish_latest(spark: SparkSession, folder: str, latest: _LatestTables, base: str, as_of, tz: str) -> DataFrame:
-    """Recompute the dashboard from the streamed tables and publish it."""
-    from orderflow.sources.sinks import write_new_folder
 
-    class _View:
-        food_orders = latest.latest("food_orders")
-        order_lines = latest.latest("order_lines")
-        status_log = latest.latest("status_log")
-        staff_members = Tables(spark, folder).staff_members
+def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staff: DataFrame, as_of, tz: str,
+                         batch_id: int) -> None:
+    """Write summary, daily, hourly, staff and item results from the rollups, then switch the pointer."""
+    import datetime as dt
 
-    instant = T.parse_instant(as_of)
-    target = run_folder(spark, "dashboard-published") if base is None else f"{base}/{instant:%Y%m%dT%H%M%SZ}"
+    from orderflow.sources.sinks import write_new_folder
+
+    grid = _latest_rollup(spark, roll_path["grid"], batch_id).where(F.col("n") != 0)
+    items = _latest_rollup(spark, roll_path["items"], batch_id).where(F.col("qty") != 0)
+    people = _latest_rollup(spark, roll_path["staff"], batch_id).where(F.col("started") != 0)
+    prep = _latest_rollup(spark, roll_path["prep"], batch_id)
+    today = T.local_date(as_of, tz)
+    status = F.col("status")
+    summary = grid.agg(
+        F.coalesce(F.sum(F.when(status == "COMPLETED", F.col("amount"))), F.lit(0)).cast("decimal(38,2)").alias("net"),
+        F.coalesce(F.sum(F.when(status.isin("PREPARING", "READY"), F.col("amount"))), F.lit(0))
+        .cast("decimal(38,2)").alias("incoming"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.sum(F.when(F.col("day") >= F.lit(today), F.col("n"))), F.lit(0)).cast("bigint").alias("today_orders"),
+        F.coalesce(F.try_divide(F.sum(F.when(status == "CANCELLED", F.col("n"))).cast("double"),
+                                F.sum("n").cast("double")), F.lit(0.0)).alias("cancellation_rate"),
+    )
+    summary = attach_scalar(summary, prep.select(
+        F.when(F.col("pairs") > 0, F.col("secs") / F.col("pairs")).alias("average_prep_seconds")))
+    first = today - dt.timedelta(days=13)
+    cal = spark.createDataFrame([(first, today)], "a date, b date").select(F.explode(F.sequence("a", "b")).alias("day"))
+    per_day = grid.where(status != "CANCELLED").groupBy("day").agg(
+        F.sum("n").alias("orders"), F.sum("amount").alias("revenue"))
+    daily = F.broadcast(cal).join(per_day, "day", "left").select(
+        "day", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+    hours = spark.range(24).select(F.col("id").cast("int").alias("hour"))
+    hourly = F.broadcast(hours).join(grid.groupBy("hour").agg(F.sum("n").alias("orders")), "hour", "left").select(
+        "hour", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"))
+    staff_out = staff.join(people, staff["id"] == people["staff_id"], "inner").select(
+        "id", "name", "role", F.col("started").cast("bigint"), F.col("finished").cast("bigint"),
+        F.when(F.col("finished") > 0, F.col("secs") / F.col("finished")).alias("average_prep_seconds"))
+    w = Window.orderBy(F.desc("qty"), F.asc("item_name"))
+    top = items.orderBy(F.desc("qty"), F.asc("item_name")).limit(8).select(
+        F.row_number().over(w).cast("int").alias("rank"), "item_name", F.col("qty").cast("bigint").alias("quantity"),
+        F.col("revenue").cast("decimal(38,2)").alias("revenue"))
+    target = f"{output}/published/batch={batch_id}"
     if not path_exists(spark, target):
-        write_new_folder(target, dashboard_results(_View, instant, tz))
-    return spark.read.parquet(f"{target}/summary")
+        write_new_folder(target, {"summary": summary, "daily": daily, "hourly": hourly, "staff": staff_out,
+                                  "items": top})
+    spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").json(f"{output}/current")
 
 
 # ---------------------------------------------------------------- late orders

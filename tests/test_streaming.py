@@ -77,3 +77,23 @@ def test_late_orders_equal_batch(spark, small, folders):
     got = S.stream_late_orders(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
     expected = V.late_episodes(Tables(spark, small).status_log)
     assert spark_rows(got) == spark_rows(expected)
+
+
+def test_dashboard_equals_batch_over_many_batches(spark, small, folders):
+    from orderflow.plans import dashboard
+
+    data, ck, out = folders
+    copy_with_chunks(spark, small, data, "order_lines", "created_at", 3)
+    copy_with_chunks(spark, small, data, "status_log", "created_at", 3)
+    copy_with_chunks(spark, small, data, "food_orders", "created_at", 2, upto=1)
+    S.stream_dashboard(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    copy_with_chunks(spark, small, data, "food_orders", "created_at", 2, start=1)
+    got = S.stream_dashboard(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(dashboard.dashboard_summary(spark, small))
+    published = spark.read.json(f"{out}/current").collect()[0].path
+    for name, expected in (("daily", dashboard.daily_series(spark, small)),
+                           ("hourly", dashboard.hourly_profile(spark, small)),
+                           ("staff", dashboard.staff_throughput(spark, small)),
+                           ("items", dashboard.top_items(spark, small))):
+        result = spark.read.parquet(f"{published}/{name}")
+        assert spark_rows(result.select(*expected.columns)) == spark_rows(expected), name
