@@ -38,11 +38,13 @@ def shared_folder(spark: SparkSession) -> str:
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only a local session without one gets a fresh folder of its own.
     """
+    context_folder = spark.sparkContext.getCheckpointDir()
+    if context_folder:
+        return context_folder.rstrip("/")
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
     if folder:
-        return folder.rstrip("/")
+        spark.sparkContext.setCheckpointDir(folder)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if spark.sparkContext.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="orderflow-")
         spark.sparkContext.setCheckpointDir(local)
