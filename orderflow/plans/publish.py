@@ -180,8 +180,7 @@ def write_daily_rollups(spark: SparkSession, folder: str, target: str, tz: str =
     if changed_days is not None:
         months = changed_days.select(F.date_format("day", "yyyy-MM").alias("month")).distinct()
         roll = roll.join(F.broadcast(months), "month", "left_semi")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    roll.write.mode("overwrite").partitionBy("month").parquet(target)
+    roll.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
     return roll.drop("month")
 
 
