@@ -19,6 +19,7 @@ from orderflow.functions import money
 from orderflow.functions import rules as R
 from orderflow.functions import time as T
 from orderflow.functions.text import contains_ci
+from orderflow.session import materialize
 
 # Unicode White_Space characters, for stripping search terms on the driver.
 _WS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -120,9 +121,6 @@ def search_customers(customers: DataFrame, term: str) -> DataFrame:
     return customers.where(cond).select("id", "name", "email", "phone", "created_at", "updated_at")
 
 
-ITEM_FIELDS = ("id", "line_no", "item_name", "quantity", "unit_price", "total_price", "created_at")
-
-
 def _line_documents(lines: DataFrame) -> DataFrame:
     """Per order: totals and the item structs sorted by created_at, line_no, id."""
     sort_key = F.struct(
@@ -214,7 +212,8 @@ def list_orders(orders: DataFrame, customers: DataFrame, lines: DataFrame, searc
     if search is not None:
         joined = joined.where(_order_match(clean_term(search)))
     order = [F.col("created_at").desc(), *_number_desc(), F.col("id").asc()]
-    paged = paginate(joined.select("id", "order_number", "status", "created_at"), order, page, size)
+    # A page holds at most 100 rows: write it once so the order scan is not repeated for its line totals.
+    paged = materialize(paginate(joined.select("id", "order_number", "status", "created_at"), order, page, size))
     page_ids = paged.select(F.col("id").alias("order_id"))
     page_lines = lines.join(F.broadcast(page_ids), "order_id", "left_semi")
     agg = page_lines.groupBy(F.col("order_id").alias("_lid")).agg(

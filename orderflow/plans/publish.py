@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from orderflow import config
 from orderflow.errors import TargetExists
-from orderflow.functions import money
 from orderflow.functions import time as T
 from orderflow.operators import analytics as A
 from orderflow.operators import quality as Q
@@ -182,8 +181,3 @@ def write_daily_rollups(spark: SparkSession, folder: str, target: str, tz: str =
         roll = roll.join(F.broadcast(months), "month", "left_semi")
     roll.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
     return roll.drop("month")
-
-
-def line_money_check(lines: DataFrame) -> DataFrame:
-    """Lines whose stored total would overflow decimal(10,2); used by snapshot readers."""
-    return lines.where(money.stored_line_total().isNull())

@@ -73,8 +73,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
      .partitionBy(*partition_by, "batch").parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema_hint: DataFrame | None = None,
-                 before_batch: int | None = None) -> DataFrame | None:
+def read_batches(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
     """Rows written by earlier batches (all when ``before_batch`` is None); None when nothing was written."""
     if not path_exists(spark, path):
         return None
