@@ -16,6 +16,7 @@ returns the final result read back from the sink.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -483,36 +484,76 @@ def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staf
 
 # ---------------------------------------------------------------- late orders
 
+_EPISODE_SCHEMA = "order_id string, status string, entered_us long, ended_us long, target_s int"
+_EVENTS_STATE = "events string"
+_TIMED = {s: secs for s, secs in config.TARGET_SECONDS.items() if secs > 0}
+_POSITION = {s: i for i, s in enumerate(config.STATUSES, start=1)}
+
+
+def order_episodes(events: dict) -> list[tuple]:
+    """Episodes of one order from its events {id: (to_status, micros)}: (status, entered, ended or None, target).
+
+    An episode starts at each event entering a status with a target and ends at
+    the earliest event, at or after it, whose status is later in the lifecycle.
+    """
+    out = []
+    for status, start in {(s, t) for s, t in events.values() if s in _TIMED}:
+        later = [t for s, t in events.values() if _POSITION.get(s, 0) > _POSITION[status] and t >= start]
+        out.append((status, start, min(later) if later else None, _TIMED[status]))
+    return out
+
+
+def _track_episodes(key, pdfs, state):
+    """Hold each order's events in the state store and re-emit its episodes whenever it gets new events."""
+    events = json.loads(state.get[0]) if state.exists else {}
+    for pdf in pdfs:
+        for row in pdf.itertuples(index=False):
+            events[row.id] = (row.to_status, int(row.t))
+    state.update((json.dumps(events),))
+    order_id = key[0]
+    rows = [(order_id, s, start, end, target) for s, start, end, target in order_episodes(events)]
+    # A marker row keeps the order's version when it has no timed episode.
+    rows.append((order_id, None, None, None, None))
+    yield pd.DataFrame(rows, columns=["order_id", "status", "entered_us", "ended_us", "target_s"]).astype(
+        {"entered_us": "Int64", "ended_us": "Int64", "target_s": "Int32"})
+
 
 def stream_late_orders(spark: SparkSession, folder: str, as_of=None, checkpoint: str | None = None,
                        output: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag orders that outstay the target of their status, from the status log read as a stream.
 
-    Events are kept once per id in a month-partitioned table. Each micro-batch
-    recomputes the episodes of the orders it touched (late rows included) and
-    writes them as that order's latest version; open episodes are judged
-    against the event-time clock, which is as_of at the end of the input.
+    Each order's events live in the state store, keyed by order id; a micro-batch
+    recomputes the episodes of the orders it touched only, late rows included,
+    and writes them as those orders' newest version. Flags are judged against
+    the event-time clock: an episode that ended is late when it outlasted its
+    target; an open one once its target passed before the clock (as_of).
     """
     checkpoint, output = _folders(spark, "late_orders", checkpoint, output)
-    events_path, episodes_path = f"{output}/events", f"{output}/episodes"
+    episodes_path = f"{output}/episodes"
+    log = stream_table(spark, folder, "status_log", max_files_per_trigger).select(
+        "id", "order_id", "to_status", F.unix_micros("created_at").alias("t")).where(F.col("order_id").isNotNull())
+    tracked = log.groupBy("order_id").applyInPandasWithState(
+        _track_episodes, _EPISODE_SCHEMA, _EVENTS_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new_events(spark, batch, batch_id, events_path, config.DEFAULT_TZ)
-        write_batch(fresh, events_path, batch_id, ("month",))
-        touched = fresh.select("order_id").distinct()
-        all_events = spark.read.parquet(events_path).where(F.col("batch") <= batch_id)
-        mine = all_events.join(touched, "order_id", "left_semi")
-        episodes = V.late_episodes(mine, "9999-12-31T00:00:00Z")
-        open_or_late = episodes.select("order_id", "status", "entered_at", "late_since")
-        write_batch(touched.join(open_or_late, "order_id", "left"), episodes_path, batch_id)
+        write_batch(batch, episodes_path, batch_id)
 
-    _for_each_batch(stream_table(spark, folder, "status_log", max_files_per_trigger), fn, checkpoint)
+    _for_each_batch(tracked, fn, checkpoint)
+    return late_flags(spark, episodes_path, as_of)
+
+
+def late_flags(spark: SparkSession, episodes_path: str, as_of=None) -> DataFrame:
+    """The late episodes of each order's newest version, judged at as_of."""
     eps = spark.read.parquet(episodes_path)
     newest = eps.groupBy(F.col("order_id").alias("_o")).agg(F.max("batch").alias("_b"))
-    current = eps.join(newest, (eps["order_id"] == newest["_o"]) & (eps["batch"] == newest["_b"]), "inner")
-    # Episodes were computed with an unbounded clock; the final clock is as_of.
-    events = spark.read.parquet(events_path)
-    return V.late_episodes(events.join(current.select("order_id").distinct(), "order_id", "left_semi"), as_of)
+    current = eps.join(newest, (eps["order_id"] == newest["_o"]) & (eps["batch"] == newest["_b"]), "left_semi")
+    current = current.where(F.col("status").isNotNull()).dropDuplicates(["order_id", "status", "entered_us"])
+    now = F.unix_micros(T.ts_literal(T.parse_instant(as_of)))
+    late_us = F.col("entered_us") + F.col("target_s").cast("bigint") * 1_000_000
+    is_late = F.when(F.col("ended_us").isNotNull(), F.col("ended_us") > late_us).otherwise(late_us < now)
+    return current.where(is_late).select(
+        "order_id", "status", F.timestamp_micros("entered_us").alias("entered_at"),
+        F.timestamp_micros(late_us).alias("late_since"))
 
 
 # ---------------------------------------------------------------- notifications
