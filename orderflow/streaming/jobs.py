@@ -16,8 +16,11 @@ returns the final result read back from the sink.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Callable
+from decimal import Decimal
+from zoneinfo import ZoneInfo
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,9 +34,6 @@ from orderflow.functions.text import is_uuid
 from orderflow.operators import intake as I
 from orderflow.operators import outbox as O
 from orderflow.operators import views as V
-from orderflow.functions.money import line_total as money_total
-from orderflow.operators.analytics import order_totals as A_order_totals
-from orderflow.operators.analytics import prep_intervals as A_prep_intervals
 from orderflow.operators.common import attach_scalar
 from orderflow.session import run_folder
 from orderflow.sources.schemas import TABLE_SCHEMAS
@@ -313,57 +313,87 @@ def _changes(spark: SparkSession, folder: str, max_files_per_trigger: int | None
     return orders.unionByName(lines).unionByName(events)
 
 
-def _latest_rows(rows: DataFrame) -> DataFrame:
-    """For each (kind, id) the row of the newest batch; exact repeats within a batch once."""
-    newest = rows.groupBy("kind", F.col("id").alias("_id")).agg(F.max("batch").alias("_b"))
-    return rows.join(newest, (rows["kind"] == newest["kind"]) & (rows["id"] == newest["_id"])
-                     & (rows["batch"] == newest["_b"]), "left_semi").dropDuplicates(["kind", "id"])
-
-
-def _facts(latest: DataFrame, tz: str) -> DataFrame:
-    """One row per order with an order row: its day/hour/status figures, item sums and preparation sums."""
-    orders = latest.where(F.col("kind") == "order").select("id", "status", "created_at")
-    lines = latest.where(F.col("kind") == "line").select("id", "order_id", "item_name", "quantity", "unit_price")
-    events = latest.where(F.col("kind") == "event").select(
-        "id", "order_id", "to_status", "staff_id", "created_at")
-    totals = A_order_totals(orders, lines)
-    items = lines.groupBy("order_id", "item_name").agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("qty"), F.sum(money_total()).alias("revenue"))
-    pairs = A_prep_intervals(events, "left")
-    prep = pairs.groupBy("order_id", "staff_id").agg(
-        F.count(F.lit(1)).alias("started"), F.count("ready_event_id").alias("finished"),
-        F.coalesce(F.sum("prep_seconds"), F.lit(0.0)).alias("secs"))
-    per_items = items.groupBy(F.col("order_id").alias("_io")).agg(
-        F.collect_list(F.struct("item_name", "qty", "revenue")).alias("items"))
-    per_prep = prep.groupBy(F.col("order_id").alias("_po")).agg(
-        F.collect_list(F.struct("staff_id", "started", "finished", "secs")).alias("prep"))
-    f = totals.join(per_items, totals["id"] == per_items["_io"], "left").join(
-        per_prep, totals["id"] == per_prep["_po"], "left")
-    return f.select(
-        F.col("id").alias("order_id"),
-        T.local_day("created_at", tz).alias("day"), T.local_hour("created_at", tz).alias("hour"), "status",
-        F.col("total_amount").alias("amount"), F.col("item_count").alias("items_n"),
-        F.coalesce("items", F.array()).alias("items"), F.coalesce("prep", F.array()).alias("prep"))
-
-
-def _signed_rollups(facts: DataFrame, sign: int) -> dict[str, DataFrame]:
-    """Each rollup's contribution of a set of order facts, multiplied by ``sign`` (+1 new, −1 old)."""
-    s = F.lit(sign)
-    live = F.col("status") != "CANCELLED"
-    grid = facts.groupBy("day", "hour", "status").agg(
-        (F.count(F.lit(1)) * s).alias("n"), (F.sum("amount") * s).alias("amount"), (F.sum("items_n") * s).alias("items_n"))
-    items = facts.where(live).select(F.inline("items")).groupBy("item_name").agg(
-        (F.sum("qty") * s).alias("qty"), (F.sum("revenue") * s).alias("revenue"))
-    prep = facts.select(F.inline("prep"))
-    staff = prep.where(F.col("staff_id").isNotNull()).groupBy("staff_id").agg(
-        (F.sum("started") * s).alias("started"), (F.sum("finished") * s).alias("finished"),
-        (F.sum("secs") * s).alias("secs"))
-    overall = prep.agg((F.coalesce(F.sum("finished"), F.lit(0)) * s).alias("pairs"),
-                       (F.coalesce(F.sum(F.when(F.col("finished") > 0, F.col("secs"))), F.lit(0.0)) * s).alias("secs"))
-    return {"grid": grid, "items": items, "staff": staff, "prep": overall}
+_DELTA_SCHEMA = ("rollup string, day date, hour int, status string, item_name string, staff_id string, "
+                 "n long, amount decimal(38,2), items_n long, qty long, revenue decimal(38,2), started long, "
+                 "finished long, secs double, pairs long")
+_DELTA_COLUMNS = [c.split(" ")[0] for c in _DELTA_SCHEMA.split(", ")]
+_ORDER_STATE = "rows string"
+ROLLUP_KEYS = {"grid": ["day", "hour", "status"], "items": ["item_name"], "staff": ["staff_id"], "prep": []}
+ROLLUP_MEASURES = {
+    "grid": ["n", "amount", "items_n"],
+    "items": ["qty", "revenue"],
+    "staff": ["started", "finished", "secs"],
+    "prep": ["pairs", "secs"],
+}
 
 
-ROLLUP_KEYS = {"grid": ["day", "hour", "status"], "items": ["item_name"], "staff": ["staff_id"], "prep": []}
+def order_contributions(rows: dict, tz: str) -> list[dict]:
+    """What one order adds to each rollup, from its latest order row, lines and events.
+
+    ``rows`` holds ``order`` (status, created micros) or None, ``lines``
+    {id: (item_name, quantity, unit_price text)} and ``events``
+    {id: (to_status, staff_id, micros)}. Nothing counts before the order row
+    itself has arrived, as lines and events of unknown orders count nowhere.
+    """
+    order = rows.get("order")
+    if order is None:
+        return []
+    status, created = order
+    local = dt.datetime.fromtimestamp(created / 1_000_000, dt.timezone.utc).astimezone(ZoneInfo(tz))
+    lines = [(name, q, Decimal(p) if p is not None else None) for name, q, p in rows["lines"].values()]
+    totals = [q * p for _, q, p in lines if q is not None and p is not None]
+    out = [{"rollup": "grid", "day": local.date(), "hour": local.hour, "status": status, "n": 1,
+            "amount": sum(totals, Decimal(0)), "items_n": sum(q for _, q, _ in lines if q is not None)}]
+    if status != "CANCELLED":
+        per_item: dict = {}
+        for name, q, p in lines:
+            qty, rev = per_item.get(name, (0, Decimal(0)))
+            per_item[name] = (qty + (q or 0), rev + (q * p if q is not None and p is not None else Decimal(0)))
+        out += [{"rollup": "items", "item_name": name, "qty": qty, "revenue": rev}
+                for name, (qty, rev) in per_item.items()]
+    starts = [(staff_id, t) for s, staff_id, t in rows["events"].values() if s == "PREPARING"]
+    readies = [t for s, _, t in rows["events"].values() if s == "READY"]
+    per_staff: dict = {}
+    pairs, spent_all = 0, 0.0
+    for staff_id, t in starts:
+        later = [r for r in readies if r > t]
+        started, finished, secs = per_staff.get(staff_id, (0, 0, 0.0))
+        spent = sum((r - t) / 1_000_000 for r in later)
+        per_staff[staff_id] = (started + max(len(later), 1), finished + len(later), secs + spent)
+        pairs += len(later)
+        spent_all += spent
+    out += [{"rollup": "staff", "staff_id": sid, "started": st, "finished": fi, "secs": sc}
+            for sid, (st, fi, sc) in per_staff.items() if sid is not None]
+    if starts:
+        out.append({"rollup": "prep", "pairs": pairs, "secs": spent_all})
+    return out
+
+
+_SIGNED = ("n", "amount", "items_n", "qty", "revenue", "started", "finished", "secs", "pairs")
+
+
+def _track_orders(key, pdfs, state, tz: str):
+    """Hold each order's latest rows; emit its previous contributions negated and its new ones."""
+    held = json.loads(state.get[0]) if state.exists else {"order": None, "lines": {}, "events": {}}
+    before = order_contributions(held, tz)
+    for pdf in pdfs:
+        for r in pdf.itertuples(index=False):
+            if r.kind == "order":
+                held["order"] = (r.status, int(r.t))
+            elif r.kind == "line":
+                held["lines"][r.id] = (r.item_name, None if pd.isna(r.quantity) else int(r.quantity),
+                                       None if r.unit_price is None or pd.isna(r.unit_price) else str(r.unit_price))
+            else:
+                held["events"][r.id] = (r.to_status, None if pd.isna(r.staff_id) else r.staff_id, int(r.t))
+    state.update((json.dumps(held),))
+    after = order_contributions(held, tz)
+    rows = []
+    for sign, facts in ((-1, before), (1, after)):
+        for f in facts:
+            rows.append({c: (sign * f[c] if c in _SIGNED and f.get(c) is not None else f.get(c)) for c in _DELTA_COLUMNS})
+    frame = pd.DataFrame(rows, columns=_DELTA_COLUMNS)
+    yield frame.astype({"hour": "Int32", "n": "Int64", "items_n": "Int64", "qty": "Int64", "started": "Int64",
+                        "finished": "Int64", "pairs": "Int64", "secs": "float64"})
 
 
 def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
@@ -371,61 +401,44 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = con
                      max_files_per_trigger: int | None = None, available_now: bool = True) -> DataFrame:
     """Keep the dashboard current as orders, lines and status events arrive.
 
-    State is kept as sums and counts, never averages. Each micro-batch:
-    records the latest row per id; recomputes the facts of the orders it
-    touched (totals, items, preparation pairs) from those rows; turns the
-    change into signed deltas (new facts minus the facts previously held for
-    the same orders); adds the deltas to small rollup tables (day × hour ×
-    status, item, staff, overall preparation); and publishes every figure from
-    the rollups. Past days change when a late line or cancellation arrives.
-    Every table is written into its batch partition, so a replayed batch
+    State is kept as sums and counts, never averages. Orders, lines and events
+    arrive as one change stream grouped by order id; the state store holds each
+    order's latest rows (a later row with a seen id replaces it). When an order
+    changes, its previous contributions are emitted negated and its new ones
+    added, so a late line or a cancellation corrects the past day it belongs to.
+    Each micro-batch adds these signed deltas to small rollup tables (day × hour
+    × status, item, staff, overall preparation) and publishes every figure from
+    them. Rollups are written into batch partitions, so a replayed batch
     replaces its own output and nothing is counted twice.
     """
     checkpoint, output = _folders(spark, "dashboard", checkpoint, output)
-    rows_path, facts_path = f"{output}/rows", f"{output}/facts"
     roll_path = {k: f"{output}/rollup_{k}" for k in ROLLUP_KEYS}
     staff = Tables(spark, folder).staff_members.select("id", "name", "role")
     instant = T.parse_instant(as_of)
+    changes = _changes(spark, folder, max_files_per_trigger).select(
+        "kind", "id", "order_id", "status", "to_status", "staff_id", "item_name", "quantity", "unit_price",
+        F.unix_micros("created_at").alias("t")).where(F.col("order_id").isNotNull())
+
+    def track(key, pdfs, state):
+        return _track_orders(key, pdfs, state, tz)
+
+    deltas = changes.groupBy("order_id").applyInPandasWithState(
+        track, _DELTA_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        write_batch(batch.dropDuplicates(), rows_path, batch_id, ("kind",))
-        rows = spark.read.parquet(rows_path).where(F.col("batch") <= batch_id)
-        latest = _latest_rows(rows)
-        earlier_latest = _latest_rows(rows.where(F.col("batch") < batch_id))
-        touched = batch.select("order_id").unionByName(
-            earlier_latest.join(batch.select("kind", "id"), ["kind", "id"], "left_semi").select("order_id")
-        ).where(F.col("order_id").isNotNull()).distinct()
-        new_facts = _facts(latest.join(touched, "order_id", "left_semi"), tz)
-        previous = read_batches(spark, facts_path, before_batch=batch_id)
-        if previous is not None:
-            mine = previous.join(touched, "order_id", "left_semi")
-            newest = mine.groupBy(F.col("order_id").alias("_o")).agg(F.max("batch").alias("_b"))
-            old_facts = mine.join(newest, (mine["order_id"] == newest["_o"]) & (mine["batch"] == newest["_b"]),
-                                  "left_semi").drop("batch")
-        else:
-            old_facts = None
-        write_batch(new_facts, facts_path, batch_id)
-        plus = _signed_rollups(spark.read.parquet(facts_path).where(F.col("batch") == batch_id).drop("batch"), 1)
-        minus = _signed_rollups(old_facts, -1) if old_facts is not None else None
         for name, keys in ROLLUP_KEYS.items():
-            parts = [plus[name]] + ([minus[name]] if minus is not None else [])
+            measures = ROLLUP_MEASURES[name]
+            merged = batch.where(F.col("rollup") == name).select(*keys, *measures)
             before = read_batches(spark, roll_path[name], before_batch=batch_id)
             if before is not None:
                 last = before.agg(F.max("batch")).collect()[0][0]
-                parts.append(before.where(F.col("batch") == last).drop("batch"))
-            merged = parts[0]
-            for p in parts[1:]:
-                merged = merged.unionByName(p)
-            measures = [c for c in merged.columns if c not in keys]
-            summed = (merged.groupBy(*keys) if keys else merged.groupBy()).agg(
-                *[F.sum(c).alias(c) for c in measures])
-            write_batch(summed, roll_path[name], batch_id)
+                merged = merged.unionByName(before.where(F.col("batch") == last).select(*keys, *measures))
+            grouped = merged.groupBy(*keys) if keys else merged.groupBy()
+            write_batch(grouped.agg(*[F.sum(c).alias(c) for c in measures]), roll_path[name], batch_id)
         publish_from_rollups(spark, output, roll_path, staff, instant, tz, batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
-    _for_each_batch(_changes(spark, folder, max_files_per_trigger), fn, checkpoint, trigger)
+    _for_each_batch(deltas, fn, checkpoint, trigger)
     pointer = spark.read.json(f"{output}/current").collect()[0]
     return spark.read.parquet(f"{pointer.path}/summary")
 
@@ -437,8 +450,6 @@ def _latest_rollup(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staff: DataFrame, as_of, tz: str,
                          batch_id: int) -> None:
     """Write summary, daily, hourly, staff and item results from the rollups, then switch the pointer."""
-    import datetime as dt
-
     from orderflow.sources.sinks import write_new_folder
 
     grid = _latest_rollup(spark, roll_path["grid"], batch_id).where(F.col("n") != 0)
