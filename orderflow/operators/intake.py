@@ -294,7 +294,8 @@ def last_order_number(orders: DataFrame) -> DataFrame:
     """One row: the largest number after 'ORD-' among existing order numbers (0 when none)."""
     digits = F.regexp_extract(F.col("order_number"), r"^ORD-([0-9]+)$", 1)
     return orders.agg(
-        F.coalesce(F.max(F.when(digits != "", digits.cast("decimal(38,0)"))), F.lit(0)).cast("bigint").alias("_last")
+        F.coalesce(F.max(F.when(digits != "", digits.try_cast("decimal(38,0)"))), F.lit(0)).cast("decimal(38,0)")
+        .alias("_last")
     )
 
 
@@ -306,8 +307,9 @@ def assign_order_numbers(new_orders: DataFrame, orders: DataFrame) -> DataFrame:
     Gaps appear where requests were not placed.
     """
     j = attach_scalar(attach_scalar(new_orders, last_order_number(orders)), new_orders.agg(F.min("seq").alias("_first")))
-    number = F.col("_last") + F.lit(1) + (F.col("seq") - F.col("_first"))
-    return j.withColumn("order_number", F.format_string("ORD-%06d", number)).drop("_last", "_first")
+    number = (F.col("_last") + F.lit(1) + (F.col("seq") - F.col("_first")).cast("decimal(38,0)")).cast("string")
+    padded = F.when(F.length(number) >= 6, number).otherwise(F.lpad(number, 6, "0"))
+    return j.withColumn("order_number", F.concat(F.lit("ORD-"), padded)).drop("_last", "_first")
 
 
 # ---------------------------------------------------------------- placement
