@@ -8,6 +8,7 @@ Extra columns are ignored.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
@@ -133,7 +134,9 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
     computed by one aggregate per table, unioned into a twelve-row frame.
     """
     tables = Tables(spark, folder)
-    frames = [tables.raw(name) for name in TABLE_NAMES]
+    # Footers are read concurrently; any drift fails the job before counting starts.
+    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
+        frames = list(pool.map(tables.raw, TABLE_NAMES))
     parts = []
     for name, df in zip(TABLE_NAMES, frames):
         first = df.columns[0]
