@@ -64,7 +64,7 @@ def write_tables(spark: SparkSession, folder: str, target: str | None = None,
 
 
 def order_documents(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each order as one JSON document in the order contract's field layout.
+    """Each order as one JSON document with the field layout of the order API.
 
     Money is a JSON number, times are UTC ISO text with milliseconds, and a null
     email is kept as an explicit null.
