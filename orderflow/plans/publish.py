@@ -7,7 +7,7 @@ result has been written, so readers never see a half-written set.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,8 +124,7 @@ def publish_dashboard(spark: SparkSession, folder: str, base: str, as_of=None,
     """
     instant = T.parse_instant(as_of)
     label = instant.strftime("%Y%m%dT%H%M%SZ")
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    target = f"{base.rstrip('/')}/as_of={label}/run={stamp}"
+    target = f"{base.rstrip('/')}/as_of={label}/run={uuid.uuid4().hex}"
     write_new_folder(target, dashboard_results(Tables(spark, folder), instant, tz))
     spark.createDataFrame([(target, label)], "path string, as_of string").coalesce(1).write.mode(
         "overwrite").json(f"{base.rstrip('/')}/current")
