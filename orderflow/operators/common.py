@@ -23,3 +23,12 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     for part in frames[1:]:
         out = out.unionByName(part)
     return out
+
+
+# Largest number of rows a caller-supplied list may have and still be broadcast.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    """Broadcast ``df`` only when its known row count is within the limit; otherwise leave the join to the planner."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderflow import config
 from orderflow.errors import InvalidFilter
 from orderflow.functions import time as T
+from orderflow.operators.common import bounded_broadcast
 from orderflow.operators.lifecycle import build_messages
 
 OUTBOX_COLUMNS = ("id", "order_id", "channel", "recipient", "body", "status", "attempts", "last_error",
@@ -47,7 +48,7 @@ def claim(outbox: DataFrame, as_of=None, batch: int = 20) -> DataFrame:
         .limit(batch)
         .select(F.col("id").alias("_pick"))
     )
-    j = outbox.join(F.broadcast(picked), outbox["id"] == picked["_pick"], "left")
+    j = outbox.join(bounded_broadcast(picked, batch), outbox["id"] == picked["_pick"], "left")
     hit = F.col("_pick").isNotNull()
     return j.select(
         *[

@@ -19,6 +19,7 @@ from orderflow.functions import money
 from orderflow.functions import rules as R
 from orderflow.functions import time as T
 from orderflow.functions.text import contains_ci
+from orderflow.operators.common import bounded_broadcast
 from orderflow.session import materialize
 
 # Unicode White_Space characters, for stripping search terms on the driver.
@@ -149,8 +150,9 @@ def order_details(orders: DataFrame, customers: DataFrame, lines: DataFrame,
     """Nested order documents: the order, its totals, its customer and its items."""
     if order_ids is not None:
         ids = orders.sparkSession.createDataFrame([(i,) for i in order_ids], "id string")
-        orders = orders.join(F.broadcast(ids), "id", "left_semi")
-        lines = lines.join(F.broadcast(ids.withColumnRenamed("id", "order_id")), "order_id", "left_semi")
+        orders = orders.join(bounded_broadcast(ids, len(order_ids)), "id", "left_semi")
+        lines = lines.join(bounded_broadcast(ids.withColumnRenamed("id", "order_id"), len(order_ids)), "order_id",
+                           "left_semi")
     docs = _line_documents(lines)
     with_customer = orders.join(_customer_struct(customers), orders["customer_id"] == F.col("_cid"), "inner")
     out = with_customer.join(docs, with_customer["id"] == docs["_lid"], "left")
@@ -172,11 +174,10 @@ def order_timeline(events: DataFrame, orders: DataFrame, order_ids: list[str] |
     known = orders.select(F.col("id").alias("order_id"))
     if order_ids is not None:
         ids = orders.sparkSession.createDataFrame([(i,) for i in order_ids], "order_id string")
-        found = {r[0] for r in known.join(F.broadcast(ids), "order_id", "left_semi").distinct().collect()}
-        missing = [i for i in order_ids if i not in found]
-        if missing:
-            raise ResourceNotFound(f"order {missing[0]} does not exist")
-        known = F.broadcast(ids)
+        unknown = ids.join(known, "order_id", "left_anti").limit(1).collect()
+        if unknown:
+            raise ResourceNotFound(f"order {unknown[0][0]} does not exist")
+        known = bounded_broadcast(ids, len(order_ids))
     mine = events.join(known, "order_id", "left_semi")
     w = Window.partitionBy("order_id").orderBy("created_at", "id")
     return mine.select(
