@@ -351,7 +351,7 @@ def late_episodes(events: DataFrame, as_of=None) -> DataFrame:
     later = events.select(F.col("order_id").alias("_eo"), F.col("created_at").alias("_et"),
                           R.status_position("to_status").alias("_epos"))
     cond = (starts["order_id"] == later["_eo"]) & (later["_et"] >= starts["entered_at"]) & (
-        F.least(later["_epos"], F.lit(4)) > starts["_pos"])
+        later["_epos"] > starts["_pos"])
     ended = starts.join(later, cond, "left").groupBy("order_id", "status", "entered_at", "_target").agg(
         F.min("_et").alias("_end"))
     late_since = F.timestamp_micros(F.unix_micros("entered_at") + F.col("_target").cast("bigint") * 1_000_000)

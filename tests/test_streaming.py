@@ -97,3 +97,16 @@ def test_dashboard_equals_batch_over_many_batches(spark, small, folders):
                            ("items", dashboard.top_items(spark, small))):
         result = spark.read.parquet(f"{published}/{name}")
         assert spark_rows(result.select(*expected.columns)) == spark_rows(expected), name
+
+
+def test_notifications_queue_each_message_once(spark, small, folders):
+    from orderflow.plans import outbox
+
+    data, ck, out = folders
+    copy_with_chunks(spark, small, data, "status_log", "created_at", 2)
+    box = S.stream_notifications(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    original = Tables(spark, small).outbox.count()
+    queued = outbox.build_notifications(spark, small).count()
+    assert box.count() == original + queued
+    assert box.select("id").distinct().count() == box.count()
+    assert box.where(F.col("status") == "SENDING").count() >= 1
