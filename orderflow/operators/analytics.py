@@ -137,23 +137,45 @@ def prep_intervals(events: DataFrame, how: str = "left") -> DataFrame:
     )
 
 
+def prep_starts(events: DataFrame) -> DataFrame:
+    """Each PREPARING event with the number of strictly later READY events of its order and their total lead.
+
+    A range frame over each order's event times (in microseconds) counts and
+    sums the later READY times, so no (start, ready) pairs are built: the
+    total preparation time of a start is sum(ready) − count × start. Per-order
+    windows never need more than that order's events, and their cost is linear.
+    """
+    t = F.unix_micros("created_at")
+    e = events.where(F.col("to_status").isin("PREPARING", "READY")).select(
+        "order_id", "staff_id", "to_status", t.alias("_t"))
+    later = Window.partitionBy("order_id").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+    is_ready = F.col("to_status") == "READY"
+    e = e.withColumn("_n", F.count(F.when(is_ready, 1)).over(later)).withColumn(
+        "_sum", F.sum(F.when(is_ready, F.col("_t"))).over(later))
+    return e.where(F.col("to_status") == "PREPARING").select(
+        "order_id", "staff_id", F.col("_n").cast("bigint").alias("pairs"),
+        ((F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_n") * F.col("_t")) / F.lit(1_000_000.0)).alias("prep_total"),
+    )
+
+
 def average_prep(events: DataFrame) -> DataFrame:
-    """Mean preparation seconds over all finished pairs; null when there is none."""
-    return prep_intervals(events, "inner").agg(F.avg("prep_seconds").alias("average_prep_seconds"))
+    """Mean preparation seconds over all finished (start, later ready) pairs; null when there is none."""
+    return prep_starts(events).agg(
+        F.try_divide(F.sum("prep_total"), F.sum("pairs").cast("double")).alias("average_prep_seconds"))
 
 
 def staff_throughput(events: DataFrame, staff: DataFrame) -> DataFrame:
     """Starts, finishes and mean preparation time per person who started preparation.
 
-    Finishes are credited to whoever started the order. The aggregate by staff
-    id is partial-then-final, so a person carrying a large share of the log does
-    not concentrate rows in one task.
+    Finishes are credited to whoever started the order; a start with two later
+    READY events counts as two starts and two finishes, one with none as one
+    start. The aggregate by staff id is partial-then-final, so a person carrying
+    a large share of the log does not concentrate rows in one task.
     """
-    pairs = prep_intervals(events, "left").where(F.col("staff_id").isNotNull())
-    per_staff = pairs.groupBy("staff_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("started"),
-        F.count("ready_event_id").cast("bigint").alias("finished"),
-        F.avg("prep_seconds").alias("average_prep_seconds"),
+    per_staff = prep_starts(events).where(F.col("staff_id").isNotNull()).groupBy("staff_id").agg(
+        F.sum(F.greatest(F.col("pairs"), F.lit(1))).cast("bigint").alias("started"),
+        F.sum("pairs").cast("bigint").alias("finished"),
+        F.try_divide(F.sum("prep_total"), F.sum("pairs").cast("double")).alias("average_prep_seconds"),
     )
     return staff.select("id", "name", "role").join(
         per_staff, F.col("id") == F.col("staff_id"), "inner"

@@ -339,21 +339,26 @@ def late_episodes(events: DataFrame, as_of=None) -> DataFrame:
     Each event entering a status with a target opens an episode; it ends at the
     earliest event of the same order, at or after it, that moves later in the
     lifecycle. An episode is late when it lasted longer than the target, or is
-    still open and its target passed before as_of. The end is found with an
-    equi-join on order id plus a time and lifecycle condition, then a ``min``.
+    still open and its target passed before as_of. The end comes from range
+    windows over each order's event times (one per timed status), so no pairs
+    of events are built.
     """
-    now = T.ts_literal(T.parse_instant(as_of))
-    timed = [s for s, secs in config.TARGET_SECONDS.items() if secs > 0]
-    starts = events.where(F.col("to_status").isin(*timed)).select(
-        F.col("order_id"), F.col("to_status").alias("status"), F.col("created_at").alias("entered_at"),
-        R.status_position("to_status").alias("_pos"), R.target_seconds("to_status").alias("_target"),
-    ).distinct()
-    later = events.select(F.col("order_id").alias("_eo"), F.col("created_at").alias("_et"),
-                          R.status_position("to_status").alias("_epos"))
-    cond = (starts["order_id"] == later["_eo"]) & (later["_et"] >= starts["entered_at"]) & (
-        later["_epos"] > starts["_pos"])
-    ended = starts.join(later, cond, "left").groupBy("order_id", "status", "entered_at", "_target").agg(
-        F.min("_et").alias("_end"))
-    late_since = F.timestamp_micros(F.unix_micros("entered_at") + F.col("_target").cast("bigint") * 1_000_000)
-    is_late = F.when(F.col("_end").isNotNull(), F.col("_end") > late_since).otherwise(late_since < now)
-    return ended.where(is_late).select("order_id", "status", "entered_at", late_since.alias("late_since"))
+    now = F.unix_micros(T.ts_literal(T.parse_instant(as_of)))
+    timed = {s: secs for s, secs in config.TARGET_SECONDS.items() if secs > 0}
+    ev = events.select("order_id", "to_status", F.unix_micros("created_at").alias("_t"),
+                       R.status_position("to_status").alias("_pos"))
+    ahead = Window.partitionBy("order_id").orderBy("_t").rangeBetween(0, Window.unboundedFollowing)
+    for status in timed:
+        pos = config.STATUSES.index(status) + 1
+        ev = ev.withColumn(f"_end_{pos}", F.min(F.when(F.col("_pos") > pos, F.col("_t"))).over(ahead))
+    end = F.lit(None).cast("bigint")
+    for status in timed:
+        pos = config.STATUSES.index(status) + 1
+        end = F.when(F.col("_pos") == pos, F.col(f"_end_{pos}")).otherwise(end)
+    starts = ev.where(F.col("to_status").isin(*timed)).select(
+        "order_id", F.col("to_status").alias("status"), "_t", end.alias("_end"),
+        R.target_seconds("to_status").cast("bigint").alias("_target")).dropDuplicates(["order_id", "status", "_t"])
+    late_us = F.col("_t") + F.col("_target") * F.lit(1_000_000)
+    is_late = F.when(F.col("_end").isNotNull(), F.col("_end") > late_us).otherwise(late_us < now)
+    return starts.where(is_late).select(
+        "order_id", "status", F.timestamp_micros("_t").alias("entered_at"), F.timestamp_micros(late_us).alias("late_since"))
