@@ -93,7 +93,16 @@ def run_available(query_builder: Callable[[], object]) -> None:
 
 
 def _for_each_batch(stream: DataFrame, fn, checkpoint: str, trigger: dict | None = None) -> None:
-    writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
+    """Run ``fn(batch, batch_id)`` per micro-batch; the batch is computed once and reused by every write."""
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     run_available(writer.start)
 
