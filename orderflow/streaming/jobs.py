@@ -400,9 +400,25 @@ def _track_orders(key, pdfs, state, tz: str):
     for sign, facts in ((-1, before), (1, after)):
         for f in facts:
             rows.append({c: (sign * f[c] if c in _SIGNED and f.get(c) is not None else f.get(c)) for c in _DELTA_COLUMNS})
-    frame = pd.DataFrame(rows, columns=_DELTA_COLUMNS)
-    yield frame.astype({"hour": "Int32", "n": "Int64", "items_n": "Int64", "qty": "Int64", "started": "Int64",
-                        "finished": "Int64", "pairs": "Int64", "secs": "float64"})
+    yield typed_frame(rows, _DELTA_COLUMNS, _DELTA_INTS, ("secs",))
+
+
+_DELTA_INTS = {"hour": "Int32", "n": "Int64", "items_n": "Int64", "qty": "Int64", "started": "Int64",
+               "finished": "Int64", "pairs": "Int64"}
+
+
+def typed_frame(rows: list[dict], columns: list[str], ints: dict, floats: tuple = ()) -> pd.DataFrame:
+    """A pandas frame built column by column with nullable integer and float columns typed up front."""
+    data = {}
+    for c in columns:
+        values = [r.get(c) for r in rows]
+        if c in ints:
+            data[c] = pd.array(values, dtype=ints[c])
+        elif c in floats:
+            data[c] = pd.array([float("nan") if v is None else float(v) for v in values], dtype="float64")
+        else:
+            data[c] = values
+    return pd.DataFrame(data, columns=columns)
 
 
 def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
@@ -531,11 +547,12 @@ def _track_episodes(key, pdfs, state):
             events[row.id] = (row.to_status, int(row.t))
     state.update((json.dumps(events),))
     order_id = key[0]
-    rows = [(order_id, s, start, end, target) for s, start, end, target in order_episodes(events)]
+    rows = [{"order_id": order_id, "status": s, "entered_us": start, "ended_us": end, "target_s": target}
+            for s, start, end, target in order_episodes(events)]
     # A marker row keeps the order's version when it has no timed episode.
-    rows.append((order_id, None, None, None, None))
-    yield pd.DataFrame(rows, columns=["order_id", "status", "entered_us", "ended_us", "target_s"]).astype(
-        {"entered_us": "Int64", "ended_us": "Int64", "target_s": "Int32"})
+    rows.append({"order_id": order_id})
+    yield typed_frame(rows, ["order_id", "status", "entered_us", "ended_us", "target_s"],
+                      {"entered_us": "Int64", "ended_us": "Int64", "target_s": "Int32"})
 
 
 def stream_late_orders(spark: SparkSession, folder: str, as_of=None, checkpoint: str | None = None,
