@@ -18,7 +18,7 @@ from orderflow.functions import time as T
 from orderflow.operators import analytics as A
 from orderflow.operators import quality as Q
 from orderflow.operators import views as V
-from orderflow.session import run_folder
+from orderflow.session import materialize, run_folder
 from orderflow.sources.sinks import path_exists, write_new_folder
 from orderflow.sources.tables import Tables
 
@@ -101,17 +101,17 @@ def write_order_documents(spark: SparkSession, folder: str, target: str) -> None
     export_order_documents(spark, folder).select("document").write.mode("errorifexists").text(target)
 
 
-def dashboard_results(t: Tables, as_of, tz: str) -> dict[str, DataFrame]:
-    """Every dashboard result for one instant."""
-    o, ln, ev = t.food_orders, t.order_lines, t.status_log
+def dashboard_results(orders: DataFrame, lines: DataFrame, events: DataFrame, staff: DataFrame, as_of,
+                      tz: str) -> dict[str, DataFrame]:
+    """Every dashboard result for one instant, from collapsed orders, lines, events and staff."""
     return {
-        "summary": A.dashboard_summary(o, ln, ev, as_of, tz),
-        "daily": A.daily_series(o, ln, as_of, tz, 14),
-        "hourly": A.hourly_profile(o, tz),
-        "staff": A.staff_throughput(ev, t.staff_members),
-        "items": A.top_items(o, ln, 8),
-        "busiest_hours": A.busiest_hours(o, tz, 3),
-        "digest": A.insight_facts(o, ln, ev, as_of, tz),
+        "summary": A.dashboard_summary(orders, lines, events, as_of, tz),
+        "daily": A.daily_series(orders, lines, as_of, tz, 14),
+        "hourly": A.hourly_profile(orders, tz),
+        "staff": A.staff_throughput(events, staff),
+        "items": A.top_items(orders, lines, 8),
+        "busiest_hours": A.busiest_hours(orders, tz, 3),
+        "digest": A.insight_facts(orders, lines, events, as_of, tz),
     }
 
 
@@ -125,7 +125,13 @@ def publish_dashboard(spark: SparkSession, folder: str, base: str, as_of=None,
     instant = T.parse_instant(as_of)
     label = instant.strftime("%Y%m%dT%H%M%SZ")
     target = f"{base.rstrip('/')}/as_of={label}/run={uuid.uuid4().hex}"
-    write_new_folder(target, dashboard_results(Tables(spark, folder), instant, tz))
+    t = Tables(spark, folder)
+    # Seven results read the same inputs: collapse and project each once, then derive them all from the copy.
+    orders = materialize(t.distinct("food_orders", "id", "status", "created_at"))
+    lines = materialize(t.distinct("order_lines", "id", "order_id", "item_name", "quantity", "unit_price"))
+    events = materialize(t.distinct("status_log", "id", "order_id", "to_status", "staff_id", "created_at"))
+    staff = t.distinct("staff_members", "id", "name", "role")
+    write_new_folder(target, dashboard_results(orders, lines, events, staff, instant, tz))
     spark.createDataFrame([(target, label)], "path string, as_of string").coalesce(1).write.mode(
         "overwrite").json(f"{base.rstrip('/')}/current")
     return target
