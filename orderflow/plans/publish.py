@@ -54,6 +54,9 @@ def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = con
     out = reports[0]
     for part in reports[1:]:
         out = out.unionByName(part)
+    # Mark the snapshot as collapsed so jobs reading it skip the exact-repeat shuffle.
+    spark.createDataFrame([("each row once",)], "value string").coalesce(1).write.text(
+        f"{target.rstrip('/')}/{Tables.COLLAPSED_MARKER}")
     return out
 
 

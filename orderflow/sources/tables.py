@@ -82,10 +82,23 @@ class Tables:
     checks use it. Attribute access (``t.food_orders``) gives the distinct form.
     """
 
+    # A folder holding this marker was written with every table already collapsed (see ``write_tables``).
+    COLLAPSED_MARKER = "_collapsed"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._raw: dict[str, DataFrame] = {}
+        self._collapsed: bool | None = None
+
+    @property
+    def collapsed(self) -> bool:
+        """Whether the folder is a snapshot whose tables hold each row once already."""
+        if self._collapsed is None:
+            from orderflow.sources.sinks import path_exists
+
+            self._collapsed = path_exists(self.spark, f"{self.folder.rstrip('/')}/{self.COLLAPSED_MARKER}")
+        return self._collapsed
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
@@ -110,7 +123,7 @@ class Tables:
             df = df.select(*columns)
             if name in UNIQUE_FIRST_COLUMN and key not in columns:
                 return df
-        if name in UNIQUE_FIRST_COLUMN:
+        if name in UNIQUE_FIRST_COLUMN or self.collapsed:
             return df
         return df.dropDuplicates()
 

@@ -70,3 +70,15 @@ def test_rollups_rewrite_changed_months_only(spark, small, scratch):
     after = spark.read.parquet(target)
     assert {r[0] for r in after.select("month").distinct().collect()} == months
     assert after.count() == full
+
+
+def test_snapshot_reads_skip_the_collapse(spark, odd, scratch):
+    snap = os.path.join(scratch, "snap")
+    publish.write_tables(spark, odd, snap)
+    for job in (dashboard.dashboard_summary, dashboard.top_items, dashboard.daily_rollups):
+        assert spark_rows(job(spark, snap)) == spark_rows(job(spark, odd)), job.__name__
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(dashboard.dashboard_summary(spark, snap)) < shuffles(dashboard.dashboard_summary(spark, odd))
