@@ -5,9 +5,12 @@ Every function takes ``(spark, folder, **params)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import config
+from orderflow.functions import time as T
 from orderflow.operators import analytics as A
 from orderflow.sources.tables import Tables, load_report
 
@@ -17,8 +20,15 @@ LINE_COLS = ("id", "order_id", "item_name", "quantity", "unit_price")
 EVENT_COLS = ("id", "order_id", "to_status", "staff_id", "created_at")
 
 
-def _orders(t: Tables):
-    return t.distinct("food_orders", *ORDER_COLS)
+def _orders(t: Tables, months: tuple[str, str] | None = None):
+    return t.distinct("food_orders", *ORDER_COLS, months=months)
+
+
+def _window_months(as_of, tz: str, days: int) -> tuple[str, str]:
+    """Month partitions that can hold the trailing window, with a month of margin on each side."""
+    today = T.local_date(T.parse_instant(as_of), tz)
+    first = today - dt.timedelta(days=days - 1 + 32)
+    return first.strftime("%Y-%m"), (today + dt.timedelta(days=32)).strftime("%Y-%m")
 
 
 def _lines(t: Tables):
@@ -76,7 +86,7 @@ def dashboard_summary(spark: SparkSession, folder: str, as_of=None, tz: str = co
 def daily_series(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
                  days: int = 14) -> DataFrame:
     t = Tables(spark, folder)
-    return A.daily_series(_orders(t), _lines(t), as_of, tz, days)
+    return A.daily_series(_orders(t, _window_months(as_of, tz, days)), _lines(t), as_of, tz, days)
 
 
 def hourly_profile(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
@@ -99,7 +109,7 @@ def busiest_hours(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ,
 
 def trailing_daily_average(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ,
                            n: int = 7) -> DataFrame:
-    return A.trailing_daily_average(_orders(Tables(spark, folder)), as_of, tz, n)
+    return A.trailing_daily_average(_orders(Tables(spark, folder), _window_months(as_of, tz, n)), as_of, tz, n)
 
 
 def insight_facts(spark: SparkSession, folder: str, as_of=None, tz: str = config.DEFAULT_TZ) -> DataFrame:

@@ -105,7 +105,15 @@ class Tables:
             self._raw[name] = read_table(self.spark, self.folder, name)
         return self._raw[name]
 
-    def distinct(self, name: str, *columns: str) -> DataFrame:
+    def months(self, name: str, first: str, last: str) -> DataFrame:
+        """The stored table restricted to partitions month between ``first`` and ``last`` (yyyy-MM), when the
+        folder is partitioned by month; otherwise the whole table."""
+        df = self.raw(name)
+        if "month" in df.columns:
+            df = df.where(F.col("month").between(first, last))
+        return df
+
+    def distinct(self, name: str, *columns: str, months: tuple[str, str] | None = None) -> DataFrame:
         """The table with exact repeats collapsed, optionally projected to ``columns`` first.
 
         Collapsing on all (projected) columns keeps every column a grouping key,
@@ -113,7 +121,7 @@ class Tables:
         is exact only where copies share their id (the id must be kept) or the
         first column is unique; other tables are always collapsed whole.
         """
-        df = self.raw(name)
+        df = self.raw(name) if months is None else self.months(name, *months)
         if columns:
             key = TABLE_SCHEMAS[name].names[0]
             if name in COPIES_SHARE_ID and "id" not in columns:
