@@ -26,27 +26,37 @@ SNAPSHOT_TABLES = ("patrons", "food_orders", "order_lines", "status_log", "outbo
                    "staff_members", "menu_dishes")
 
 
-def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
+def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = config.DEFAULT_TZ,
+                    files_per_month: int = 4) -> DataFrame:
     """Write each table once per distinct row to ``target``, partitioned by local month of creation.
 
-    Returns one row per table: rows written and number of month partitions.
+    Collapsing repeats and laying rows out by month share one shuffle, keyed by
+    (month, a hash bucket of the row): each month gets at most
+    ``files_per_month`` files, and a month holding most rows is still spread
+    over that many tasks. Returns one row per table: rows written and number of
+    month partitions.
     """
     if path_exists(spark, target):
         raise TargetExists(f"{target} already exists; snapshots always go to a new folder")
     t = Tables(spark, folder)
     reports = []
     for name in SNAPSHOT_TABLES:
-        df = t.exact(name)
+        raw = t.raw(name)
         path = f"{target.rstrip('/')}/{name}"
-        if "created_at" in df.columns:
-            df.withColumn("month", T.local_month("created_at", tz)).write.mode("errorifexists") \
-                .partitionBy("month").parquet(path)
+        if "created_at" in raw.columns:
+            cols = raw.columns
+            laid_out = (raw.withColumn("month", T.local_month("created_at", tz))
+                        .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(files_per_month)))
+                        .repartition("month", "_bucket")
+                        .dropDuplicates([*cols, "month", "_bucket"])
+                        .drop("_bucket"))
+            laid_out.write.mode("errorifexists").partitionBy("month").parquet(path)
             back = spark.read.parquet(path)
             reports.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"),
                                     F.count_distinct("month").cast("bigint").alias("partitions"))
                            .select(F.lit(name).alias("table_name"), "rows_written", "partitions"))
         else:
-            df.write.mode("errorifexists").parquet(path)
+            t.exact(name).write.mode("errorifexists").parquet(path)
             back = spark.read.parquet(path)
             reports.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
                            .select(F.lit(name).alias("table_name"), "rows_written",
