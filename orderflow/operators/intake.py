@@ -252,11 +252,17 @@ def dedupe_requests(requests: DataFrame, keys: DataFrame, customers: DataFrame,
 # ---------------------------------------------------------------- customers
 
 
-def _patron_phones(customers: DataFrame) -> DataFrame:
-    """Per stripped phone, the patron with the earliest created_at, then smallest id."""
-    return customers.groupBy(strip_ws(F.col("phone")).alias("_phone")).agg(
-        F.min(F.struct("created_at", "id", "phone")).alias("_match")
-    )
+def _patron_phones(customers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Per stripped phone, the patron with the earliest created_at, then smallest id.
+
+    With ``wanted`` (a ``_phone`` column of the phones a batch mentions), patrons
+    are first narrowed to those phones, so the aggregate is as large as the
+    batch rather than the customer table.
+    """
+    c = customers.select(strip_ws(F.col("phone")).alias("_phone"), "created_at", "id", "phone")
+    if wanted is not None:
+        c = c.join(wanted.select("_phone").where(F.col("_phone").isNotNull()).distinct(), "_phone", "left_semi")
+    return c.groupBy("_phone").agg(F.min(F.struct("created_at", "id", "phone")).alias("_match"))
 
 
 def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -267,7 +273,7 @@ def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
                  strip_ws(json_string(json_value(v, "$.customer.phone"))).alias("_phone"))
     ids = customers.select(F.col("id").alias("_pid")).distinct()
     p = p.join(ids, p["given_id"] == ids["_pid"], "left")
-    phones = _patron_phones(customers)
+    phones = _patron_phones(customers, p)
     p = p.join(phones, "_phone", "left")
     by_phone = p.where(F.col("given_id").isNull() & F.col("_match").isNull()).groupBy(
         F.col("_phone").alias("_gphone")).agg(F.min("seq").alias("new_group"))
@@ -353,9 +359,9 @@ def place_orders(requests: DataFrame, customers: DataFrame, staff: DataFrame, ke
     )
     # Customer resolution for NEW requests without an id: reuse by stripped phone, else one new
     # customer per phone, created by the lowest-seq request.
-    phones = _patron_phones(customers)
     anon = new.where(F.col("given_id").isNull()).select("request_id", "seq", "c_phone", "c_name", "c_email",
                                                         "created_at")
+    phones = _patron_phones(customers, anon.select(F.col("c_phone").alias("_phone")))
     anon = anon.join(phones, anon["c_phone"] == phones["_phone"], "left")
     groups = anon.where(F.col("_match").isNull()).groupBy(F.col("c_phone").alias("_gphone")).agg(
         F.min(F.struct("seq", "request_id", "c_name", "c_email", "created_at")).alias("_g"))
