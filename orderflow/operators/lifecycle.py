@@ -35,7 +35,10 @@ MAX_APPLIED_MOVES = 3
 def precheck(commands: DataFrame, orders: DataFrame, staff: DataFrame) -> DataFrame:
     """Join actor role and current order status; ``_pre`` holds the first stateless failure."""
     roles = staff.select(F.col("id").alias("_sid"), "role")
-    current = orders.select(F.col("id").alias("_oid"), F.col("status").alias("_s0")).dropDuplicates(["_oid"])
+    # Only the orders the commands name are looked up, so the lookup grows with the batch, not the table.
+    named = commands.select(F.col("order_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
+    current = orders.select(F.col("id").alias("_oid"), F.col("status").alias("_s0")).join(
+        named, "_oid", "left_semi").dropDuplicates(["_oid"])
     c = commands.join(roles, commands["staff_id"] == roles["_sid"], "left")
     c = c.join(current, c["order_id"] == current["_oid"], "left")
     pre = (

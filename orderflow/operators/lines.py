@@ -34,7 +34,8 @@ class LineChanges:
 def decide_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFrame, staff: DataFrame) -> DataFrame:
     """Each command with its outcome, error code, the removed line's total and the line delta."""
     roles = staff.select(F.col("id").alias("_sid"), "role")
-    known = orders.select(F.col("id").alias("_oid")).distinct()
+    named = commands.select(F.col("order_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
+    known = orders.select(F.col("id").alias("_oid")).join(named, "_oid", "left_semi").distinct()
     c = commands.join(roles, commands["staff_id"] == roles["_sid"], "left")
     c = c.join(known, c["order_id"] == known["_oid"], "left")
     is_add, is_remove = F.col("action") == "ADD", F.col("action") == "REMOVE"
@@ -49,8 +50,10 @@ def decide_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFram
         .when(F.col("_oid").isNull(), F.lit(config.RESOURCE_NOT_FOUND))
     )
     c = c.withColumn("_pre", pre)
+    items = commands.select(F.col("item_id").alias("_lid")).where(F.col("_lid").isNotNull()).distinct()
     current = lines.select(F.col("id").alias("_lid"), F.col("order_id").alias("_lorder"),
-                           money.line_total().alias("_ltotal")).dropDuplicates(["_lid"])
+                           money.line_total().alias("_ltotal")).join(items, "_lid", "left_semi") \
+        .dropDuplicates(["_lid"])
     c = c.join(current, (F.col("item_id") == F.col("_lid")) & (F.col("order_id") == F.col("_lorder")) & is_remove,
                "left")
     first_remove = (
@@ -72,7 +75,8 @@ def apply_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFrame
     """Decide every command and build the added lines, removed lines and the new lines table."""
     # The decisions feed the outcomes, the added and the removed lines; write them once.
     d = materialize(decide_line_commands(commands, orders, lines, staff))
-    base = lines.groupBy(F.col("order_id").alias("_border")).agg(
+    named = d.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    base = lines.join(named, "order_id", "left_semi").groupBy(F.col("order_id").alias("_border")).agg(
         F.sum(money.line_total()).alias("_base"), F.max("line_no").alias("_maxline"))
     run = prefix_sum(d.where(F.col("_oid").isNotNull()).select("seq", "order_id", "_delta"), ["order_id"], "seq",
                      F.col("_delta"), "_run").select(F.col("seq").alias("_rseq"), "_run")
