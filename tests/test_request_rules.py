@@ -83,3 +83,32 @@ def test_rules_match_plain_reading(spark, name):
     bodies = {r.request_id: r.body for r in requests.select("request_id", "body").collect()}
     mismatches = {k: (got[k], rule_issues(b)) for k, b in bodies.items() if got[k] != rule_issues(b)}
     assert mismatches == {}
+
+
+def plain_read(body: str):
+    size = len(body.encode())
+    try:
+        doc = json.loads(body, parse_float=decimal.Decimal) if size <= 262_144 else None
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        return (size, False, None, None, None, None, None)
+    c = doc.get("customer") if isinstance(doc.get("customer"), dict) else {}
+
+    def text(key):
+        v = c.get(key)
+        return v if isinstance(v, str) else None
+
+    items = doc.get("items")
+    return (size, True, text("id"), text("name"), text("phone"), text("email"),
+            len(items) if isinstance(items, list) else None)
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_reading_matches_plain_json(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    requests = Tables(spark, folder).raw("order_requests")
+    got = {r.request_id: (r.bytes, r.parsed, r.customer_id, r.customer_name, r.customer_phone, r.customer_email,
+                          r.item_count) for r in I.read_order_requests(requests).collect()}
+    bodies = {r.request_id: r.body for r in requests.select("request_id", "body").collect()}
+    assert {k: (got[k], plain_read(b)) for k, b in bodies.items() if got[k] != plain_read(b)} == {}
