@@ -70,3 +70,36 @@ def test_placement_matches_sequential_reading(spark, name):
     mismatches = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
     assert mismatches == {}
     assert len(got) == len(expected)
+
+
+def plain_resolution(t: Tables):
+    patrons = t.patrons.collect()
+    ids = {p.id for p in patrons}
+    by_phone = {}
+    for p in sorted(patrons, key=lambda p: (p.created_at, p.id)):
+        by_phone.setdefault(strip(p.phone), p.id)
+    valid = [r for r in t.raw("order_requests").collect() if not rule_issues(r.body)]
+    groups = {}
+    out = {}
+    for r in sorted(valid, key=lambda r: r.seq):
+        c = json.loads(r.body, parse_float=decimal.Decimal)["customer"]
+        if c.get("id") is not None:
+            out[r.request_id] = ("EXISTING_ID", c["id"], None) if c["id"] in ids else ("NOT_FOUND", None, None)
+            continue
+        phone = strip(c["phone"])
+        if phone in by_phone:
+            out[r.request_id] = ("EXISTING_PHONE", by_phone[phone], None)
+        else:
+            groups.setdefault(phone, r.seq)
+            out[r.request_id] = ("NEW", None, groups[phone])
+    return out
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_resolution_matches_plain_reading(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    expected = plain_resolution(Tables(spark, folder))
+    got = {r.request_id: (r.resolution, r.customer_id, r.new_group)
+           for r in intake.resolve_customers(spark, folder).collect()}
+    assert {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v} == {}
+    assert len(got) == len(expected)
