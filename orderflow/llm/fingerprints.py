@@ -14,6 +14,7 @@ COUNTER = 32
 TWO_COUNTERS = (1 << COUNTER) | 1
 MAX_WEIGHT = 8
 RADIUS = 3
+NO_ID = -(1 << 63)
 
 
 def weighted_fingerprints(rows: DataFrame, keys: list[str], words: str) -> DataFrame:
@@ -74,41 +75,38 @@ def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADI
     return found.groupBy(F.col("asked").alias("fingerprint")).agg(F.sum("rows").alias("n_close"))
 
 
-def following_ids(docs: DataFrame) -> DataFrame:
-    """Each distinct ``doc_id`` with ``next_id``, the next lower one (after the last, the highest), and ``n_chars``.
+def following_ids(texts: DataFrame) -> DataFrame:
+    """Each distinct ``id`` with ``next_id``, the next lower one (after the last, the highest), and ``n_chars``.
 
     ``n_chars`` is the longest text length of the id's rows. Ids are dealt out by range, so no task ranks them all.
-    A null id comes last.
     """
-    down = F.desc_nulls_last("doc_id")
-    ids = docs.groupBy("doc_id").agg(F.max(F.length(text_of("text"))).alias("n_chars"))
-    ids = saved(ids.repartitionByRange(down).withColumn("part", F.spark_partition_id()), "ordered-ids")
-    heads = ids.groupBy("part").agg(F.max("doc_id").alias("head"))
+    ids = texts.groupBy("id").agg(F.max(F.length("text")).alias("n_chars"))
+    ids = saved(ids.repartitionByRange(F.desc("id")).withColumn("part", F.spark_partition_id()), "ordered-ids")
     # One row per partition.
     parts = Window.orderBy("part")
     whole = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    heads = heads.select("part", F.coalesce(F.lead(F.struct("head")).over(parts),
-                                            F.first(F.struct("head")).over(whole)).alias("beyond"))
-    inside = F.lead(F.struct(F.col("doc_id").alias("head"))).over(Window.partitionBy("part").orderBy(down))
+    heads = ids.groupBy("part").agg(F.max("id").alias("head")).select(
+        "part", F.coalesce(F.lead("head").over(parts), F.first("head").over(whole)).alias("beyond"))
+    inside = F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id")))
     return ids.withColumn("inside", inside).join(heads, "part").select(
-        "doc_id", F.coalesce("inside", "beyond")["head"].alias("next_id"), "n_chars")
+        "id", F.coalesce("inside", "beyond").alias("next_id"), "n_chars")
 
 
 def with_edited_text(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text``, ``next_id`` and ``edited``: the text with its last third taken from the next document.
+    """``id``, ``text``, ``next_id`` and ``edited``: the text with its last third taken from the next document.
 
     The last ``floor(n / 3)`` of the text's n code points give way to the first as many of the document with the
     next lower id, or all if it is shorter. Of rows that repeat an id, the least beginning is taken. Null texts are
-    read as empty.
+    read as empty, and a null doc_id has the id ``NO_ID``, which comes last.
     """
-    texts = docs.select("doc_id", text_of("text").alias("text"))
-    order = following_ids(docs)
-    begins = (texts.withColumnRenamed("doc_id", "id").join(order, F.col("id").eqNullSafe(F.col("next_id")))
-              .select("doc_id", "next_id", F.expr("left(text, n_chars div 3)").alias("begin"))
-              .groupBy("doc_id", "next_id").agg(F.min("begin").alias("begin"))
-              .withColumnRenamed("doc_id", "id"))
-    return texts.join(begins, F.col("doc_id").eqNullSafe(F.col("id"))).select(
-        "doc_id", "text", "next_id",
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), text_of("text").alias("text"))
+    order = following_ids(texts).withColumnRenamed("id", "of")
+    # Both joins take the texts dealt out by id, so these are shuffled once.
+    begins = (texts.join(order, F.col("id") == F.col("next_id"))
+              .select("of", "next_id", F.expr("left(text, n_chars div 3)").alias("begin"))
+              .groupBy("of").agg(F.min("begin").alias("begin"), F.min("next_id").alias("next_id")))
+    return texts.join(begins, F.col("id") == F.col("of")).select(
+        "id", "text", "next_id",
         F.expr("concat(left(text, length(text) - length(text) div 3), left(begin, length(text) div 3))")
         .alias("edited"))
 
@@ -122,21 +120,22 @@ def fingerprint_documents(spark: SparkSession, folder: str, asked_every: int = 1
     fingerprints, and texts without words have fingerprint 0.
     """
     texts = with_edited_text(read_table(spark, folder, "documents")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "next_id", F.length("text").alias("n_chars"),
+        F.monotonically_increasing_id().alias("row"), "id", "next_id", F.length("text").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
         F.array(words_of(F.lower("text")), words_of(F.lower("edited"))).alias("versions"))
-    kept = ["doc_id", "next_id", "n_chars", "edited_sha256"]
+    kept = ["id", "next_id", "n_chars", "edited_sha256"]
     texts = texts.select("row", *kept, F.posexplode("versions").alias("version", "words"))
     prints = weighted_fingerprints(texts, ["row", *kept, "version"], "words")
     both = saved(prints.groupBy("row", *kept).agg(
         F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited")), "fingerprints")
-    close = close_fingerprints(both.where(F.col("doc_id") % asked_every == 0), both)
-    following = both.groupBy(F.col("doc_id").alias("id")).agg(F.min("fingerprint").alias("next"))
-    out = both.join(following, F.col("next_id").eqNullSafe(F.col("id"))).join(close, "fingerprint", "left")
+    asked = (F.col("id") % asked_every == 0) & (F.col("id") != NO_ID)
+    close = close_fingerprints(both.where(asked), both)
+    following = both.groupBy(F.col("id").alias("next_id")).agg(F.min("fingerprint").alias("next"))
+    out = both.join(following, "next_id").join(close, "fingerprint", "left")
     digits = {c: F.lower(F.lpad(F.hex(c), 16, "0")) for c in ("fingerprint", "edited")}
-    return out.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
+    return out.select(F.nullif("id", F.lit(NO_ID)).alias("doc_id"), F.col("n_chars").cast("long").alias("n_chars"), "edited_sha256",
                       digits["fingerprint"].alias("fingerprint"), digits["edited"].alias("edited_fingerprint"),
                       likeness("fingerprint", "edited").alias("near_edited"),
                       likeness("fingerprint", "next").alias("near_next"),
-                      F.when(F.col("doc_id") % asked_every == 0, F.col("n_close") - 1).alias("n_close"))
+                      F.when(asked, F.col("n_close") - 1).alias("n_close"))
