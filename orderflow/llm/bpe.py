@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class ForcedBoundaryBpe:
         return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(settings: str) -> ForcedBoundaryBpe:
+    """One encoder for all tasks of a Python worker, so that the words it remembers serve them all."""
+    return ForcedBoundaryBpe(settings)
+
+
 def encoded_documents(docs: DataFrame, settings: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and the text's ``ids`` for every row of ``docs``; with ``decode`` also ``decoded``, read from ids.
 
@@ -72,7 +79,7 @@ def encoded_documents(docs: DataFrame, settings: str, decode: bool = False) -> D
     key = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ForcedBoundaryBpe(shipped.value)
+        bpe = _encoder(shipped.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)

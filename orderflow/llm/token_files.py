@@ -12,6 +12,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -104,6 +105,12 @@ class Shard:
         return None if number is None else self.ids[slice(*self.span(number))]
 
 
+@lru_cache(maxsize=1)
+def _encoder(settings: str) -> WordwiseEncoder:
+    """One encoder for all tasks of a Python worker, so that the words it remembers serve them all."""
+    return WordwiseEncoder(settings, lambda known, word: [t.id for t in known.model.tokenize(word)])
+
+
 def _shard(part: int, shard: int, keys: list[int | None], ids: list[np.ndarray], width: int) -> dict:
     first = {key: i for i, key in reversed([*enumerate(keys)]) if key is not None}
     index = KeyIndex.build(first)
@@ -129,7 +136,7 @@ def write_token_files(docs: DataFrame, settings: str, path: str, end_id: int = E
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, shard, keys, ids, size = TaskContext.get().partitionId(), 0, [], [], 0
-        texts = WordwiseEncoder(shipped.value, lambda known, word: [t.id for t in known.model.tokenize(word)])
+        texts = _encoder(shipped.value)
         width = 2 if max(texts.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         for batch in batches:
             for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

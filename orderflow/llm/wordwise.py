@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-CACHED = 300_000
+CACHED = 1_000_000
 LONGEST_CACHED = 64
 # Characters that normalisation form C leaves alone, of a kind that no Unicode version changes, in lower case too.
 LATIN = [chr(c) for c in range(0x180)]
