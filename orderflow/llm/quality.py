@@ -111,4 +111,6 @@ def judge_documents(spark: SparkSession, folder: str, policy: str = "v1") -> Dat
 
 def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:
     """The rows of ``docs`` that pass the base rules and the policy, unchanged."""
-    return quality_ledger(docs).where(~fails("base") & ~fails(policy)).select("doc.*")
+    ledger = quality_ledger(docs)
+    # A plain filter would be moved below the measurements and carry all their expressions along, many times over.
+    return ledger.select(F.explode(F.when(~fails("base") & ~fails(policy), F.array("doc"))).alias("doc")).select("doc.*")
