@@ -16,11 +16,11 @@ WHITE_SPACE = (
 )
 
 # An id shaped as 8-4-4-4-12 hexadecimal digits.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # An email: one @, a local part without white space, and a domain of two or
 # more dot-separated labels of letters, digits and hyphens.
-EMAIL_PATTERN = r"^[^@\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+$"
+EMAIL_PATTERN = r"^[^@\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+\z"
 
 
 def strip_ws(col: Column | str) -> Column:

@@ -140,21 +140,23 @@ def prep_intervals(events: DataFrame, how: str = "left") -> DataFrame:
 def prep_starts(events: DataFrame) -> DataFrame:
     """Each PREPARING event with the number of strictly later READY events of its order and their total lead.
 
-    A range frame over each order's event times (in microseconds) counts and
-    sums the later READY times, so no (start, ready) pairs are built: the
-    total preparation time of a start is sum(ready) − count × start. Per-order
-    windows never need more than that order's events, and their cost is linear.
+    A range frame over each order's event times, latest first, counts and sums the
+    READY times met so far, so no (start, ready) pairs are built and the cost is
+    linear in the order's events: the total preparation time of a start is
+    sum(ready) − count × start. Times count from the order's first event, so sums stay small.
     """
+    order = Window.partitionBy("order_id")
     t = F.unix_micros("created_at")
     e = events.where(F.col("to_status").isin("PREPARING", "READY")).select(
-        "order_id", "staff_id", "to_status", t.alias("_t"))
-    later = Window.partitionBy("order_id").orderBy("_t").rangeBetween(1, Window.unboundedFollowing)
+        "order_id", "staff_id", "to_status", t.alias("_t")).withColumn("_t", F.col("_t") - F.min("_t").over(order))
+    later = order.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, -1)
     is_ready = F.col("to_status") == "READY"
     e = e.withColumn("_n", F.count(F.when(is_ready, 1)).over(later)).withColumn(
-        "_sum", F.sum(F.when(is_ready, F.col("_t"))).over(later))
+        "_sum", F.sum(F.when(is_ready, F.col("_t")).cast("decimal(38,0)")).over(later))
     return e.where(F.col("to_status") == "PREPARING").select(
         "order_id", "staff_id", F.col("_n").cast("bigint").alias("pairs"),
-        ((F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_n") * F.col("_t")) / F.lit(1_000_000.0)).alias("prep_total"),
+        ((F.coalesce(F.col("_sum"), F.lit(0)) - F.col("_n") * F.col("_t")).cast("double") / F.lit(1_000_000.0))
+        .alias("prep_total"),
     )
 
 

@@ -27,6 +27,11 @@ from orderflow.session import materialize
 # ---------------------------------------------------------------- parsing
 
 
+# A price whose last written decimal, the third or a later one, is 0. A quote inside a JSON string has a backslash
+# before it, so this never matches there.
+LONG_PRICE = r'("unitPrice"[ \t\r\n]*:[ \t\r\n]*-?[0-9]+\.[0-9]{2,})0([ \t\r\n]*[,}])'
+
+
 def json_value(v: Column, path: str) -> Column:
     """The JSON value at ``path`` as a variant; SQL null when absent."""
     return F.try_variant_get(v, path, "variant")
@@ -47,11 +52,22 @@ def _is_number(t: Column) -> Column:
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add bytes, the parsed body ``_v`` (null unless a JSON object within the size limit) and ``parsed``."""
+    """Add bytes, the parsed body ``_v`` (null unless a JSON object within the size limit) and ``parsed``.
+
+    The JSON parser stops at the end of the first value. So the body is read as the first element of an array, with
+    its own digest as the second: anything after the object breaks one or the other. ``_prices`` holds the items'
+    prices as written, since parsed numbers lose their trailing zeros.
+    """
+    # A body that repeats a key is valid JSON; the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     size = F.octet_length("body")
     within = size <= config.MAX_BODY_BYTES
     looks_object = F.col("body").rlike(r"^[ \t\n\r]*\{")
-    parsed_v = F.when(within & looks_object, F.try_parse_json("body"))
+    digest = F.sha2("body", 256)
+    text = F.regexp_replace("body", LONG_PRICE, "$11$2")
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    ended = F.try_variant_get(whole, "$[1]", "string") == digest
+    parsed_v = F.when(within & looks_object & ended, F.try_variant_get(whole, "$[0]", "variant"))
     return requests.withColumn("bytes", size.cast("int")).withColumn("_v", parsed_v).withColumn(
         "parsed", F.col("_v").isNotNull()
     )
@@ -91,13 +107,14 @@ def _item_issues(e: Column, i: Column) -> Column:
     scale = (
         F.when(pt == "BIGINT", F.lit(0))
         .when(pt.startswith("DECIMAL"), F.regexp_extract(pt, r",\s*(\d+)\)", 1).cast("int"))
-        .when(_is_number(pt) & (pd * 100 == F.floor(pd * 100)), F.lit(0))
+        .when(_is_number(pt) & ((pd >= 1e15) | (pd * 100 == F.floor(pd * 100))), F.lit(0))
         .otherwise(F.lit(99))
     )
     p_ok = F.coalesce(_is_number(pt) & (pd >= 0) & (scale <= 2), F.lit(False))
     total = F.try_multiply(F.try_variant_get(q, "$", "decimal(20,6)"), F.try_variant_get(p, "$", "decimal(20,6)"))
-    too_big = F.coalesce(_is_number(qt) & _is_number(pt) & (total > F.lit(config.MAX_LINE_TOTAL).cast("decimal(10,2)")),
-                         F.lit(False))
+    limit = F.lit(config.MAX_LINE_TOTAL).cast("decimal(10,2)")
+    # Amounts beyond the decimal type are compared as floating-point numbers.
+    too_big = F.coalesce(_is_number(qt) & _is_number(pt) & F.coalesce(total > limit, qd * pd > limit), F.lit(False))
     return F.filter(
         F.array(
             F.when(~_text_ok(name, config.MAX_NAME_CHARS), F.concat(prefix, F.lit("itemName"))),

@@ -167,10 +167,10 @@ def write_audit(spark: SparkSession, folder: str, target: str) -> DataFrame:
     frames = {"findings": findings}
     for name in AUDITED:
         f = findings.where(F.col("table_name") == name).select("column_name", "value", "error_code")
-        cols = sorted({c for c, _ in Q.UNIQUE_KEYS if c} | {c for _, c, _, _ in Q.REFERENCES})
+        cols = sorted({c for t_, c in Q.UNIQUE_KEYS if t_ == name} | {c for t_, c, _, _ in Q.REFERENCES if t_ == name})
         parts = []
         df = distinct[name]
-        for column in [c for c in cols if c in df.columns]:
+        for column in cols:
             hits = f.where(F.col("column_name") == column).select(F.col("value").alias("_val"), "error_code")
             parts.append(df.join(hits, df[column] == hits["_val"], "inner").drop("_val"))
         if parts:
@@ -178,7 +178,10 @@ def write_audit(spark: SparkSession, folder: str, target: str) -> DataFrame:
             for p in parts[1:]:
                 bad = bad.unionByName(p)
             frames[f"quarantine_{name}"] = bad
-            frames[f"clean_{name}"] = df.join(bad.select(*df.columns), df.columns, "left_anti")
+            # Rows are compared with their nulls.
+            offending = bad.select(F.struct(*df.columns).alias("_row")).distinct()
+            same = F.struct(*[df[c] for c in df.columns]).eqNullSafe(F.col("_row"))
+            frames[f"clean_{name}"] = df.join(offending, same, "left_anti")
         else:
             frames[f"clean_{name}"] = df
     write_new_folder(target, frames)

@@ -10,7 +10,6 @@ from orderflow.sources.schemas import TABLE_SCHEMAS
 
 ZONE = ZoneInfo("Asia/Kolkata")
 AS_OF = dt.datetime(2026, 8, 1, 12, 0, tzinfo=ZONE).astimezone(dt.timezone.utc)
-DISH_PRICES = [320, 380, 70, 280, 180, 40, 420, 120, 150, 240]
 
 
 def uid(kind: int, n: int) -> str:
@@ -21,65 +20,44 @@ def frame(spark, name, rows):
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
 
 
+def _at(day: int, clock: str) -> dt.datetime:
+    """A local time in July 2026 (or on 1 August for day 32) as a UTC instant."""
+    date = dt.date(2026, 7, 1) + dt.timedelta(days=day - 1)
+    return dt.datetime.combine(date, dt.time.fromisoformat(clock), tzinfo=ZONE).astimezone(dt.timezone.utc)
+
+
+# Order: number, day, time, status, lines (dish, quantity, price), events after placement (time, status, person).
+WEEK = [
+    (1, 32, "11:30", "CONFIRMED", [("Soup", 2, "45.50")], []),
+    (2, 32, "10:05", "PREPARING", [("Rice", 1, "60.00"), ("Soup", 1, "45.50")], [("10:10", "PREPARING", 2)]),
+    (3, 31, "19:20", "READY", [("Curry", 3, "120.00")], [("19:25", "PREPARING", 2), ("19:45", "READY", 3)]),
+    (4, 31, "19:50", "COMPLETED", [("Rice", 4, "60.00")],
+     [("19:55", "PREPARING", 3), ("20:05", "READY", 3), ("20:30", "COMPLETED", 1)]),
+    (5, 29, "10:40", "CANCELLED", [("Curry", 1, "120.00")], [("10:50", "CANCELLED", 1)]),
+    (6, 20, "19:00", "COMPLETED", [("Soup", 6, "40.00")],
+     [("19:01", "PREPARING", 2), ("19:31", "READY", 2), ("19:40", "COMPLETED", 1)]),
+]
+
+
 def dashboard_tables(spark):
-    """Forty orders placed over two weeks: statuses, items and status events follow fixed formulas."""
-    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    staff = [
-        (uid(1, 1), "Asha Admin", "asha@example.test", "ADMIN", True, base, base),
-        (uid(1, 2), "Mohan Manager", "mohan@example.test", "MANAGER", True, base, base),
-        (uid(1, 3), "Sita Service", "sita@example.test", "SERVICE", True, base, base),
-        (uid(1, 4), "Kiran Cook", "kiran@example.test", "KITCHEN", True, base, base),
-        (uid(1, 5), "Ravi Cook", "ravi@example.test", "KITCHEN", True, base, base),
-    ]
-    customers = [
-        (uid(2, c), f"Guest {c}", None if c in (2, 5) else f"guest{c}@example.test", f"+91 90000 0000{c}", base, base)
-        for c in range(8)
-    ]
-    hours = [12, 13, 14, 19, 20, 21]
-    today = AS_OF.astimezone(ZONE).date()
-    placed = []
-    for g in range(1, 41):
-        day = today - dt.timedelta(days=g // 3)
-        local = dt.datetime.combine(day, dt.time(hours[g % 6], (17 * g) % 60), tzinfo=ZONE)
-        if g % 15 == 0:
-            status = "CANCELLED"
-        elif g <= 3:
-            status = "CONFIRMED"
-        elif g <= 6:
-            status = "PREPARING"
-        elif g <= 9:
-            status = "READY"
-        else:
-            status = "COMPLETED"
-        placed.append((local.astimezone(dt.timezone.utc), g, status))
-    placed.sort()
+    """Six orders written out by hand, with two cooks and one manager."""
+    base = _at(1, "09:00")
+    people = [("Noor", "MANAGER"), ("Ines", "KITCHEN"), ("Tomo", "KITCHEN")]
     orders, lines, events = [], [], []
-    for n, (at, g, status) in enumerate(placed, start=1):
-        oid = uid(3, g)
-        for k in range(n % 4 + 1):
-            dish = (3 * n + k) % 10
-            lines.append((uid(4, g * 10 + k), oid, k + 1, f"Dish {dish}", 1 + (n + k) % 3,
-                          decimal.Decimal(DISH_PRICES[dish]).quantize(decimal.Decimal("0.01")), at))
-        cook = uid(1, 4 + n % 2)
-        start = at + dt.timedelta(minutes=2 + n % 7)
-        ready = start + dt.timedelta(minutes=9 + n % 17)
-        done = ready + dt.timedelta(minutes=3 + n % 8)
-        cancel = at + dt.timedelta(minutes=5 + n % 11)
-        evs = [(None, "CONFIRMED", None, at)]
-        if status in ("PREPARING", "READY", "COMPLETED"):
-            evs.append(("CONFIRMED", "PREPARING", cook, start))
-        if status in ("READY", "COMPLETED"):
-            evs.append(("PREPARING", "READY", cook, ready))
-        if status == "COMPLETED":
-            evs.append(("READY", "COMPLETED", uid(1, 3), done))
-        if status == "CANCELLED":
-            evs.append(("CONFIRMED", "CANCELLED", uid(1, 2), cancel))
-        for i, (frm, to, who, when) in enumerate(evs):
-            events.append((uid(5, g * 10 + i), oid, frm, to, who, when))
-        orders.append((oid, f"ORD-{g:06d}", uid(2, (g - 1) % 8), status, at, evs[-1][3]))
+    for n, day, clock, status, dishes, steps in WEEK:
+        placed = _at(day, clock)
+        lines += [(uid(4, 10 * n + k), uid(3, n), k, dish, quantity, decimal.Decimal(price), placed)
+                  for k, (dish, quantity, price) in enumerate(dishes, 1)]
+        log = [(placed, "CONFIRMED", None), *[(_at(day, t), to, uid(1, who)) for t, to, who in steps]]
+        events += [(uid(5, 10 * n + k), uid(3, n), log[k - 1][1] if k else None, to, who, t)
+                   for k, (t, to, who) in enumerate(log)]
+        orders.append((uid(3, n), f"ORD-{n:06d}", uid(2, n % 2), status, placed, log[-1][0]))
     return {
-        "staff_members": frame(spark, "staff_members", staff),
-        "patrons": frame(spark, "patrons", customers),
+        "staff_members": frame(spark, "staff_members", [
+            (uid(1, n), name, f"{name.lower()}@example.test", role, True, base, base)
+            for n, (name, role) in enumerate(people, 1)]),
+        "patrons": frame(spark, "patrons", [
+            (uid(2, n), f"Patron {n}", None, f"+91 90000 1000{n}", base, base) for n in range(2)]),
         "food_orders": frame(spark, "food_orders", orders),
         "order_lines": frame(spark, "order_lines", lines),
         "status_log": frame(spark, "status_log", events),

@@ -1,4 +1,4 @@
-"""Dashboard figures on the forty-order fixture, against values worked out by hand from its formulas."""
+"""Dashboard figures of six hand-written orders, against values worked out by hand."""
 
 from __future__ import annotations
 
@@ -20,43 +20,33 @@ def t(spark):
     return dashboard_tables(spark)
 
 
-def test_sizes(t):
-    assert t["food_orders"].count() == 40
-    assert t["order_lines"].count() == 100
-    assert t["status_log"].count() == 138
-
-
 def test_summary(t):
     row = A.dashboard_summary(t["food_orders"], t["order_lines"], t["status_log"], AS_OF, TZ).collect()[0]
-    assert row.net == decimal.Decimal("35480.00")
-    assert row.incoming == decimal.Decimal("6950.00")
-    assert row.total_orders == 40
+    assert row.net == decimal.Decimal("480.00")
+    assert row.incoming == decimal.Decimal("465.50")
+    assert row.total_orders == 6
     assert row.today_orders == 2
-    assert row.cancellation_rate == pytest.approx(0.05)
-    assert row.average_prep_seconds == pytest.approx(991.875)
+    assert row.cancellation_rate == pytest.approx(1 / 6)
+    assert row.average_prep_seconds == pytest.approx(1200)
 
 
 def test_funnel_dense_and_sparse(t):
     dense = [(r.status, r.orders) for r in A.status_funnel(t["food_orders"]).orderBy("position").collect()]
-    assert dense == [("CONFIRMED", 3), ("PREPARING", 3), ("READY", 3), ("COMPLETED", 29), ("CANCELLED", 2)]
-    assert A.status_funnel(t["food_orders"], dense=False).count() == 5
+    assert dense == [("CONFIRMED", 1), ("PREPARING", 1), ("READY", 1), ("COMPLETED", 2), ("CANCELLED", 1)]
+    assert A.status_funnel(t["food_orders"].where("status <> 'READY'"), dense=False).count() == 4
 
 
 def test_hours_and_busiest(t):
     prof = {r.hour: r.orders for r in A.hourly_profile(t["food_orders"], TZ).collect()}
-    assert len(prof) == 24 and sum(prof.values()) == 40
-    assert [prof[h] for h in (12, 13, 14, 19, 20, 21)] == [6, 7, 7, 7, 7, 6]
+    assert len(prof) == 24 and {h: n for h, n in prof.items() if n} == {10: 2, 11: 1, 19: 3}
     top = [r.hour for r in A.busiest_hours(t["food_orders"], TZ, 3).orderBy("rank").collect()]
-    assert top == [13, 14, 19]
+    assert top == [19, 10, 11]
 
 
 def test_staff_throughput_credits_starter(t):
     rows = {r.name: r for r in A.staff_throughput(t["status_log"], t["staff_members"]).collect()}
-    odd, even = rows["Ravi Cook"], rows["Kiran Cook"]
-    assert (odd.started, odd.finished) == (18, 16)
-    assert odd.average_prep_seconds == pytest.approx(960.0)
-    assert (even.started, even.finished) == (17, 16)
-    assert even.average_prep_seconds == pytest.approx(1023.75)
+    assert (rows["Ines"].started, rows["Ines"].finished, rows["Ines"].average_prep_seconds) == (3, 2, 1500)
+    assert (rows["Tomo"].started, rows["Tomo"].finished, rows["Tomo"].average_prep_seconds) == (1, 1, 600)
 
 
 def test_daily_series_window(t):
@@ -92,9 +82,9 @@ def test_insight_facts_lines(t):
     assert [r.topic for r in rows] == ["net", "incoming", "today_vs_average", "prep_minutes", "cancellation_percent",
                                        "status_mix", "busiest_hours", "best_sellers"]
     values = {r.topic: r.value for r in rows}
-    assert values["net"] == "35480.00"
-    assert values["prep_minutes"] == "16.5"
-    assert values["cancellation_percent"] == "5.0"
-    assert values["status_mix"] == "CONFIRMED=3, PREPARING=3, READY=3, COMPLETED=29, CANCELLED=2"
-    assert values["busiest_hours"] == "13, 14, 19"
+    assert values["net"] == "480.00"
+    assert values["prep_minutes"] == "20.0"
+    assert values["cancellation_percent"] == "16.7"
+    assert values["status_mix"] == "CONFIRMED=1, PREPARING=1, READY=1, COMPLETED=2, CANCELLED=1"
+    assert values["busiest_hours"] == "19, 10, 11"
     assert all(r.value in r.fact for r in rows)
