@@ -261,7 +261,10 @@ def daily_series(orders: DataFrame, lines: DataFrame, as_of=None, tz: str = conf
     range filter reaches the Parquet scan. Exactly ``days`` rows, zero-filled.
     """
     first, today, lo, hi = _window_bounds(as_of, tz, days)
-    totals = order_totals(_live_in_window(orders, lo, hi), lines)
+    live = _live_in_window(orders, lo, hi)
+    # Only the window's lines go on; the optimizer moves this below the collapse of repeated rows.
+    lines = lines.join(live.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    totals = order_totals(live, lines)
     per_day = totals.groupBy(T.local_day("created_at", tz).alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("revenue")
     )

@@ -71,3 +71,10 @@ def test_replaying_applied_commands_changes_nothing(spark, small):
     again = L.apply_status_commands(t.raw("status_commands"), first.orders, t.staff_members, t.patrons)
     assert again.outcomes.where(F.col("outcome") == "APPLIED").count() == 0
     assert spark_rows(again.orders) == spark_rows(first.orders)
+
+
+def test_daily_series_narrows_lines_before_collapsing_them(spark, small):
+    plan = dashboard.daily_series(spark, small)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    semi = next(i for i, line in enumerate(plan) if "Join LeftSemi" in line)
+    above = [line for line in plan[:semi] if "Aggregate [id#" in line]
+    assert above and not any("Aggregate" in line for line in plan[semi + 1:semi + 4])
