@@ -68,7 +68,14 @@ def _folders(spark: SparkSession, label: str, checkpoint: str | None, output: st
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows into its own batch partition, replacing any earlier attempt."""
+    """Write one micro-batch's rows into its own batch partition, replacing any earlier attempt.
+
+    A batch without rows still gets a file, so that the folder can be read back with its columns.
+    """
+    if df.isEmpty():
+        folders = "".join(f"/{column}=__HIVE_DEFAULT_PARTITION__" for column in partition_by)
+        df.drop(*partition_by).write.mode("overwrite").parquet(f"{path}{folders}/batch={batch_id}")
+        return
     (df.withColumn("batch", F.lit(batch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch").parquet(path))
