@@ -475,13 +475,14 @@ def price_from_menu(line_commands: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def consolidate_carts(cart_events: DataFrame) -> DataFrame:
-    """Fold add and set events per (cart, dish) into the final cart lines.
+    """Fold add and set events per (cart, dish) into the final cart lines, with their position in the cart.
 
     ``cart_events`` has cart_id, seq, action (ADD or SET), item_name, unit_price
     and quantity. An add creates the line at quantity 1 with its price, or
     raises an existing line by one and keeps the first price. A set replaces
-    the quantity of an existing line, and 0 or less removes it; a set on a
-    missing line changes nothing.
+    the quantity of an existing line, and 0 or less removes it; a set without
+    a quantity (an emptied field) means 1; a set on a missing line changes
+    nothing. Lines stand in the order in which they were last started.
 
     The fold is three aggregates instead of a sequential scan: the last
     removing set resets the line; the first add after it starts the line and
@@ -490,7 +491,7 @@ def consolidate_carts(cart_events: DataFrame) -> DataFrame:
     """
     keys = ["cart_id", "item_name"]
     e = cart_events.select("cart_id", "seq", F.upper("action").alias("action"), "item_name", "unit_price",
-                           "quantity")
+                           F.coalesce("quantity", F.lit(1)).alias("quantity"))
     is_add, is_set = F.col("action") == "ADD", F.col("action") == "SET"
     resets = e.groupBy(*keys).agg(F.max(F.when(is_set & (F.col("quantity") <= 0), F.col("seq"))).alias("_reset"))
     e = e.join(resets, keys, "left")
@@ -510,5 +511,32 @@ def consolidate_carts(cart_events: DataFrame) -> DataFrame:
         F.first("_start").alias("_start"), F.first("_set").alias("_set"), F.count_if(counted).alias("_adds"))
     quantity = F.coalesce(F.col("_set.quantity").cast("bigint"), F.lit(0)) + F.col("_adds")
     return folded.select(
-        "cart_id", "item_name", F.col("_start.unit_price").alias("unit_price"), quantity.cast("int").alias("quantity")
+        "cart_id", "item_name", F.col("_start.unit_price").alias("unit_price"), quantity.cast("int").alias("quantity"),
+        F.col("_start.seq").alias("started_seq"),
     )
+
+
+def cart_requests(submits: DataFrame, cart_lines: DataFrame) -> DataFrame:
+    """Submitted carts as order requests without idempotency key; ``request_id`` is the cart's id.
+
+    A chosen customer is named by id alone; typed details are stripped of white space at both ends.
+    """
+    def typed(column: str) -> Column:
+        return F.coalesce(strip_ws(F.col(column)), F.lit(""))
+
+    line = F.struct("started_seq", F.col("item_name").alias("itemName"), "quantity",
+                    F.col("unit_price").alias("unitPrice"))
+    items = cart_lines.groupBy(F.col("cart_id").alias("_cart")).agg(F.sort_array(F.collect_list(line)).alias("_lines"))
+    email = typed("email")
+    keep_nulls = {"ignoreNullFields": "false"}
+    customer = F.when(
+        F.col("customer_id").isNotNull(), F.to_json(F.struct(F.col("customer_id").alias("id")))
+    ).otherwise(F.to_json(F.struct(typed("name").alias("name"), typed("phone").alias("phone"),
+                                   F.when(email != "", email).alias("email")), keep_nulls))
+    lines = F.transform(F.col("_lines"), lambda x: F.struct(x["itemName"], x["quantity"], x["unitPrice"]))
+    lines = lines.cast("array<struct<itemName: string, quantity: int, unitPrice: decimal(10,2)>>")
+    body = F.concat(F.lit('{"customer":'), customer, F.lit(',"items":'),
+                    F.coalesce(F.to_json(lines, keep_nulls), F.lit("[]")), F.lit("}"))
+    return submits.join(items, submits["cart_id"] == items["_cart"], "left").select(
+        F.col("cart_id").alias("request_id"), "seq", F.lit(None).cast("string").alias("idempotency_key"),
+        body.alias("body"), "staff_id", "created_at")

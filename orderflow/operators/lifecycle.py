@@ -121,7 +121,8 @@ def replay_status_commands(commands: DataFrame, orders: DataFrame, staff: DataFr
 def apply_status_commands(commands: DataFrame, orders: DataFrame, staff: DataFrame, customers: DataFrame,
                           channel: str = "whatsapp") -> StatusReplay:
     """Replay commands and build the new orders, the events and the messages of applied moves."""
-    r = replay_status_commands(commands, orders, staff)
+    # Four results read the replay.
+    r = materialize(replay_status_commands(commands, orders, staff))
     outcomes = r.select("seq", "order_id", "outcome", "error_code", "status_after")
     applied = r.where(F.col("outcome") == "APPLIED")
     last = applied.groupBy(F.col("order_id").alias("_oid")).agg(

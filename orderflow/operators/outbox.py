@@ -18,6 +18,7 @@ from orderflow.errors import InvalidFilter
 from orderflow.functions import time as T
 from orderflow.operators.common import bounded_broadcast
 from orderflow.operators.lifecycle import build_messages
+from orderflow.session import materialize
 
 OUTBOX_COLUMNS = ("id", "order_id", "channel", "recipient", "body", "status", "attempts", "last_error",
                   "created_at", "claimed_at", "sent_at")
@@ -62,9 +63,9 @@ def claim(outbox: DataFrame, as_of=None, batch: int = 20) -> DataFrame:
     )
 
 
-def claim_pending(outbox: DataFrame, as_of=None, batch: int = 20) -> DataFrame:
-    """The rows claimed in this cycle: id, status SENDING, new attempts and claimed_at."""
-    return claim(outbox, as_of, batch).where(F.col("_claimed")).select("id", "status", "attempts", "claimed_at")
+def claimed_rows(claimed: DataFrame) -> DataFrame:
+    """Of what ``claim`` returns, the rows claimed: id, status SENDING, new attempts and claimed_at."""
+    return claimed.where(F.col("_claimed")).select("id", "status", "attempts", "claimed_at")
 
 
 def delivery_payloads(outbox: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ def settle(outbox: DataFrame, results: DataFrame) -> DataFrame:
     return j.select(*cols, hit.alias("_settled"))
 
 
-def settle_deliveries(outbox: DataFrame, results: DataFrame) -> DataFrame:
-    """The rows settled in this cycle: id, status, attempts, last_error, sent_at."""
-    return settle(outbox, results).where(F.col("_settled")).select("id", "status", "attempts", "last_error", "sent_at")
+def settled_rows(settled: DataFrame) -> DataFrame:
+    """Of what ``settle`` returns, the rows settled: id, status, attempts, last_error, sent_at."""
+    return settled.where(F.col("_settled")).select("id", "status", "attempts", "last_error", "sent_at")
 
 
 def settle_counts(settled: DataFrame) -> DataFrame:
@@ -134,9 +135,9 @@ def recover(outbox: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def recover_stuck(outbox: DataFrame, as_of=None) -> DataFrame:
-    """The rows recovered in this cycle: id, status PENDING, attempts and claimed_at unchanged."""
-    return recover(outbox, as_of).where(F.col("_recovered")).select("id", "status", "attempts", "claimed_at")
+def recovered_rows(recovered: DataFrame) -> DataFrame:
+    """Of what ``recover`` returns, the rows recovered: id, status PENDING, attempts and claimed_at unchanged."""
+    return recovered.where(F.col("_recovered")).select("id", "status", "attempts", "claimed_at")
 
 
 def expire_keys(keys: DataFrame, as_of=None) -> DataFrame:
@@ -156,10 +157,11 @@ class OutboxCycle:
 
 def drain(outbox: DataFrame, results: DataFrame, keys: DataFrame, as_of=None, batch: int = 20) -> OutboxCycle:
     """One outbox cycle at as_of: settle, recover, claim; plus payloads, kept keys and counts."""
-    settled = settle(outbox, results)
+    # The settled outbox feeds the counts and the claims, which feed the payloads and the new outbox.
+    settled = materialize(settle(outbox, results))
     counts = settle_counts(settled)
     recovered = recover(settled.select(*OUTBOX_COLUMNS), as_of)
-    claimed = claim(recovered.select(*OUTBOX_COLUMNS), as_of, batch)
+    claimed = materialize(claim(recovered.select(*OUTBOX_COLUMNS), as_of, batch))
     new_outbox = claimed.select(*OUTBOX_COLUMNS)
     payloads = delivery_payloads(claimed.where(F.col("_claimed")).select(*OUTBOX_COLUMNS))
     return OutboxCycle(new_outbox, payloads, expire_keys(keys, as_of), counts)

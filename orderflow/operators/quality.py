@@ -223,6 +223,19 @@ def audit_findings(distinct_tables, raw_tables) -> DataFrame:
     return out
 
 
+def with_error_codes(rows: DataFrame, table: str, findings: DataFrame) -> DataFrame:
+    """``rows`` of ``table`` with ``_codes``, the error codes of the findings that name one of a row's values."""
+    none = F.array().cast("array<string>")
+    columns = {c for t, c in UNIQUE_KEYS if t == table} | {c for t, c, _, _ in REFERENCES if t == table}
+    out = rows.withColumn("_codes", none)
+    for column in sorted(columns):
+        hits = findings.where((F.col("table_name") == table) & (F.col("column_name") == column)).groupBy(
+            F.col("value").alias("_value")).agg(F.collect_set("error_code").alias("_found"))
+        out = out.join(hits, F.col(column) == F.col("_value"), "left").withColumn(
+            "_codes", F.array_union("_codes", F.coalesce("_found", none))).drop("_value", "_found")
+    return out
+
+
 # ---------------------------------------------------------------- reconciliation and repairs
 
 

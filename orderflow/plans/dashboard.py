@@ -1,4 +1,4 @@
-"""Runnable dashboard jobs: each loads the tables of a folder and runs one analytics operator.
+"""Dashboard jobs: each loads the tables of a folder and runs one analytics operator.
 
 Every function takes ``(spark, folder, **params)`` and returns a lazy DataFrame.
 """
@@ -8,12 +8,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow import config
 from orderflow.functions import time as T
 from orderflow.operators import analytics as A
+from orderflow.session import run_folder
 from orderflow.sources.tables import Tables, load_report
 
+ROLLUP_SCHEMA = "day date, placed long, cancelled long, orders long, revenue decimal(38,2), items long"
+
 # Columns each analytic reads; projecting before collapsing repeats lets scans skip the rest.
 ORDER_COLS = ("id", "status", "created_at")
 LINE_COLS = ("id", "order_id", "item_name", "quantity", "unit_price")
@@ -40,7 +44,7 @@ def _events(t: Tables):
 
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Strictly read all twelve tables and report rows read, distinct rows and null first values."""
+    """Strictly read the extract's tables and report rows read, distinct rows and null first values."""
     return load_report(spark, folder)
 
 
@@ -117,6 +121,26 @@ def insight_facts(spark: SparkSession, folder: str, as_of=None, tz: str = config
     return A.insight_facts(_orders(t), _lines(t), _events(t), as_of, tz)
 
 
-def daily_rollups(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
+def write_rollups(rollups: DataFrame, target: str) -> None:
+    """Put rollups, as written by month, in place of the months they hold; other months stay as they are."""
+    (rollups.withColumn("month", F.date_format("day", "yyyy-MM"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target))
+
+
+def read_rollups(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(f"{ROLLUP_SCHEMA}, month string").parquet(target).drop("month")
+
+
+def daily_rollups(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ, target: str | None = None,
+                  changed_days: DataFrame | None = None) -> DataFrame:
+    """Write the rollups of the whole history by month, or only the months that hold ``changed_days`` (day)."""
     t = Tables(spark, folder)
-    return A.daily_rollups(_orders(t), _lines(t), tz)
+    target = target or run_folder(spark, "rollups")
+    orders, lines = _orders(t), _lines(t)
+    if changed_days is not None:
+        # One row per calendar month; only their orders, and only the lines of these, are read further.
+        months = F.broadcast(changed_days.select(F.date_format("day", "yyyy-MM").alias("_month")).distinct())
+        orders = orders.join(months, T.local_month("created_at", tz) == F.col("_month"), "left_semi")
+        lines = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    write_rollups(A.daily_rollups(orders, lines, tz), target)
+    return read_rollups(spark, target)

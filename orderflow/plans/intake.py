@@ -1,4 +1,4 @@
-"""Runnable order-intake jobs over the tables of a folder."""
+"""Order-intake jobs over the tables of a folder."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import intake as I
-from orderflow.sources.sinks import write_new_folder
+from orderflow.session import materialize, run_folder
+from orderflow.sources.sinks import stored
 from orderflow.sources.tables import Tables
 
 
@@ -28,16 +29,27 @@ def resolve_customers(spark: SparkSession, folder: str) -> DataFrame:
     return I.resolve_customers(t.raw("order_requests"), t.patrons)
 
 
-def placement(spark: SparkSession, folder: str, channel: str = "whatsapp") -> I.Placement:
-    """Decide a batch of placement requests against the current tables of ``folder``."""
+def placement(spark: SparkSession, folder: str, channel: str = "whatsapp", commands: str | None = None) -> I.Placement:
+    """Decide a batch of placement requests (from ``commands``, if given) against the current tables of ``folder``."""
     t = Tables(spark, folder)
-    return I.place_orders(t.raw("order_requests"), t.patrons, t.staff_members, t.request_keys, t.food_orders,
-                          channel)
+    return I.place_orders(Tables(spark, commands or folder).raw("order_requests"), t.patrons, t.staff_members,
+                          t.request_keys, t.food_orders, channel)
 
 
-def place_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every request of the batch: NEW, REPLAY or REJECTED with its error code."""
-    return placement(spark, folder).outcomes
+def placement_frames(p: I.Placement) -> dict[str, DataFrame]:
+    """The outcomes and the rows a batch of placements adds to each table, by table name."""
+    return {"outcomes": p.outcomes, "food_orders": p.orders, "order_lines": p.lines, "status_log": p.events,
+            "outbox": p.messages, "patrons": p.patrons, "request_keys": p.keys}
+
+
+def place_orders(spark: SparkSession, folder: str, target: str | None = None, channel: str = "whatsapp",
+                 commands: str | None = None) -> DataFrame:
+    """Place the batch; write the rows it adds to every table.
+
+    Returns the outcome of every request, as written: NEW, REPLAY or REJECTED with its error code.
+    """
+    p = placement(spark, folder, channel, commands)
+    return stored(target or run_folder(spark, "placements"), placement_frames(p))["outcomes"]
 
 
 def assign_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +61,18 @@ def assign_order_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return ids.join(numbered, "_oid", "inner").select("request_id", "seq", "order_number")
 
 
-def write_placements(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Place the batch and write every table it changes, plus the outcomes, under ``target``."""
-    p = placement(spark, folder)
-    write_new_folder(target, {
-        "outcomes": p.outcomes, "food_orders": p.orders, "order_lines": p.lines, "status_log": p.events,
-        "outbox": p.messages, "patrons": p.patrons, "request_keys": p.keys,
-    })
-    return p.outcomes
+def consolidate_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return I.consolidate_carts(Tables(spark, folder).raw("cart_events"))
+
+
+def cart_checkout(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Place the submitted carts as orders; write their request bodies and the rows that the placements add."""
+    t = Tables(spark, folder)
+    requests = materialize(I.cart_requests(t.raw("cart_submits"), I.consolidate_carts(t.raw("cart_events"))))
+    p = I.place_orders(requests, t.patrons, t.staff_members, t.request_keys, t.food_orders)
+    bodies = requests.select(F.col("request_id").alias("cart_id"), "body")
+    written = stored(target or run_folder(spark, "checkout"), {"requests": bodies, **placement_frames(p)})
+    return written["requests"].join(written["outcomes"].withColumnRenamed("request_id", "cart_id"), "cart_id")
 
 
 def price_from_menu(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from orderflow import config
 from orderflow.errors import TargetExists
 from orderflow.functions import time as T
 from orderflow.operators import analytics as A
-from orderflow.operators import quality as Q
 from orderflow.operators import views as V
+from orderflow.operators.common import union_all
 from orderflow.session import materialize, run_folder
 from orderflow.sources.sinks import path_exists, write_new_folder
 from orderflow.sources.tables import Tables
@@ -27,14 +27,12 @@ SNAPSHOT_TABLES = ("patrons", "food_orders", "order_lines", "status_log", "outbo
 
 
 def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = config.DEFAULT_TZ,
-                    files_per_month: int = 4) -> DataFrame:
+                    rows_per_file: int = 2_000_000) -> DataFrame:
     """Write each table once per distinct row to ``target``, partitioned by local month of creation.
 
-    Collapsing repeats and laying rows out by month share one shuffle, keyed by
-    (month, a hash bucket of the row): each month gets at most
-    ``files_per_month`` files, and a month holding most rows is still spread
-    over that many tasks. Returns one row per table: rows written and number of
-    month partitions.
+    Collapsing repeats and laying rows out by month share one shuffle, keyed by (month, a hash bucket of the row). A
+    month gets as many buckets as its rows fill files, so a large one is spread over many tasks. Returns one row per
+    table: rows written and number of month partitions.
     """
     if path_exists(spark, target):
         raise TargetExists(f"{target} already exists; snapshots always go to a new folder")
@@ -45,13 +43,17 @@ def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = con
         path = f"{target.rstrip('/')}/{name}"
         if "created_at" in raw.columns:
             cols = raw.columns
-            laid_out = (raw.withColumn("month", T.local_month("created_at", tz))
-                        .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(files_per_month)))
+            by_month = raw.withColumn("month", T.local_month("created_at", tz))
+            # One row per calendar month.
+            files = F.broadcast(by_month.groupBy(F.col("month").alias("_month")).agg(
+                F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).alias("_files")))
+            laid_out = (by_month.join(files, F.col("month").eqNullSafe(F.col("_month")))
+                        .withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.col("_files")))
                         .repartition("month", "_bucket")
                         .dropDuplicates([*cols, "month", "_bucket"])
-                        .drop("_bucket"))
+                        .select(*cols, "month"))
             laid_out.write.mode("errorifexists").partitionBy("month").parquet(path)
-            back = spark.read.parquet(path)
+            back = spark.read.schema(laid_out.schema).parquet(path)
             reports.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"),
                                     F.count_distinct("month").cast("bigint").alias("partitions"))
                            .select(F.lit(name).alias("table_name"), "rows_written", "partitions"))
@@ -61,13 +63,10 @@ def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = con
             reports.append(back.agg(F.count(F.lit(1)).cast("bigint").alias("rows_written"))
                            .select(F.lit(name).alias("table_name"), "rows_written",
                                    F.lit(0).cast("bigint").alias("partitions")))
-    out = reports[0]
-    for part in reports[1:]:
-        out = out.unionByName(part)
     # Mark the snapshot as collapsed so jobs reading it skip the exact-repeat shuffle.
     spark.createDataFrame([("each row once",)], "value string").coalesce(1).write.text(
         f"{target.rstrip('/')}/{Tables.COLLAPSED_MARKER}")
-    return out
+    return union_all(reports)
 
 
 def write_tables(spark: SparkSession, folder: str, target: str | None = None,
@@ -102,16 +101,16 @@ def order_documents(orders: DataFrame, customers: DataFrame, lines: DataFrame) -
     return d.select(F.col("id").alias("order_id"), F.to_json(doc, options).alias("document"))
 
 
-def export_order_documents(spark: SparkSession, folder: str) -> DataFrame:
+def export_order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the documents as JSON lines to a new folder; return them, read back, with their order's id."""
     t = Tables(spark, folder)
-    return order_documents(t.food_orders, t.patrons, t.order_lines)
-
-
-def write_order_documents(spark: SparkSession, folder: str, target: str) -> None:
-    """Write the documents as JSON lines to a new folder."""
+    target = target or run_folder(spark, "order-documents")
     if path_exists(spark, target):
         raise TargetExists(f"{target} already exists")
-    export_order_documents(spark, folder).select("document").write.mode("errorifexists").text(target)
+    documents = order_documents(t.food_orders, t.patrons, t.order_lines)
+    documents.select("document").write.mode("errorifexists").text(target)
+    return spark.read.text(target).select(F.get_json_object("value", "$.id").alias("order_id"),
+                                          F.col("value").alias("document"))
 
 
 def dashboard_results(orders: DataFrame, lines: DataFrame, events: DataFrame, staff: DataFrame, as_of,
@@ -155,50 +154,3 @@ def refresh_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = co
     """Recompute and publish every dashboard figure; return the published summary row."""
     target = publish_dashboard(spark, folder, base or run_folder(spark, "dashboard"), as_of, tz)
     return spark.read.parquet(f"{target}/summary")
-
-
-def write_audit(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write the findings, each offending row with its error code, and the clean tables."""
-    from orderflow.plans.quality import AUDITED
-
-    t = Tables(spark, folder)
-    distinct = {n: t.exact(n) for n in AUDITED}
-    findings = Q.audit_findings(distinct, {n: t.raw(n) for n in AUDITED})
-    frames = {"findings": findings}
-    for name in AUDITED:
-        f = findings.where(F.col("table_name") == name).select("column_name", "value", "error_code")
-        cols = sorted({c for t_, c in Q.UNIQUE_KEYS if t_ == name} | {c for t_, c, _, _ in Q.REFERENCES if t_ == name})
-        parts = []
-        df = distinct[name]
-        for column in cols:
-            hits = f.where(F.col("column_name") == column).select(F.col("value").alias("_val"), "error_code")
-            parts.append(df.join(hits, df[column] == hits["_val"], "inner").drop("_val"))
-        if parts:
-            bad = parts[0]
-            for p in parts[1:]:
-                bad = bad.unionByName(p)
-            frames[f"quarantine_{name}"] = bad
-            # Rows are compared with their nulls.
-            offending = bad.select(F.struct(*df.columns).alias("_row")).distinct()
-            same = F.struct(*[df[c] for c in df.columns]).eqNullSafe(F.col("_row"))
-            frames[f"clean_{name}"] = df.join(offending, same, "left_anti")
-        else:
-            frames[f"clean_{name}"] = df
-    write_new_folder(target, frames)
-    return findings
-
-
-def write_daily_rollups(spark: SparkSession, folder: str, target: str, tz: str = config.DEFAULT_TZ,
-                        changed_days: DataFrame | None = None) -> DataFrame:
-    """Write the rollups partitioned by month; with ``changed_days`` only the months holding them are rewritten.
-
-    Dynamic partition overwrite replaces exactly the month folders present in
-    the written frame, so untouched months stay as they are.
-    """
-    t = Tables(spark, folder)
-    roll = A.daily_rollups(t.food_orders, t.order_lines, tz).withColumn("month", F.date_format("day", "yyyy-MM"))
-    if changed_days is not None:
-        months = changed_days.select(F.date_format("day", "yyyy-MM").alias("month")).distinct()
-        roll = roll.join(F.broadcast(months), "month", "left_semi")
-    roll.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(target)
-    return roll.drop("month")

@@ -1,10 +1,13 @@
-"""Runnable data-quality jobs over the tables of a folder."""
+"""Data-quality jobs over the tables of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.operators import quality as Q
+from orderflow.session import materialize, run_folder
+from orderflow.sources.sinks import stored
 from orderflow.sources.tables import Tables
 
 AUDITED = ("patrons", "food_orders", "order_lines", "status_log", "outbox", "staff_members", "request_keys")
@@ -47,9 +50,30 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return Q.check_unique(_distinct(t, AUDITED))
 
 
-def audit_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+def audit_data_quality(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Check every table; write the findings, the offending rows and the clean tables.
+
+    A row that one of the findings names goes to ``quarantine_<table>``, once per error code; every other row goes,
+    once, to ``clean_<table>``. Returns the findings as written.
+    """
+    t = Tables(spark, folder)
+    distinct = _distinct(t, AUDITED)
+    findings = materialize(Q.audit_findings(distinct, {n: t.raw(n) for n in AUDITED}))
+    frames = {"findings": findings}
+    for name in AUDITED:
+        judged = Q.with_error_codes(distinct[name], name, findings)
+        columns = distinct[name].columns
+        frames[f"quarantine_{name}"] = judged.select(*columns, F.explode("_codes").alias("error_code"))
+        frames[f"clean_{name}"] = judged.where(F.size("_codes") == 0).select(*columns)
+    return stored(target or run_folder(spark, "audit"), frames)["findings"]
+
+
+def backfill_status_events(spark: SparkSession, folder: str, durations: DataFrame,
+                           target: str | None = None) -> DataFrame:
+    """Build the history of orders without events from the durations of their steps; write it with ids of its own."""
     t = Tables(spark, folder)
-    return Q.audit_findings(_distinct(t, AUDITED), {n: t.raw(n) for n in AUDITED})
+    built = Q.with_event_ids(Q.backfill_status_events(t.food_orders, t.status_log, durations))
+    return stored(target or run_folder(spark, "backfill"), {"status_log_added": built})["status_log_added"].drop("id")
 
 
 def reconcile_order_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,13 +69,32 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "delivery_results": _schema(
         ("notification_id", S), ("ok", BooleanType()), ("error", S), ("created_at", TS),
     ),
+    "cart_events": _schema(
+        ("seq", LongType()), ("cart_id", S), ("action", S), ("item_name", S), ("unit_price", MONEY),
+        ("quantity", IntegerType()), ("created_at", TS),
+    ),
+    "cart_submits": _schema(
+        ("cart_id", S), ("seq", LongType()), ("customer_id", S), ("name", S), ("phone", S), ("email", S),
+        ("staff_id", S), ("created_at", TS),
+    ),
+    "customer_patches": _schema(
+        ("seq", LongType()), ("customer_id", S), ("patch", S), ("created_at", TS),
+    ),
+    "staff_commands": _schema(
+        ("seq", LongType()), ("actor_id", S), ("action", S), ("target_id", S), ("details", S), ("created_at", TS),
+    ),
 }
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
+# The tables that every extract holds. Carts and administration commands come only with the jobs that use them.
+EXTRACT_TABLES = ("menu_dishes", "staff_members", "patrons", "food_orders", "order_lines", "status_log", "outbox",
+                  "request_keys", "order_requests", "status_commands", "line_commands", "delivery_results")
+
 # How exact repeats are collapsed, from what each table guarantees. Rows equal in
 # id are copies, so collapsing by id is exact and lets Catalyst read only the
 # columns a query uses; a unique first column rules repeats out entirely.
 COPIES_SHARE_ID = ("patrons", "food_orders", "order_lines", "status_log")
 UNIQUE_FIRST_COLUMN = ("menu_dishes", "staff_members", "outbox", "request_keys", "order_requests",
-                       "status_commands", "line_commands")
+                       "status_commands", "line_commands", "cart_events", "cart_submits", "customer_patches",
+                       "staff_commands")

@@ -29,3 +29,11 @@ def write_new_folder(target: str, frames: dict[str, DataFrame], partition_by: di
         if cols:
             writer = writer.partitionBy(*cols)
         writer.save(f"{target.rstrip('/')}/{name}")
+
+
+def stored(target: str, frames: dict[str, DataFrame],
+           partition_by: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
+    """Write the frames like ``write_new_folder``; return the written copies under the same names."""
+    write_new_folder(target, frames, partition_by)
+    return {name: df.sparkSession.read.schema(df.schema).parquet(f"{target.rstrip('/')}/{name}").select(*df.columns)
+            for name, df in frames.items()}

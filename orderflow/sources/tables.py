@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.errors import SchemaDrift
-from orderflow.sources.schemas import COPIES_SHARE_ID, TABLE_NAMES, TABLE_SCHEMAS, UNIQUE_FIRST_COLUMN
+from orderflow.sources.schemas import COPIES_SHARE_ID, EXTRACT_TABLES, TABLE_NAMES, TABLE_SCHEMAS, UNIQUE_FIRST_COLUMN
 
 
 def _table_paths(folder: str, name: str) -> list[str]:
@@ -88,7 +88,7 @@ class Tables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._raw: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
         self._collapsed: bool | None = None
 
     @property
@@ -100,18 +100,22 @@ class Tables:
             self._collapsed = path_exists(self.spark, f"{self.folder.rstrip('/')}/{self.COLLAPSED_MARKER}")
         return self._collapsed
 
+    def _read(self, name: str) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = read_table(self.spark, self.folder, name)
+        return self._stored[name]
+
     def raw(self, name: str) -> DataFrame:
-        if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.folder, name)
-        return self._raw[name]
+        """The stored table with its declared columns only; a snapshot also has a month column."""
+        return self._read(name).select(*TABLE_SCHEMAS[name].names)
 
     def months(self, name: str, first: str, last: str) -> DataFrame:
         """The stored table restricted to partitions month between ``first`` and ``last`` (yyyy-MM), when the
         folder is partitioned by month; otherwise the whole table."""
-        df = self.raw(name)
+        df = self._read(name)
         if "month" in df.columns:
             df = df.where(F.col("month").between(first, last))
-        return df
+        return df.select(*TABLE_SCHEMAS[name].names)
 
     def distinct(self, name: str, *columns: str, months: tuple[str, str] | None = None) -> DataFrame:
         """The table with exact repeats collapsed, optionally projected to ``columns`` first.
@@ -151,15 +155,15 @@ class Tables:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Read every table strictly and report rows read, distinct rows and null first values.
 
-    All twelve tables are checked before anything runs; the counts are then
-    computed by one aggregate per table, unioned into a twelve-row frame.
+    All tables of an order system's extract are checked before anything runs; the counts are then
+    computed by one aggregate per table, unioned into a frame of one row per table.
     """
     tables = Tables(spark, folder)
     # Footers are read concurrently; any drift fails the job before counting starts.
-    with ThreadPoolExecutor(max_workers=len(TABLE_NAMES)) as pool:
-        frames = list(pool.map(tables.raw, TABLE_NAMES))
+    with ThreadPoolExecutor(max_workers=len(EXTRACT_TABLES)) as pool:
+        frames = list(pool.map(tables.raw, EXTRACT_TABLES))
     parts = []
-    for name, df in zip(TABLE_NAMES, frames):
+    for name, df in zip(EXTRACT_TABLES, frames):
         first = df.columns[0]
         # Exact repeats collapse on all columns; nulls compare equal in grouping.
         grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))

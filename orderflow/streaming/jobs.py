@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from collections.abc import Callable
 from decimal import Decimal
 from zoneinfo import ZoneInfo
@@ -35,9 +36,10 @@ from orderflow.operators import intake as I
 from orderflow.operators import outbox as O
 from orderflow.operators import views as V
 from orderflow.operators.common import attach_scalar
+from orderflow.operators.lifecycle import build_messages
 from orderflow.session import run_folder
 from orderflow.sources.schemas import TABLE_SCHEMAS
-from orderflow.sources.sinks import path_exists
+from orderflow.sources.sinks import path_exists, write_new_folder
 from orderflow.sources.tables import Tables, table_path
 
 # ---------------------------------------------------------------- plumbing
@@ -91,6 +93,15 @@ def read_batches(spark: SparkSession, path: str, before_batch: int | None = None
     return df
 
 
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """The number of the newest batch folder under ``path``, with or without rows."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return max(int(name.removeprefix("batch=")) for name in (f.getPath().getName() for f in found)
+               if name.startswith("batch="))
+
+
 def run_available(query_builder: Callable[[], object]) -> None:
     """Start a stream with an available-now trigger and wait until all input is processed."""
     q = query_builder()
@@ -207,8 +218,12 @@ def _fold_status(key, pdfs, state):
 
 
 def stream_order_state(spark: SparkSession, folder: str, checkpoint: str | None = None, output: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply status commands continuously, holding each order's status in the state store."""
+                       max_files_per_trigger: int | None = None, channel: str = "whatsapp") -> DataFrame:
+    """Apply status commands continuously, holding each order's status in the state store.
+
+    Each micro-batch appends its outcomes, the status events and messages of its applied commands, and the new status
+    of every order it changed.
+    """
     checkpoint, output = _folders(spark, "order_state", checkpoint, output)
     t = Tables(spark, folder)
     roles = t.staff_members.select(F.col("id").alias("_sid"), "role")
@@ -231,14 +246,19 @@ def stream_order_state(spark: SparkSession, folder: str, checkpoint: str | None
         "seq", "order_id", F.lit("REJECTED").alias("outcome"), F.col("pre_error").alias("error_code"),
         F.lit(None).cast("string").alias("status_after"), F.lit(None).cast("string").alias("from_status"),
         "to_status", "staff_id", "created_at")
-    outcomes_path, events_path = f"{output}/outcomes", f"{output}/events"
+    outcomes_path = f"{output}/outcomes"
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("seq", "order_id", "outcome", "error_code", "status_after"), outcomes_path, batch_id)
         applied = batch.where(F.col("outcome") == "APPLIED").select(
             I.derived_id("status", F.col("seq"), F.col("order_id")).alias("id"), "order_id", "from_status",
-            "to_status", "staff_id", "created_at")
-        write_batch(applied, events_path, batch_id)
+            "to_status", "staff_id", "created_at", "seq")
+        write_batch(applied, f"{output}/events", batch_id)
+        told = applied.where(F.col("to_status").isin("READY", "CANCELLED")).withColumnRenamed("id", "event_id")
+        write_batch(build_messages(told, t.food_orders, t.patrons, channel), f"{output}/messages", batch_id)
+        last = F.max(F.struct("seq", F.col("to_status").alias("status"), F.col("created_at").alias("updated_at")))
+        write_batch(applied.groupBy("order_id").agg(last.alias("_l")).select("order_id", "_l.*"), f"{output}/statuses",
+                    batch_id)
 
     _for_each_batch(folded.unionByName(rejected), fn, checkpoint)
     return spark.read.parquet(outcomes_path).select("seq", "order_id", "outcome", "error_code", "status_after")
@@ -247,12 +267,13 @@ def stream_order_state(spark: SparkSession, folder: str, checkpoint: str | None
 def current_status(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The orders with the status and updated_at left by the stream's applied commands."""
     orders = Tables(spark, folder).food_orders
-    events = spark.read.parquet(f"{output}/events")
-    last = events.groupBy(F.col("order_id").alias("_oid")).agg(F.max(F.struct("created_at", "to_status")).alias("_l"))
+    changed = spark.read.parquet(f"{output}/statuses")
+    last = changed.groupBy(F.col("order_id").alias("_oid")).agg(
+        F.max(F.struct("seq", "status", "updated_at")).alias("_l"))
     j = orders.join(last, orders["id"] == last["_oid"], "left")
     return j.select("id", "order_number", "customer_id",
-                    F.coalesce(F.col("_l.to_status"), F.col("status")).alias("status"), "created_at",
-                    F.coalesce(F.col("_l.created_at"), F.col("updated_at")).alias("updated_at"))
+                    F.coalesce(F.col("_l.status"), F.col("status")).alias("status"), "created_at",
+                    F.coalesce(F.col("_l.updated_at"), F.col("updated_at")).alias("updated_at"))
 
 
 # ---------------------------------------------------------------- intake
@@ -348,9 +369,13 @@ def order_contributions(rows: dict, tz: str) -> list[dict]:
 
     ``rows`` holds ``order`` (status, created micros) or None, ``lines``
     {id: (item_name, quantity, unit_price text)} and ``events``
-    {id: (to_status, staff_id, micros)}. Nothing counts before the order row
-    itself has arrived, as lines and events of unknown orders count nowhere.
+    {id: (to_status, staff_id, micros)}. Lines count once the order row itself
+    has arrived; preparation counts with or without it.
     """
+    return _sales_contributions(rows, tz) + _preparation_contributions(rows)
+
+
+def _sales_contributions(rows: dict, tz: str) -> list[dict]:
     order = rows.get("order")
     if order is None:
         return []
@@ -367,6 +392,10 @@ def order_contributions(rows: dict, tz: str) -> list[dict]:
             per_item[name] = (qty + (q or 0), rev + (q * p if q is not None and p is not None else Decimal(0)))
         out += [{"rollup": "items", "item_name": name, "qty": qty, "revenue": rev}
                 for name, (qty, rev) in per_item.items()]
+    return out
+
+
+def _preparation_contributions(rows: dict) -> list[dict]:
     starts = [(staff_id, t) for s, staff_id, t in rows["events"].values() if s == "PREPARING"]
     readies = [t for s, _, t in rows["events"].values() if s == "READY"]
     per_staff: dict = {}
@@ -378,29 +407,42 @@ def order_contributions(rows: dict, tz: str) -> list[dict]:
         per_staff[staff_id] = (started + max(len(later), 1), finished + len(later), secs + spent)
         pairs += len(later)
         spent_all += spent
-    out += [{"rollup": "staff", "staff_id": sid, "started": st, "finished": fi, "secs": sc}
-            for sid, (st, fi, sc) in per_staff.items() if sid is not None]
+    out = [{"rollup": "staff", "staff_id": sid, "started": st, "finished": fi, "secs": sc}
+           for sid, (st, fi, sc) in per_staff.items() if sid is not None]
     if starts:
         out.append({"rollup": "prep", "pairs": pairs, "secs": spent_all})
     return out
 
 
+# Micro-batches after which the rollups' changes are merged.
+MERGE_EVERY = 50
+
 _SIGNED = ("n", "amount", "items_n", "qty", "revenue", "started", "finished", "secs", "pairs")
 
 
 def _track_orders(key, pdfs, state, tz: str):
-    """Hold each order's latest rows; emit its previous contributions negated and its new ones."""
+    """Hold each order's latest rows; emit its previous contributions negated and its new ones.
+
+    A micro-batch's rows come in no order, so of those that share an id the one updated last counts.
+    """
     held = json.loads(state.get[0]) if state.exists else {"order": None, "lines": {}, "events": {}}
     before = order_contributions(held, tz)
+    arrived = []
     for pdf in pdfs:
         for r in pdf.itertuples(index=False):
             if r.kind == "order":
-                held["order"] = (r.status, int(r.t))
+                values = (r.status, int(r.t))
             elif r.kind == "line":
-                held["lines"][r.id] = (r.item_name, None if pd.isna(r.quantity) else int(r.quantity),
-                                       None if r.unit_price is None or pd.isna(r.unit_price) else str(r.unit_price))
+                values = (r.item_name, None if pd.isna(r.quantity) else int(r.quantity),
+                          None if r.unit_price is None or pd.isna(r.unit_price) else str(r.unit_price))
             else:
-                held["events"][r.id] = (r.to_status, None if pd.isna(r.staff_id) else r.staff_id, int(r.t))
+                values = (r.to_status, None if pd.isna(r.staff_id) else r.staff_id, int(r.t))
+            arrived.append((int(r.updated), r.kind, r.id, values))
+    for _, kind, row_id, values in sorted(arrived, key=lambda a: (a[0], str(a[3]))):
+        if kind == "order":
+            held["order"] = values
+        else:
+            held["lines" if kind == "line" else "events"][row_id] = values
     state.update((json.dumps(held),))
     after = order_contributions(held, tz)
     rows = []
@@ -438,10 +480,11 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = con
     order's latest rows (a later row with a seen id replaces it). When an order
     changes, its previous contributions are emitted negated and its new ones
     added, so a late line or a cancellation corrects the past day it belongs to.
-    Each micro-batch adds these signed deltas to small rollup tables (day × hour
-    × status, item, staff, overall preparation) and publishes every figure from
-    them. Rollups are written into batch partitions, so a replayed batch
-    replaces its own output and nothing is counted twice.
+    Each micro-batch appends these signed deltas, summed per key, to rollup
+    tables (day × hour × status, item, staff, overall preparation) and publishes
+    every figure from them; now and then it merges the earlier ones into its own.
+    Rollups are written into batch partitions, so a replayed batch replaces its
+    own output and nothing is counted twice.
     """
     checkpoint, output = _folders(spark, "dashboard", checkpoint, output)
     roll_path = {k: f"{output}/rollup_{k}" for k in ROLLUP_KEYS}
@@ -449,7 +492,8 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = con
     instant = T.parse_instant(as_of)
     changes = _changes(spark, folder, max_files_per_trigger).select(
         "kind", "id", "order_id", "status", "to_status", "staff_id", "item_name", "quantity", "unit_price",
-        F.unix_micros("created_at").alias("t")).where(F.col("order_id").isNotNull())
+        F.unix_micros("created_at").alias("t"),
+        F.unix_micros(F.coalesce("updated_at", "created_at")).alias("updated")).where(F.col("order_id").isNotNull())
 
     def track(key, pdfs, state):
         return _track_orders(key, pdfs, state, tz)
@@ -459,14 +503,10 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = con
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         for name, keys in ROLLUP_KEYS.items():
-            measures = ROLLUP_MEASURES[name]
-            merged = batch.where(F.col("rollup") == name).select(*keys, *measures)
-            before = read_batches(spark, roll_path[name], before_batch=batch_id)
-            if before is not None:
-                last = before.agg(F.max("batch")).collect()[0][0]
-                merged = merged.unionByName(before.where(F.col("batch") == last).select(*keys, *measures))
-            grouped = merged.groupBy(*keys) if keys else merged.groupBy()
-            write_batch(grouped.agg(*[F.sum(c).alias(c) for c in measures]), roll_path[name], batch_id)
+            changed = batch.where(F.col("rollup") == name).select(*keys, *ROLLUP_MEASURES[name])
+            if batch_id > 0 and batch_id % MERGE_EVERY == 0:
+                changed = changed.unionByName(rollup_at(spark, roll_path[name], name, batch_id - 1))
+            write_batch(sum_rollup(changed, name), roll_path[name], batch_id)
         publish_from_rollups(spark, output, roll_path, staff, instant, tz, batch_id)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
@@ -475,19 +515,25 @@ def stream_dashboard(spark: SparkSession, folder: str, as_of=None, tz: str = con
     return spark.read.parquet(f"{pointer.path}/summary")
 
 
-def _latest_rollup(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("batch") == batch_id).drop("batch")
+def sum_rollup(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy(*ROLLUP_KEYS[name]).agg(*[F.sum(c).cast(rows.schema[c].dataType).alias(c)
+                                                  for c in ROLLUP_MEASURES[name]])
+
+
+def rollup_at(spark: SparkSession, path: str, name: str, batch_id: int) -> DataFrame:
+    """The rollup after a micro-batch: the sum of the changes since the last merge, which holds all earlier ones."""
+    since_merge = F.col("batch").between(batch_id - batch_id % MERGE_EVERY, batch_id)
+    return sum_rollup(spark.read.parquet(path).where(since_merge).select(*ROLLUP_KEYS[name], *ROLLUP_MEASURES[name]),
+                      name)
 
 
 def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staff: DataFrame, as_of, tz: str,
                          batch_id: int) -> None:
     """Write summary, daily, hourly, staff and item results from the rollups, then switch the pointer."""
-    from orderflow.sources.sinks import write_new_folder
-
-    grid = _latest_rollup(spark, roll_path["grid"], batch_id).where(F.col("n") != 0)
-    items = _latest_rollup(spark, roll_path["items"], batch_id).where(F.col("qty") != 0)
-    people = _latest_rollup(spark, roll_path["staff"], batch_id).where(F.col("started") != 0)
-    prep = _latest_rollup(spark, roll_path["prep"], batch_id)
+    grid = rollup_at(spark, roll_path["grid"], "grid", batch_id).where(F.col("n") != 0)
+    items = rollup_at(spark, roll_path["items"], "items", batch_id).where(F.col("qty") != 0)
+    people = rollup_at(spark, roll_path["staff"], "staff", batch_id).where(F.col("started") != 0)
+    prep = rollup_at(spark, roll_path["prep"], "prep", batch_id)
     today = T.local_date(as_of, tz)
     status = F.col("status")
     summary = grid.agg(
@@ -518,10 +564,9 @@ def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staf
     top = items.orderBy(F.desc("qty"), F.asc("item_name")).limit(8).select(
         F.row_number().over(w).cast("int").alias("rank"), "item_name", F.col("qty").cast("bigint").alias("quantity"),
         F.col("revenue").cast("decimal(38,2)").alias("revenue"))
-    target = f"{output}/published/batch={batch_id}"
-    if not path_exists(spark, target):
-        write_new_folder(target, {"summary": summary, "daily": daily, "hourly": hourly, "staff": staff_out,
-                                  "items": top})
+    # Every attempt has a folder of its own, so one that broke off halfway is never published.
+    target = f"{output}/published/batch={batch_id}/{uuid.uuid4().hex}"
+    write_new_folder(target, {"summary": summary, "daily": daily, "hourly": hourly, "staff": staff_out, "items": top})
     spark.createDataFrame([(target,)], "path string").coalesce(1).write.mode("overwrite").json(f"{output}/current")
 
 
@@ -608,40 +653,47 @@ def stream_notifications(spark: SparkSession, folder: str, as_of=None, batch_siz
                          max_files_per_trigger: int | None = None, channel: str = "whatsapp") -> DataFrame:
     """Feed the outbox from the event stream and run one outbox cycle per micro-batch.
 
-    Messages are built for new placement, ready and cancellation events; then
-    stuck claims are recovered, a batch is claimed and delivery results are
-    settled, at the micro-batch's clock (the newest event time, or as_of at the end).
+    Status events and delivery reports are both read as streams. A micro-batch queues messages for its new placement,
+    ready and cancellation events, unless the outbox holds one for the event already. Its delivery reports settle the
+    claims that stand then, so each report counts once. Then stuck claims are recovered and a batch is claimed, at the
+    time of the newest event (as_of when there is none). Only waiting and claimed messages are carried from one
+    micro-batch to the next; finished ones are written once. Returns the whole outbox.
     """
     checkpoint, output = _folders(spark, "notifications", checkpoint, output)
     t = Tables(spark, folder)
-    seen_path, outbox_path = f"{output}/seen", f"{output}/outbox"
-    results = t.raw("delivery_results")
-
-    def current_outbox(batch_id: int) -> DataFrame:
-        earlier = read_batches(spark, outbox_path, before_batch=batch_id)
-        if earlier is None:
-            return t.outbox.select(*O.OUTBOX_COLUMNS)
-        newest = earlier.agg(F.max("batch")).collect()[0][0]
-        return earlier.where(F.col("batch") == newest).select(*O.OUTBOX_COLUMNS)
+    queue_path, finished_path = f"{output}/queue", f"{output}/finished"
+    events = stream_table(spark, folder, "status_log", max_files_per_trigger)
+    reports = stream_table(spark, folder, "delivery_results", max_files_per_trigger)
+    both = events.select(F.lit(True).alias("is_event"), *events.columns).unionByName(
+        reports.select(F.lit(False).alias("is_event"), "notification_id", "ok", "error", "created_at"),
+        allowMissingColumns=True)
+    queued_before = t.outbox.select("order_id", "created_at").distinct()
 
     def fn(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new_events(spark, batch, batch_id, seen_path, config.DEFAULT_TZ)
-        write_batch(fresh.select("id", "created_at", "month"), seen_path, batch_id, ("month",))
-        msgs = O.build_notifications(fresh, t.food_orders, t.patrons, channel)
-        new_rows = msgs.select(
+        logged = batch.where("is_event").select(*events.columns)
+        fresh = _append_new_events(spark, logged, batch_id, f"{output}/seen", config.DEFAULT_TZ)
+        write_batch(fresh.select("id", "created_at", "month"), f"{output}/seen", batch_id, ("month",))
+        unqueued = fresh.join(queued_before, ["order_id", "created_at"], "left_anti")
+        new_rows = O.build_notifications(unqueued, t.food_orders, t.patrons, channel).select(
             I.derived_id("message", F.col("event_id")).alias("id"), "order_id", "channel", "recipient", "body",
             "status", "attempts", F.lit(None).cast("string").alias("last_error"), "created_at",
             F.lit(None).cast("timestamp").alias("claimed_at"), F.lit(None).cast("timestamp").alias("sent_at"))
-        box = current_outbox(batch_id).unionByName(new_rows)
-        clock = batch.agg(F.max("created_at")).collect()[0][0] or T.parse_instant(as_of)
-        cycle = O.drain(box, results, t.request_keys, clock, batch_size)
-        write_batch(cycle.outbox, outbox_path, batch_id)
-
-    _for_each_batch(stream_table(spark, folder, "status_log", max_files_per_trigger), fn, checkpoint)
-    final = read_batches(spark, outbox_path)
-    newest = final.agg(F.max("batch")).collect()[0][0]
-    box = final.where(F.col("batch") == newest).select(*O.OUTBOX_COLUMNS)
-    return O.drain(box, results, t.request_keys, as_of, batch_size).outbox
+        if batch_id == 0:
+            queue = t.outbox
+        else:
+            queue = spark.read.parquet(queue_path).where(F.col("batch") == batch_id - 1)
+        clock = logged.agg(F.max("created_at")).collect()[0][0] or T.parse_instant(as_of)
+        results = batch.where(~F.col("is_event")).select("notification_id", "ok", "error", "created_at")
+        cycle = O.drain(queue.select(*O.OUTBOX_COLUMNS).unionByName(new_rows), results, t.request_keys, clock, batch_size)
+        waiting = F.col("status").isin("PENDING", "SENDING")
+        write_batch(cycle.outbox.where(~waiting), finished_path, batch_id)
+        write_batch(cycle.outbox.where(waiting), queue_path, batch_id)
+
+    _for_each_batch(both, fn, checkpoint)
+    queue = spark.read.parquet(queue_path)
+    newest = latest_batch(spark, queue_path)
+    return spark.read.parquet(finished_path).select(*O.OUTBOX_COLUMNS).unionByName(
+        queue.where(F.col("batch") == newest).select(*O.OUTBOX_COLUMNS))
 
 
 __all__ = [

@@ -20,3 +20,8 @@ def empty_folder(spark, tmp_path_factory):
                                  jobs.stream_late_orders, jobs.stream_notifications])
 def test_empty_tables_give_an_empty_result(spark, empty_folder, job):
     assert job(spark, empty_folder).count() == 0
+
+
+def test_empty_tables_give_a_dashboard_of_zeros(spark, empty_folder):
+    row = jobs.stream_dashboard(spark, empty_folder).collect()
+    assert [(r.net, r.incoming, r.total_orders, r.today_orders, r.average_prep_seconds) for r in row] == [(0, 0, 0, 0, None)]

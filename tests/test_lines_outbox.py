@@ -74,15 +74,15 @@ def test_claim_recover_and_settle(spark):
         ("SENDING", 2, T0 - dt.timedelta(minutes=9), T0 - dt.timedelta(seconds=5)),
         ("SENDING", 3, T0 - dt.timedelta(minutes=9), T0 - dt.timedelta(seconds=5)),
     ])
-    claimed = O.claim_pending(box, T0, 1).collect()
+    claimed = O.claimed_rows(O.claim(box, T0, 1)).collect()
     assert [(r.id, r.attempts) for r in claimed] == [(uid(7, 1), 1)]
-    assert [r.id for r in O.recover_stuck(box, T0).collect()] == [uid(7, 4)]
+    assert [r.id for r in O.recovered_rows(O.recover(box, T0)).collect()] == [uid(7, 4)]
     results = frame(spark, "delivery_results", [
         (uid(7, 5), False, "timeout", T0), (uid(7, 6), False, "", T0),
         (uid(7, 3), False, "late", T0 + dt.timedelta(seconds=1)), (uid(7, 3), True, None, T0),
         (uid(7, 1), True, None, T0),
     ])
-    settled = {r.id: (r.status, r.last_error) for r in O.settle_deliveries(box, results).collect()}
+    settled = {r.id: (r.status, r.last_error) for r in O.settled_rows(O.settle(box, results)).collect()}
     assert settled == {uid(7, 5): ("PENDING", "timeout"), uid(7, 6): ("FAILED", ""), uid(7, 3): ("SENT", None)}
 
 

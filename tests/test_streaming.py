@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.operators import outbox as O
 from orderflow.operators import views as V
 from orderflow.plans import changes, intake
+from orderflow.sources.schemas import TABLE_SCHEMAS
 from orderflow.sources.tables import Tables
 from orderflow.streaming import jobs as S
 
+from fixtures import frame, uid
 from helpers import spark_rows
 
 TABLES = ("menu_dishes", "staff_members", "patrons", "food_orders", "order_lines", "status_log", "outbox",
@@ -50,6 +54,11 @@ def test_order_state_equals_batch_after_restart(spark, small, folders):
     got = S.stream_order_state(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
     expected = changes.apply_status_commands(spark, small)
     assert spark_rows(got) == spark_rows(expected.select(*got.columns))
+    replay = f"{out}-replay"
+    changes.apply_status_commands(spark, small, replay)
+    assert spark_rows(S.current_status(spark, data, out)) == spark_rows(spark.read.parquet(f"{replay}/food_orders"))
+    messages = spark.read.parquet(f"{out}/messages").drop("batch")
+    assert spark_rows(messages) == spark_rows(spark.read.parquet(f"{replay}/outbox_added").select(*messages.columns))
 
 
 def test_intake_equals_batch(spark, small, folders):
@@ -100,13 +109,29 @@ def test_dashboard_equals_batch_over_many_batches(spark, small, folders):
 
 
 def test_notifications_queue_each_message_once(spark, small, folders):
-    from orderflow.plans import outbox
-
     data, ck, out = folders
     copy_with_chunks(spark, small, data, "status_log", "created_at", 2)
     box = S.stream_notifications(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
-    original = Tables(spark, small).outbox.count()
-    queued = outbox.build_notifications(spark, small).count()
-    assert box.count() == original + queued
+    t = Tables(spark, small)
+    queued = O.build_notifications(t.status_log, t.food_orders, t.patrons)
+    new = queued.join(t.outbox, ["order_id", "created_at"], "left_anti")
+    assert box.count() == t.outbox.count() + new.count()
     assert box.select("id").distinct().count() == box.count()
     assert box.where(F.col("status") == "SENDING").count() >= 1
+
+
+def test_a_delivery_report_counts_once(spark, folders):
+    data, ck, out = folders
+    at = dt.datetime(2026, 12, 31, 16, 0, tzinfo=dt.timezone.utc)
+    for name, schema in TABLE_SCHEMAS.items():
+        if name not in ("outbox", "delivery_results", "status_log"):
+            spark.createDataFrame([], schema).write.parquet(f"{data}/{name}")
+    # A made-up message on its first attempt, one failure report, and three micro-batches of unrelated events.
+    frame(spark, "outbox", [(uid(7, 1), uid(3, 1), "console", "+91 90000 00001", "hello", "SENDING", 1, None, at, at,
+                             None)]).write.parquet(f"{data}/outbox")
+    frame(spark, "delivery_results", [(uid(7, 1), False, "busy", at)]).coalesce(1).write.parquet(f"{data}/delivery_results")
+    for n in range(3):
+        frame(spark, "status_log", [(uid(5, n), uid(3, 9), None, "CONFIRMED", None, at + dt.timedelta(seconds=n))]) \
+            .coalesce(1).write.mode("append").parquet(f"{data}/status_log")
+    box = S.stream_notifications(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1).collect()
+    assert [(r.status, r.attempts, r.last_error) for r in box] == [("SENDING", 2, "busy")]
