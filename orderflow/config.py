@@ -69,6 +69,8 @@ MAX_KEY_CHARS = 200
 KEY_LIFETIME_SECONDS = 24 * 3600
 STUCK_CLAIM_SECONDS = 60
 MAX_ATTEMPTS = 3
+# A message is queued within this time of its event.
+QUEUE_DELAY_SECONDS = 5
 ORDER_ENDPOINT = "POST /orders"
 
 # Defaults of the reporting clock and the business zone.

@@ -667,13 +667,16 @@ def stream_notifications(spark: SparkSession, folder: str, as_of=None, batch_siz
     both = events.select(F.lit(True).alias("is_event"), *events.columns).unionByName(
         reports.select(F.lit(False).alias("is_event"), "notification_id", "ok", "error", "created_at"),
         allowMissingColumns=True)
-    queued_before = t.outbox.select("order_id", "created_at").distinct()
+    queued_before = t.outbox.select(F.col("order_id").alias("_order"), F.col("created_at").alias("_queued"))
+    delay = F.expr(f"INTERVAL {config.QUEUE_DELAY_SECONDS} SECONDS")
+    its_message = (F.col("order_id") == F.col("_order")) & F.col("_queued").between(
+        F.col("created_at"), F.col("created_at") + delay)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         logged = batch.where("is_event").select(*events.columns)
         fresh = _append_new_events(spark, logged, batch_id, f"{output}/seen", config.DEFAULT_TZ)
         write_batch(fresh.select("id", "created_at", "month"), f"{output}/seen", batch_id, ("month",))
-        unqueued = fresh.join(queued_before, ["order_id", "created_at"], "left_anti")
+        unqueued = fresh.join(queued_before, its_message, "left_anti")
         new_rows = O.build_notifications(unqueued, t.food_orders, t.patrons, channel).select(
             I.derived_id("message", F.col("event_id")).alias("id"), "order_id", "channel", "recipient", "body",
             "status", "attempts", F.lit(None).cast("string").alias("last_error"), "created_at",

@@ -114,8 +114,13 @@ def test_notifications_queue_each_message_once(spark, small, folders):
     box = S.stream_notifications(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
     t = Tables(spark, small)
     queued = O.build_notifications(t.status_log, t.food_orders, t.patrons)
-    new = queued.join(t.outbox, ["order_id", "created_at"], "left_anti")
-    assert box.count() == t.outbox.count() + new.count()
+    told = {}
+    for m in t.outbox.collect():
+        told.setdefault(m.order_id, []).append(m.created_at)
+    new = [e for e in queued.collect()
+           if not any(0 <= (at - e.created_at).total_seconds() <= 5 for at in told.get(e.order_id, ()))]
+    assert len(new) < queued.count()
+    assert box.count() == t.outbox.count() + len(new)
     assert box.select("id").distinct().count() == box.count()
     assert box.where(F.col("status") == "SENDING").count() >= 1
 
