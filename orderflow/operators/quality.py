@@ -87,7 +87,7 @@ def classify_transitions(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_role(commands: DataFrame, staff: DataFrame) -> DataFrame:
+def with_role(commands: DataFrame, staff: DataFrame) -> DataFrame:
     roles = staff.select(F.col("id").alias("_sid"), F.col("role").alias("role"))
     return commands.join(roles, commands["staff_id"] == roles["_sid"], "left")
 
@@ -97,20 +97,24 @@ def authorization_error(role: Column, known: Column, allowed: Column) -> Column:
     return F.when(~known, F.lit(config.UNAUTHORIZED)).when(~F.coalesce(allowed, F.lit(False)), F.lit(config.FORBIDDEN))
 
 
+def status_command_error() -> Column:
+    """The authorization error of a status command joined with its actor's role; unknown statuses are judged later."""
+    allowed = F.when(~R.is_status("to_status"), F.lit(True)).otherwise(
+        R.role_may_set(F.col("role"), F.col("to_status")))
+    return authorization_error(F.col("role"), F.col("_sid").isNotNull(), allowed)
+
+
 def authorize_commands(status_commands: DataFrame, line_commands: DataFrame, order_requests: DataFrame,
                        staff: DataFrame) -> DataFrame:
     """Mark each command whose actor is unknown or whose role may not perform it."""
-    sc = _with_role(status_commands.select("seq", "staff_id", "to_status"), staff)
+    sc = with_role(status_commands.select("seq", "staff_id", "to_status"), staff)
     known = F.col("_sid").isNotNull()
-    status_allowed = F.when(~R.is_status("to_status"), F.lit(True)).otherwise(
-        R.role_may_set(F.col("role"), F.col("to_status"))
-    )
     parts = [
         sc.select(F.lit("status_commands").alias("source"), "seq", "staff_id", "role",
-                  authorization_error(F.col("role"), known, status_allowed).alias("error_code")),
+                  status_command_error().alias("error_code")),
     ]
     for name, df in (("line_commands", line_commands), ("order_requests", order_requests)):
-        j = _with_role(df.select("seq", "staff_id"), staff)
+        j = with_role(df.select("seq", "staff_id"), staff)
         parts.append(j.select(F.lit(name).alias("source"), "seq", "staff_id", "role",
                               authorization_error(F.col("role"), known, R.may_write_orders("role")).alias("error_code")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])

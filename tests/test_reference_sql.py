@@ -7,6 +7,7 @@ import os
 import pytest
 
 import orderflow.plans.dashboard as dashboard
+import orderflow.plans.insights as insights
 import orderflow.plans.intake as intake
 import orderflow.plans.outbox as outbox
 import orderflow.plans.quality as quality
@@ -16,7 +17,7 @@ from orderflow.reference_sql import reference_sql
 from helpers import duck_rows, spark_rows
 
 JOBS = {}
-for module in (dashboard, views, quality, intake, outbox):
+for module in (dashboard, views, quality, intake, outbox, insights):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
