@@ -34,7 +34,9 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]+", 0, 16),
 )
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # With the key itself, where its end is marked.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:[A-Za-z0-9+/=\\\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 )
 MASK = "[secret]"
