@@ -56,3 +56,9 @@ def problems(*checks: tuple[str, Column]) -> Column:
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
         lambda x: x.isNotNull(),
     )
+
+
+def phone_number(phone: Column) -> Column:
+    """A phone's digits, with the country code 91 in front of a bare ten-digit number."""
+    digits = F.regexp_replace(phone, "[^0-9]", "")
+    return F.when(F.length(digits) == 10, F.concat(F.lit("91"), digits)).otherwise(digits)

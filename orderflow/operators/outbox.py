@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from orderflow import config
 from orderflow.errors import InvalidFilter
 from orderflow.functions import time as T
+from orderflow.functions.text import phone_number
 from orderflow.operators.common import bounded_broadcast
 from orderflow.operators.lifecycle import build_messages
 from orderflow.session import materialize
@@ -70,8 +71,7 @@ def claimed_rows(claimed: DataFrame) -> DataFrame:
 
 def delivery_payloads(outbox: DataFrame) -> DataFrame:
     """The exact payload each SENDING message's channel sends."""
-    digits = F.regexp_replace(F.col("recipient"), "[^0-9]", "")
-    chat = F.concat(F.when(F.length(digits) == 10, F.concat(F.lit("91"), digits)).otherwise(digits), F.lit("@c.us"))
+    chat = F.concat(phone_number(F.col("recipient")), F.lit("@c.us"))
     payload = (
         F.when(F.col("channel") == "console", F.concat(F.col("recipient"), F.lit(": "), F.col("body")))
         .when(F.col("channel") == "webhook",

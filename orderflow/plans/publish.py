@@ -7,6 +7,7 @@ result has been written, so readers never see a half-written set.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from orderflow.operators import analytics as A
 from orderflow.operators import views as V
 from orderflow.operators.common import union_all
 from orderflow.session import materialize, run_folder
-from orderflow.sources.sinks import path_exists, write_new_folder
+from orderflow.sources.sinks import path_exists, stored, write_new_folder
 from orderflow.sources.tables import Tables
 
 SNAPSHOT_TABLES = ("patrons", "food_orders", "order_lines", "status_log", "outbox", "request_keys",
@@ -75,6 +76,31 @@ def write_tables(spark: SparkSession, folder: str, target: str | None = None,
     return snapshot_tables(spark, folder, target or run_folder(spark, "tables"), tz)
 
 
+def archive_orders(spark: SparkSession, folder: str, before: str = "2026-01", tz: str = config.DEFAULT_TZ,
+                   target: str | None = None) -> DataFrame:
+    """Move finished orders placed before a local month (yyyy-MM), with all that belongs to them, into an archive.
+
+    Writes ``archive_<table>`` by the month of the order's placement, and the live tables without these rows. Returns
+    the number of rows moved per table and month.
+    """
+    t = Tables(spark, folder)
+    start = T.ts_literal(T.local_midnight_utc(dt.date.fromisoformat(f"{before}-01"), tz))
+    done = materialize(t.food_orders.where(F.col("status").isin("COMPLETED", "CANCELLED") & (F.col("created_at") < start))
+                       .select(F.col("id").alias("_done"), T.local_month("created_at", tz).alias("month")))
+    frames = {}
+    for name in ("food_orders", "order_lines", "status_log", "outbox"):
+        rows = getattr(t, name)
+        its_order = F.col("id" if name == "food_orders" else "order_id") == F.col("_done")
+        frames[f"archive_{name}"] = rows.join(done, its_order).drop("_done")
+        frames[name] = rows.join(done, its_order, "left_anti")
+    written = stored(target or run_folder(spark, "order-archive"), frames,
+                     partition_by={name: ["month"] for name in frames if name.startswith("archive_")})
+    return union_all([
+        written[name].groupBy("month").agg(F.count(F.lit(1)).alias("rows_moved")).select(
+            F.lit(name.removeprefix("archive_")).alias("table_name"), "month", "rows_moved")
+        for name in written if name.startswith("archive_")])
+
+
 def order_documents(orders: DataFrame, customers: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order as one JSON document with the field layout of the order API.
 

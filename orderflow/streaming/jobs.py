@@ -24,7 +24,7 @@ from decimal import Decimal
 from zoneinfo import ZoneInfo
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -601,8 +601,8 @@ def _track_episodes(key, pdfs, state):
     order_id = key[0]
     rows = [{"order_id": order_id, "status": s, "entered_us": start, "ended_us": end, "target_s": target}
             for s, start, end, target in order_episodes(events)]
-    # A marker row keeps the order's version when it has no timed episode.
-    rows.append({"order_id": order_id})
+    # A row without status keeps the order's version when it has no timed episode, and its newest event time.
+    rows.append({"order_id": order_id, "entered_us": max(t for _, t in events.values())})
     yield typed_frame(rows, ["order_id", "status", "entered_us", "ended_us", "target_s"],
                       {"entered_us": "Int64", "ended_us": "Int64", "target_s": "Int32"})
 
@@ -613,9 +613,11 @@ def stream_late_orders(spark: SparkSession, folder: str, as_of=None, checkpoint:
 
     Each order's events live in the state store, keyed by order id; a micro-batch
     recomputes the episodes of the orders it touched only, late rows included,
-    and writes them as those orders' newest version. Flags are judged against
-    the event-time clock: an episode that ended is late when it outlasted its
-    target; an open one once its target passed before the clock (as_of).
+    and writes them as those orders' newest version. An episode that ended is
+    late when it outlasted its target; an open one once its target passed
+    before the clock. Every micro-batch moves the clock to the newest event and
+    appends to ``flags`` each episode that turned late with it, whether or not
+    the order itself has news. The result is judged at as_of.
     """
     checkpoint, output = _folders(spark, "late_orders", checkpoint, output)
     episodes_path = f"{output}/episodes"
@@ -626,11 +628,43 @@ def stream_late_orders(spark: SparkSession, folder: str, as_of=None, checkpoint:
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, episodes_path, batch_id)
+        advance_flags(spark, batch, batch_id, output)
 
     _for_each_batch(tracked, fn, checkpoint)
     return late_flags(spark, episodes_path, as_of)
 
 
+def _is_late(now_us: Column) -> Column:
+    late_us = F.col("entered_us") + F.col("target_s").cast("bigint") * 1_000_000
+    return F.when(F.col("ended_us").isNotNull(), F.col("ended_us") > late_us).otherwise(late_us < now_us)
+
+
+def advance_flags(spark: SparkSession, batch: DataFrame, batch_id: int, output: str) -> None:
+    """Flag the episodes that are late by the newest event so far and were not flagged before.
+
+    Only open episodes, those of orders in the kitchen, are carried from one micro-batch to the next.
+    """
+    keys = ["order_id", "status", "entered_us"]
+    episodes = batch.where(F.col("status").isNotNull())
+    newest = batch.agg(F.max("entered_us")).collect()[0][0] or 0
+    if batch_id == 0:
+        rows = episodes.withColumn("flagged", F.lit(False))
+    else:
+        before = spark.read.parquet(f"{output}/open").where(F.col("batch") == batch_id - 1).drop("batch")
+        newest = max(newest, spark.read.parquet(f"{output}/clock").where(
+            F.col("batch") == batch_id - 1).collect()[0]["newest"])
+        known = before.where("flagged").select(*keys, "flagged")
+        rows = episodes.join(known, keys, "left").withColumn("flagged", F.coalesce("flagged", F.lit(False)))
+        rows = rows.unionByName(before.join(batch.select("order_id").distinct(), "order_id", "left_anti"))
+    rows = rows.withColumn("late", _is_late(F.lit(newest)))
+    write_batch(rows.where("late AND NOT flagged").select(
+        "order_id", "status", F.timestamp_micros("entered_us").alias("entered_at"),
+        F.timestamp_micros(F.lit(newest)).alias("flagged_at")), f"{output}/flags", batch_id)
+    write_batch(rows.where("ended_us IS NULL").withColumn("flagged", F.expr("flagged OR late")).drop("late"),
+                f"{output}/open", batch_id)
+    write_batch(spark.createDataFrame([(newest,)], "newest long"), f"{output}/clock", batch_id)
+
+
 def late_flags(spark: SparkSession, episodes_path: str, as_of=None) -> DataFrame:
     """The late episodes of each order's newest version, judged at as_of."""
     eps = spark.read.parquet(episodes_path)
@@ -639,8 +673,7 @@ def late_flags(spark: SparkSession, episodes_path: str, as_of=None) -> DataFrame
     current = current.where(F.col("status").isNotNull()).dropDuplicates(["order_id", "status", "entered_us"])
     now = F.unix_micros(T.ts_literal(T.parse_instant(as_of)))
     late_us = F.col("entered_us") + F.col("target_s").cast("bigint") * 1_000_000
-    is_late = F.when(F.col("ended_us").isNotNull(), F.col("ended_us") > late_us).otherwise(late_us < now)
-    return current.where(is_late).select(
+    return current.where(_is_late(now)).select(
         "order_id", "status", F.timestamp_micros("entered_us").alias("entered_at"),
         F.timestamp_micros(late_us).alias("late_since"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import pathlib
 
@@ -177,6 +178,60 @@ def test_command_jobs_run_on_a_snapshot(spark, small, scratch):
         assert spark_rows(job(spark, snapshot, commands=small)) == spark_rows(job(spark, small)), job.__name__
 
 
+def test_archive_takes_finished_orders_with_all_their_rows(spark, small, scratch):
+    moved = publish.archive_orders(spark, small, target=scratch + "/archive")
+    t = Tables(spark, small)
+    old = t.food_orders.where("status in ('COMPLETED', 'CANCELLED') and created_at < timestamp '2025-12-31 18:30:00'")
+    assert old.count() > 0
+    for name in ("food_orders", "order_lines", "status_log", "outbox"):
+        live = read(spark, scratch, "archive", name)
+        # A table may have nothing to archive.
+        gone = spark.read.schema(live.schema.add("month", "string")).parquet(f"{scratch}/archive/archive_{name}")
+        assert spark_rows(live.unionByName(gone.drop("month"))) == spark_rows(getattr(t, name)), name
+        assert moved.where(F.col("table_name") == name).agg(F.sum("rows_moved")).collect()[0][0] == (gone.count() or None)
+        column = "id" if name == "food_orders" else "order_id"
+        assert live.join(old.select(F.col("id").alias(column)), column, "left_semi").count() == 0
+
+
+def test_customers_with_one_number_become_one(spark, tmp_path_factory, scratch):
+    folder = str(tmp_path_factory.mktemp("phones"))
+    at = [dt.datetime(2026, 1, n, tzinfo=dt.timezone.utc) for n in (1, 2, 3, 4)]
+    # Made-up phones: the first two are one number; a leading 0 and no digits stay apart.
+    frame(spark, "patrons", [(uid(2, n), "Guest", None, phone, at[-n], at[0]) for n, phone in
+                             enumerate(("90000-00001", "+91 90000 00001", "09000000001", "none"), 1)]) \
+        .write.parquet(f"{folder}/patrons")
+    frame(spark, "food_orders", [(uid(3, n), f"ORD-{n:06d}", uid(2, n), "READY", at[0], at[0]) for n in (1, 2, 9)]) \
+        .write.parquet(f"{folder}/food_orders")
+    got = {r.id: (r.number, r.kept_id, r.orders) for r in people.merge_customers(spark, folder, scratch + "/m").collect()}
+    assert got == {uid(2, 1): ("919000000001", uid(2, 2), 1), uid(2, 2): ("919000000001", uid(2, 2), 1),
+                   uid(2, 3): ("09000000001", uid(2, 3), 0), uid(2, 4): (None, uid(2, 4), 0)}
+    assert {r.customer_id for r in read(spark, scratch, "m", "food_orders").collect()} == {uid(2, 2), uid(2, 9)}
+    assert read(spark, scratch, "m", "patrons").count() == 3
+
+
+def test_submitted_carts_become_orders(spark, small, scratch):
+    checked = intake.cart_checkout(spark, small, scratch + "/carts").collect()
+    t = Tables(spark, small)
+    carts = {}
+    for e in sorted(t.raw("cart_events").collect(), key=lambda e: e.seq):
+        lines = carts.setdefault(e.cart_id, {})
+        if e.action == "ADD":
+            price, n = lines.get(e.item_name, (e.unit_price, 0))
+            lines[e.item_name] = (price, n + 1)
+        elif e.item_name in lines:
+            n = 1 if e.quantity is None else e.quantity
+            if n > 0:
+                lines[e.item_name] = (lines[e.item_name][0], n)
+            else:
+                del lines[e.item_name]
+    assert len(checked) == t.raw("cart_submits").count()
+    for r in checked:
+        items = [(i["itemName"], i["quantity"], i["unitPrice"]) for i in json.loads(r.body, parse_float=str)["items"]]
+        plain = [(name, n, None if price is None else str(price)) for name, (price, n) in carts.get(r.cart_id, {}).items()]
+        assert items == plain
+    assert read(spark, scratch, "carts", "food_orders").count() == sum(r.outcome == "NEW" for r in checked) > 0
+
+
 def test_snapshot_reads_skip_the_collapse(spark, odd, scratch):
     snap = os.path.join(scratch, "snap")
     publish.write_tables(spark, odd, snap)

@@ -88,6 +88,17 @@ def test_late_orders_equal_batch(spark, small, folders):
     assert spark_rows(got) == spark_rows(expected)
 
 
+def test_late_flags_advance_without_news(spark, folders):
+    data, ck, out = folders
+    at = dt.datetime(2026, 12, 31, 16, 0, tzinfo=dt.timezone.utc)
+    # Order 1 is placed and never moves; order 2 comes ten minutes later, order 3 a minute after that.
+    for n, minutes in ((1, 0), (2, 10), (3, 11)):
+        frame(spark, "status_log", [(uid(5, n), uid(3, n), None, "CONFIRMED", None, at + dt.timedelta(minutes=minutes))]) \
+            .coalesce(1).write.mode("append").parquet(f"{data}/status_log")
+    S.stream_late_orders(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    assert [(r.order_id, r.batch) for r in spark.read.parquet(f"{out}/flags").collect()] == [(uid(3, 1), 1)]
+
+
 def test_dashboard_equals_batch_over_many_batches(spark, small, folders):
     from orderflow.plans import dashboard
 
