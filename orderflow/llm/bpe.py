@@ -12,8 +12,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import models
 
@@ -69,6 +70,18 @@ def _encoder(settings: str) -> ForcedBoundaryBpe:
     return ForcedBoundaryBpe(settings)
 
 
+def token_count(spark: SparkSession, text: Column, settings: str) -> Column:
+    """The number of ids that ``text`` is encoded to; a null text has none."""
+    shipped = spark.sparkContext.broadcast(settings)
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        bpe = _encoder(shipped.value)
+        return pd.Series([bpe.encode(t or "").size for t in texts], dtype="int64")
+
+    return count(text)
+
+
 def encoded_documents(docs: DataFrame, settings: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and the text's ``ids`` for every row of ``docs``; with ``decode`` also ``decoded``, read from ids.
 

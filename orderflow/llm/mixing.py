@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderflow.llm.tables import nested, read_table, saved, text_of, words_of
+from orderflow.llm.bpe import token_count, tokenizer_settings
+from orderflow.llm.tables import nested, read_table, saved, text_of
 
 TARGET_ENTROPY = 0.95
 MOST_REPEATS = 4.0
@@ -69,14 +70,14 @@ def mixed_documents(docs: DataFrame, tokens: Column | None = None, budget: float
     """The mixture: a row for each time that a row of ``docs`` (``doc``) is read.
 
     ``epoch`` counts the readings of a source; sorting by ``epoch, block_order, doc_order`` gives the order of
-    reading. ``tokens`` measures a row through ``doc.*`` (default: the words of its text) and ``budget`` is the
-    mixture's size in tokens (default: that of ``docs``). Each source gets its weight of the budget, to within one
-    document. The last, partial epoch takes whole blocks of a few thousand documents in random order and cuts the
+    reading. ``tokens`` measures a row through ``doc.*`` (default: the BPE tokens of its text, so that sources
+    in any language or script compare) and ``budget`` is the mixture's size in tokens (default: that of ``docs``). Each
+    source gets its weight of the budget, to within one document. The last, partial epoch takes whole blocks of a few thousand documents in random order and cuts the
     last of them. Rows with a null source are a source of their own; rows without tokens come along in each full
     epoch; equal rows are taken or left together. An empty table gives an empty mixture. The driver sees one row
     per source.
     """
-    measure = F.size(words_of(text_of())) if tokens is None else tokens
+    measure = token_count(docs.sparkSession, text_of(), tokenizer_settings()) if tokens is None else tokens
     rows = nested(docs).select("doc", F.col("doc.source").alias("source"),
                                F.xxhash64("doc.doc_id", "doc.text").alias("key"))
     light = saved(rows.select("source", "key", measure.cast("long").alias("tokens")), "mixing-sizes")
