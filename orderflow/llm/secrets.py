@@ -33,10 +33,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]+", 0, 16),
 )
+# Line breaks may be spelt out as \n. Header lines ("DEK-Info: ...") end with their line, or where the key or its end
+# mark follows on the same line.
+KEY_HEADERS = (r"(?:(?:\s|\\[nr])*+[A-Za-z][A-Za-z0-9-]*+:(?!//)(?:(?!-----|[A-Za-z0-9+/=]{40})[^\r\n\\])*+"
+               r"(?:[\r\n]|\\[nr]|(?=-----|[A-Za-z0-9+/=]{40})))*+")
+# What is left of a key without end mark: long runs of base 64, and lines of nothing else.
+KEY_LINES = (r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=\\]{40,}+"
+             r"|(?:[ \t]*+[\r\n]\s*+|\\[nr])[A-Za-z0-9+/=\\]++(?=[ \t]*+(?:[\r\n\"'<]|$)))")
 MORE_RULES = (
-    # With the key itself, where its end is marked.
+    # With the key itself, to its end mark or as far as it goes.
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-                        r"(?:[A-Za-z0-9+/=\\\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+                        rf"(?:{KEY_HEADERS}[A-Za-z0-9+/=\\\s]*+-----END [A-Z ]*PRIVATE KEY-----"
+                        rf"|{KEY_HEADERS}{KEY_LINES}++)?"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
 )
 MASK = "[secret]"
