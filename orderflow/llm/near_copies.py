@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import connected_components
@@ -64,13 +64,16 @@ def simhash(text: str, size: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * votes > total, bitorder="little").view("<u8")[0])
 
 
-def with_fingerprint(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` of its text as a signed 64-bit number; a null text is read as empty."""
+def with_fingerprint(docs: DataFrame, size: int = SHINGLE_WORDS, *more: Column) -> DataFrame:
+    """``doc_id``, the ``fingerprint`` of its text as a signed 64-bit number, and ``more``.
+
+    A null text is read as empty.
+    """
     @F.pandas_udf("long")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t or "", size) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"), *more)
 
 
 def _postings(values: DataFrame, max_bits: int) -> DataFrame:
@@ -130,6 +133,17 @@ def fingerprint_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return verified.union(near).where("a <> b")
 
 
+def _group_firsts(prints: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """For each distinct ``fingerprint``, the ``first`` of its group of near copies: the smallest ``order``."""
+    values = prints.groupBy("fingerprint").agg(F.min(order).alias("own_first"))
+    groups = connected_components(fingerprint_links(values, max_bits)).select(
+        F.col("node").alias("fingerprint"), "component")
+    values = values.join(groups, "fingerprint", "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+    firsts = values.groupBy("component").agg(F.min("own_first").alias("first"))
+    return values.join(firsts, "component").select("fingerprint", "first")
+
+
 def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Return ``doc_id``, ``fingerprint`` (signed) and ``component_id`` for every row of ``docs``.
 
@@ -140,14 +154,8 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int =
     all returned; an empty table gives an empty result.
     """
     prints = saved(with_fingerprint(docs, size), "fingerprints")
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(fingerprint_links(values, max_bits)).select(
-        F.col("node").alias("fingerprint"), "component")
-    values = values.join(groups, "fingerprint", "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
-    names = values.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = values.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = _group_firsts(prints, F.col("doc_id"), max_bits)
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,14 +166,16 @@ def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without those that are near copies of a document with a smaller id.
+    """The rows of ``docs`` without near copies: of each group, the document with the smallest id stays.
 
-    Rows without a doc_id stay. Rows that repeat a doc_id and its text are one document and come out once.
+    Documents without id come after all others. A document is an id and a text: rows that share only their id are
+    judged each by its own text, and rows that repeat both come out once.
     """
-    extra = near_copy_groups(docs, size, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    repeated = left.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL")
-    if repeated.isEmpty():
-        return left
-    own = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return left.withColumn("_own", own).dropDuplicates(["doc_id", "text", "_own"]).drop("_own")
+    prints = saved(with_fingerprint(docs, size, F.xxhash64("text").alias("text_key")), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    extra = (prints.join(_group_firsts(prints, order, max_bits), "fingerprint").where(~order.eqNullSafe(F.col("first")))
+             .select(F.col("doc_id").alias("extra_id"), F.col("text_key").alias("extra_key")).distinct())
+    left = docs.join(extra, F.col("doc_id").eqNullSafe(F.col("extra_id"))
+                     & (F.xxhash64("text") == F.col("extra_key")), "left_anti")
+    repeated = left.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
