@@ -57,6 +57,14 @@ RESOURCE_ALREADY_EXISTS = "RESOURCE_ALREADY_EXISTS"
 INVALID_STATUS_TRANSITION = "INVALID_STATUS_TRANSITION"
 INVALID_FILTER = "INVALID_FILTER"
 
+# What a refused order request is answered with: the HTTP status and a sentence for people.
+ERROR_RESPONSES = {
+    VALIDATION_FAILED: (400, "The request is not valid."),
+    UNAUTHORIZED: (401, "Please sign in."),
+    FORBIDDEN: (403, "Your role may not place orders."),
+    RESOURCE_NOT_FOUND: (404, "This customer does not exist."),
+}
+
 # Limits of the input rules.
 MAX_NAME_CHARS = 120
 MAX_PHONE_CHARS = 30

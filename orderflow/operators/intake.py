@@ -13,13 +13,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow import config
 from orderflow.functions import money
 from orderflow.functions import rules as R
 from orderflow.functions.text import UUID_PATTERN, chars, is_valid_email, strip_ws
+from orderflow.operators import views as V
 from orderflow.operators.common import attach_scalar
 from orderflow.operators.quality import uuid_text
 from orderflow.session import materialize
@@ -32,6 +33,12 @@ from orderflow.session import materialize
 LONG_PRICE = r'("unitPrice"[ \t\r\n]*:[ \t\r\n]*-?[0-9]+\.[0-9]{2,})0([ \t\r\n]*[,}])'
 
 
+def parsed_json(text: Column) -> Column:
+    """JSON text as a variant; null when it is none. An object may repeat a key: the last value counts."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return F.try_parse_json(text)
+
+
 def json_value(v: Column, path: str) -> Column:
     """The JSON value at ``path`` as a variant; SQL null when absent."""
     return F.try_variant_get(v, path, "variant")
@@ -210,18 +217,21 @@ def decide_requests(requests: DataFrame, customers: DataFrame, staff: DataFrame,
     Columns: the request facts plus ``outcome`` (NEW, REPLAY or REJECTED),
     ``error_code``, ``dedupe`` (NEW, REPLAY, CONFLICT, FAILED or UNKEYED) and
     ``original_request_id``. The claimer of a key is the lowest-seq request
-    that passes every check; it is found by a min aggregate per key.
+    that passes every check; it is found by a min aggregate per key. ``keys`` may
+    have a column ``expires_at``: requests after that time find the key free.
     """
     f = request_facts(requests, staff, customers)
     f = f.withColumn("_stage1", _stage_one(f))
     f = f.withColumn("_key", F.when(F.col("_stage1").isNull(), F.col("_key")))
+    expires = F.col("expires_at") if "expires_at" in keys.columns else F.lit(None).cast("timestamp")
     stored = keys.select(
         F.col("key").alias("_skey"),
+        F.coalesce(F.unix_micros(expires), F.lit(2 ** 63 - 1)).alias("_s_until"),
         ((F.col("endpoint") == config.ORDER_ENDPOINT) & F.col("request_hash").isNotNull()).alias("_s_ok"),
         F.col("request_hash").alias("_s_hash"),
-    ).groupBy("_skey").agg(F.max(F.struct("_s_ok", "_s_hash")).alias("_s"))
+    ).groupBy("_skey").agg(F.max(F.struct("_s_until", "_s_ok", "_s_hash")).alias("_s"))
     f = f.join(stored, f["_key"] == stored["_skey"], "left")
-    is_stored = F.col("_skey").isNotNull()
+    is_stored = F.col("_skey").isNotNull() & (F.unix_micros("created_at") <= F.col("_s._s_until"))
     eligible = F.col("_key").isNotNull() & ~is_stored & F.col("customer_ok")
     claims = (
         f.where(eligible)
@@ -277,10 +287,12 @@ def _patron_phones(customers: DataFrame, wanted: DataFrame | None = None) -> Dat
     are first narrowed to those phones, so the aggregate is as large as the
     batch rather than the customer table.
     """
-    c = customers.select(strip_ws(F.col("phone")).alias("_phone"), "created_at", "id", "phone")
+    c = customers.select(strip_ws(F.col("phone")).alias("_phone"), "created_at", "id", "phone", "name", "email",
+                         "updated_at")
     if wanted is not None:
         c = c.join(wanted.select("_phone").where(F.col("_phone").isNotNull()).distinct(), "_phone", "left_semi")
-    return c.groupBy("_phone").agg(F.min(F.struct("created_at", "id", "phone")).alias("_match"))
+    return c.groupBy("_phone").agg(F.min(
+        F.struct("created_at", "id", "phone", "name", "email", "updated_at")).alias("_match"))
 
 
 def resolve_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
@@ -350,6 +362,7 @@ class Placement:
     messages: DataFrame
     patrons: DataFrame
     keys: DataFrame
+    answers: DataFrame
 
 
 def derived_id(kind: str, *parts: Column) -> Column:
@@ -357,106 +370,120 @@ def derived_id(kind: str, *parts: Column) -> Column:
     return uuid_text(F.sha2(F.concat_ws("|", F.lit(kind), *[p.cast("string") for p in parts]), 256))
 
 
+def _with_customer(new: DataFrame, customers: DataFrame) -> DataFrame:
+    """``new`` with the order's ``customer``, as on file, and whether the request ``creates`` it.
+
+    A given id names the customer; else the stripped phone finds one, or the lowest-seq request with it creates one.
+    """
+    fields = ("id", "name", "email", "phone", "created_at", "updated_at")
+    asked = new.select(F.col("given_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    given = customers.join(asked, "id", "left_semi").dropDuplicates(["id"]).select(
+        F.col("id").alias("_gid"), F.struct(*fields).alias("_given"))
+    anon = new.where(F.col("given_id").isNull())
+    phones = _patron_phones(customers, anon.select(F.col("c_phone").alias("_phone")))
+    firsts = anon.groupBy(F.col("c_phone").alias("_fphone")).agg(
+        F.min(F.struct("seq", "request_id", "c_name", "c_email", "created_at")).alias("_first"))
+    by_phone = firsts.join(phones, firsts["_fphone"] == phones["_phone"], "left")
+    first = F.col("_first")
+    created = F.struct(derived_id("customer", first["request_id"]).alias("id"), first["c_name"].alias("name"),
+                       first["c_email"].alias("email"), F.col("c_phone").alias("phone"),
+                       first["created_at"].alias("created_at"), first["created_at"].alias("updated_at"))
+    found = F.struct(*[F.col("_match")[f].alias(f) for f in fields])
+    new = new.join(given, new["given_id"] == given["_gid"], "left")
+    new = new.join(by_phone, new["given_id"].isNull() & (new["c_phone"] == by_phone["_fphone"]), "left")
+    is_created = F.col("given_id").isNull() & F.col("_match").isNull()
+    return new.select(
+        *[c for c in new.columns if not c.startswith("_") or c == "_key"],
+        F.when(F.col("given_id").isNotNull(), F.col("_given")).when(is_created, created).otherwise(found).alias("customer"),
+        (is_created & (first["request_id"] == F.col("request_id"))).alias("creates"))
+
+
+def _placed_orders(decided: DataFrame, customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """A row for each NEW request with the order it places, in the columns of ``order_details``."""
+    items = F.transform(F.try_variant_get(F.col("_v"), "$.items", "array<variant>"), lambda item, i: F.struct(
+        derived_id("line", F.col("request_id"), i).alias("id"), (i + 1).cast("int").alias("line_no"),
+        strip_ws(F.try_variant_get(item, F.lit("$.itemName"), "string")).alias("item_name"),
+        F.try_variant_get(item, F.lit("$.quantity"), "int").alias("quantity"),
+        F.try_variant_get(item, F.lit("$.unitPrice"), "decimal(10,2)").alias("unit_price")))
+    new = decided.where(F.col("outcome") == "NEW").select(
+        "request_id", "seq", "created_at", "given_id", "c_phone", "c_name", "c_email", "_key", "body_hash",
+        items.alias("items"))
+    new = assign_order_numbers(_with_customer(new, customers), orders)
+    priced = F.transform("items", lambda i: F.struct(
+        i["id"].alias("id"), i["line_no"].alias("line_no"), i["item_name"].alias("item_name"),
+        i["quantity"].alias("quantity"), i["unit_price"].alias("unit_price"),
+        money.line_total(i["quantity"], i["unit_price"]).alias("total_price")))
+    zero = F.lit(0).cast(money.SUM_TYPE)
+    return new.withColumn("items", priced).select(
+        "request_id", "_key", "body_hash", "creates", "customer", derived_id("order", F.col("request_id")).alias("id"),
+        "order_number", F.col("customer")["id"].alias("customer_id"), F.lit("CONFIRMED").alias("status"), "created_at",
+        F.col("created_at").alias("updated_at"), "items",
+        F.aggregate("items", zero, lambda a, i: (a + i["total_price"]).cast(money.SUM_TYPE)).alias("total_amount"),
+        F.aggregate("items", F.lit(0).cast("bigint"), lambda a, i: a + i["quantity"]).alias("item_count"))
+
+
 def place_orders(requests: DataFrame, customers: DataFrame, staff: DataFrame, keys: DataFrame,
                  orders: DataFrame, channel: str = "whatsapp") -> Placement:
-    """Decide every request and build the rows the NEW ones add to each table."""
-    # The decisions feed five outputs; writing them once keeps each branch from re-deciding.
+    """Decide every request and build the rows the NEW ones add to each table, and every request's answer."""
+    # All results come from the decisions and the orders placed, so both are worked out once.
     d = materialize(decide_requests(requests, customers, staff, keys))
-    new = d.where(F.col("outcome") == "NEW")
-    items = F.try_variant_get(F.col("_v"), "$.items", "array<variant>")
-    item_rows = new.select("request_id", F.posexplode(items).alias("pos", "item"))
-    item_rows = item_rows.select(
-        "request_id", "pos",
-        strip_ws(F.try_variant_get("item", "$.itemName", "string")).alias("item_name"),
-        F.try_variant_get("item", "$.quantity", "int").alias("quantity"),
-        F.try_variant_get("item", "$.unitPrice", "decimal(10,2)").alias("unit_price"),
-    )
-    sums = item_rows.groupBy(F.col("request_id").alias("_rid")).agg(
-        F.sum(F.col("quantity").cast("bigint")).alias("_items"),
-        F.sum(money.line_total()).cast(money.SUM_TYPE).alias("_amount"),
-    )
-    # Customer resolution for NEW requests without an id: reuse by stripped phone, else one new
-    # customer per phone, created by the lowest-seq request.
-    anon = new.where(F.col("given_id").isNull()).select("request_id", "seq", "c_phone", "c_name", "c_email",
-                                                        "created_at")
-    phones = _patron_phones(customers, anon.select(F.col("c_phone").alias("_phone")))
-    anon = anon.join(phones, anon["c_phone"] == phones["_phone"], "left")
-    groups = anon.where(F.col("_match").isNull()).groupBy(F.col("c_phone").alias("_gphone")).agg(
-        F.min(F.struct("seq", "request_id", "c_name", "c_email", "created_at")).alias("_g"))
-    anon = anon.join(groups, anon["c_phone"] == groups["_gphone"], "left")
-    anon = anon.select(
-        F.col("request_id").alias("_arid"),
-        F.when(F.col("_match").isNotNull(), F.col("_match.id")).otherwise(
-            derived_id("customer", F.col("_g.request_id"))).alias("_acid"),
-        (F.col("_match").isNull() & (F.col("_g.request_id") == F.col("request_id"))).alias("_created"),
-        F.when(F.col("_match").isNotNull(), F.col("_match.phone")).otherwise(F.col("c_phone")).alias("_aphone"),
-    )
-    new_resolved = new.join(anon, new["request_id"] == anon["_arid"], "left")
-    outcome_cols = d.join(sums, d["request_id"] == sums["_rid"], "left").join(
-        anon, d["request_id"] == anon["_arid"], "left")
-    is_new = F.col("outcome") == "NEW"
-    outcomes = outcome_cols.select(
-        "request_id", "outcome", "error_code",
-        F.when(is_new, F.coalesce(F.col("_items"), F.lit(0))).cast("bigint").alias("item_count"),
-        F.when(is_new, F.coalesce(F.col("_amount"), F.lit(0))).cast(money.SUM_TYPE).alias("total_amount"),
-        F.when(is_new, F.coalesce(F.col("_created"), F.lit(False))).alias("customer_created"),
-    )
-
-    order_id = derived_id("order", F.col("request_id"))
-    numbered = assign_order_numbers(new_resolved.select(
-        "request_id", "seq", "created_at", "given_id", "_acid", "_aphone"), orders)
-    new_orders = numbered.select(
-        order_id.alias("id"), "order_number",
-        F.coalesce(F.col("given_id"), F.col("_acid")).alias("customer_id"),
-        F.lit("CONFIRMED").alias("status"), "created_at", F.col("created_at").alias("updated_at"),
-        "request_id", "_aphone",
-    )
-    new_lines = item_rows.join(new.select("request_id", "created_at"), "request_id").select(
-        derived_id("line", F.col("request_id"), F.col("pos")).alias("id"),
-        order_id.alias("order_id"),
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        "item_name", "quantity", "unit_price", "created_at",
-    )
+    placed = _placed_orders(d, customers, orders)
+    response = F.to_json(F.struct(V.order_document().alias("data")), V.DOCUMENT_OPTIONS)
+    placed = materialize(placed.withColumn("response_body", response))
+
+    outcomes = d.join(placed.select("request_id", "item_count", "total_amount", "creates"), "request_id", "left").select(
+        "request_id", "outcome", "error_code", "item_count", "total_amount", F.col("creates").alias("customer_created"))
+    new_orders = placed.select("id", "order_number", "customer_id", "status", "created_at", "updated_at")
+    line = F.col("_item")
+    new_lines = placed.select(F.col("id").alias("order_id"), "created_at", F.explode("items").alias("_item")).select(
+        line["id"].alias("id"), "order_id", line["line_no"].alias("line_no"), line["item_name"].alias("item_name"),
+        line["quantity"].alias("quantity"), line["unit_price"].alias("unit_price"), "created_at")
     new_events = new_orders.select(
         derived_id("event", F.col("id"), F.lit("CONFIRMED")).alias("id"),
         F.col("id").alias("order_id"), F.lit(None).cast("string").alias("from_status"),
         F.lit("CONFIRMED").alias("to_status"), F.lit(None).cast("string").alias("staff_id"), "created_at",
     )
-    given_phone = customers.select(F.col("id").alias("_gid"), F.col("phone").alias("_gphone")).dropDuplicates(["_gid"])
-    msg_base = new_orders.join(given_phone, new_orders["customer_id"] == given_phone["_gid"], "left")
     template = config.MESSAGE_TEMPLATES["CONFIRMED"]
-    new_messages = msg_base.select(
+    new_messages = placed.select(
         derived_id("message", F.col("id"), F.lit("CONFIRMED")).alias("id"),
         F.col("id").alias("order_id"), F.lit(channel).alias("channel"),
-        F.coalesce(F.col("_gphone"), F.col("_aphone")).alias("recipient"),
+        F.col("customer")["phone"].alias("recipient"),
         F.replace(F.lit(template), F.lit("{order}"), F.col("order_number")).alias("body"),
         F.lit("PENDING").alias("status"), F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("last_error"),
         "created_at", F.lit(None).cast("timestamp").alias("claimed_at"), F.lit(None).cast("timestamp").alias("sent_at"),
     )
-    new_patrons = groups.select(
-        derived_id("customer", F.col("_g.request_id")).alias("id"),
-        F.col("_g.c_name").alias("name"), F.col("_g.c_email").alias("email"), F.col("_gphone").alias("phone"),
-        F.col("_g.created_at").alias("created_at"), F.col("_g.created_at").alias("updated_at"),
-    )
-    response = F.to_json(F.struct(F.struct(
-        F.col("id").alias("id"), F.col("order_number").alias("orderNumber"), F.col("customer_id").alias("customerId"),
-        F.col("status").alias("status"), F.col("created_at").alias("createdAt"),
-    ).alias("data")), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"})
-    keyed = new_orders.join(d.select("request_id", "_key", "body_hash").where(F.col("_key").isNotNull()), "request_id")
-    new_keys = keyed.select(
+    new_keys = placed.where(F.col("_key").isNotNull()).select(
         F.col("_key").alias("key"), F.lit(config.ORDER_ENDPOINT).alias("endpoint"),
-        F.col("body_hash").alias("request_hash"), F.lit(201).alias("status_code"),
-        response.alias("response_body"), "created_at",
-    )
-    return Placement(
-        outcomes=outcomes,
-        orders=new_orders.drop("request_id", "_aphone"),
-        lines=new_lines,
-        events=new_events,
-        messages=new_messages,
-        patrons=new_patrons,
-        keys=new_keys,
+        F.col("body_hash").alias("request_hash"), F.lit(201).alias("status_code"), "response_body", "created_at",
     )
+    return Placement(outcomes=outcomes, orders=new_orders, lines=new_lines, events=new_events, messages=new_messages,
+                     patrons=placed.where("creates").select("customer.*"), keys=new_keys,
+                     answers=_answers(d, placed, keys))
+
+
+def _answers(decided: DataFrame, placed: DataFrame, keys: DataFrame) -> DataFrame:
+    """What each request's sender gets: ``replayed``, ``error_code``, ``status_code`` and the JSON ``response_body``.
+
+    A retry gets the stored response of its key or that of the request it repeats, as it was written.
+    """
+    replayed = F.col("outcome") == "REPLAY"
+    d = decided.select(
+        "request_id", "error_code", replayed.alias("replayed"),
+        F.when(replayed, F.col("original_request_id")).otherwise(F.col("request_id")).alias("_source"),
+        F.when(replayed & F.col("original_request_id").isNull(), F.col("_key")).alias("_stored_key"))
+    asked = d.select(F.col("_stored_key").alias("key")).where(F.col("key").isNotNull()).distinct()
+    stored = keys.join(asked, "key", "left_semi").groupBy(F.col("key").alias("_skey")).agg(
+        F.max_by(F.struct("status_code", "response_body"), "created_at").alias("_stored"))
+    own = placed.select(F.col("request_id").alias("_rid"), F.col("response_body").alias("_response"))
+    messages = F.create_map(*[F.lit(x) for code, (_, text) in config.ERROR_RESPONSES.items() for x in (code, text)])
+    statuses = F.create_map(*[F.lit(x) for code, (status, _) in config.ERROR_RESPONSES.items() for x in (code, status)])
+    code = F.col("error_code")
+    error = F.to_json(F.struct(F.struct(code.alias("code"), messages[code].alias("message")).alias("error")))
+    return d.join(stored, d["_stored_key"] == stored["_skey"], "left").join(own, d["_source"] == own["_rid"], "left").select(
+        "request_id", "replayed", "error_code",
+        F.when(code.isNotNull(), statuses[code]).otherwise(F.coalesce("_stored.status_code", F.lit(201)))
+        .cast("int").alias("status_code"),
+        F.when(code.isNotNull(), error).otherwise(F.coalesce("_stored.response_body", "_response")).alias("response_body"))
 
 
 # ---------------------------------------------------------------- menu and carts

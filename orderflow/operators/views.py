@@ -169,6 +169,28 @@ def order_details(orders: DataFrame, customers: DataFrame, lines: DataFrame,
     )
 
 
+# How documents are written as JSON: nulls kept, times as UTC text with milliseconds.
+DOCUMENT_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": T.ISO_MILLIS, "timeZone": "UTC"}
+
+
+def order_document() -> Column:
+    """A row of ``order_details`` in the field layout of the order API."""
+    customer = F.col("customer")
+    return F.struct(
+        F.col("id").alias("id"), F.col("order_number").alias("orderNumber"),
+        F.col("customer_id").alias("customerId"), F.col("status").alias("status"),
+        F.col("total_amount").alias("totalAmount"), F.col("item_count").alias("itemCount"),
+        F.col("created_at").alias("createdAt"), F.col("updated_at").alias("updatedAt"),
+        F.struct(customer["id"].alias("id"), customer["name"].alias("name"), customer["email"].alias("email"),
+                 customer["phone"].alias("phone"), customer["created_at"].alias("createdAt"),
+                 customer["updated_at"].alias("updatedAt")).alias("customer"),
+        F.transform("items", lambda i: F.struct(
+            i["id"].alias("id"), i["item_name"].alias("itemName"), i["quantity"].alias("quantity"),
+            i["unit_price"].alias("unitPrice"), i["total_price"].alias("totalPrice"),
+        )).alias("items"),
+    )
+
+
 def order_timeline(events: DataFrame, orders: DataFrame, order_ids: list[str] | None = None) -> DataFrame:
     """Each order's status history, oldest first, numbered from 1, without the acting staff member."""
     known = orders.select(F.col("id").alias("order_id"))
@@ -340,14 +362,14 @@ def late_episodes(events: DataFrame, as_of=None) -> DataFrame:
     earliest event of the same order, at or after it, that moves later in the
     lifecycle. An episode is late when it lasted longer than the target, or is
     still open and its target passed before as_of. The end comes from range
-    windows over each order's event times (one per timed status), so no pairs
-    of events are built.
+    windows over each order's event times, latest first (one per timed status),
+    so no pairs of events are built and the cost is linear in the events.
     """
     now = F.unix_micros(T.ts_literal(T.parse_instant(as_of)))
     timed = {s: secs for s, secs in config.TARGET_SECONDS.items() if secs > 0}
     ev = events.select("order_id", "to_status", F.unix_micros("created_at").alias("_t"),
                        R.status_position("to_status").alias("_pos"))
-    ahead = Window.partitionBy("order_id").orderBy("_t").rangeBetween(0, Window.unboundedFollowing)
+    ahead = Window.partitionBy("order_id").orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, 0)
     for status in timed:
         pos = config.STATUSES.index(status) + 1
         ev = ev.withColumn(f"_end_{pos}", F.min(F.when(F.col("_pos") > pos, F.col("_t"))).over(ahead))

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from orderflow import config
 from orderflow.functions import time as T
 from orderflow.operators import analytics as A
-from orderflow.session import run_folder
+from orderflow.operators import lifecycle as L
+from orderflow.operators import lines as LN
+from orderflow.operators import rollups as R
+from orderflow.plans.intake import placement
+from orderflow.session import materialize, run_folder
 from orderflow.sources.tables import Tables, load_report
 
 ROLLUP_SCHEMA = "day date, placed long, cancelled long, orders long, revenue decimal(38,2), items long"
@@ -144,3 +148,31 @@ def daily_rollups(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ,
         lines = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     write_rollups(A.daily_rollups(orders, lines, tz), target)
     return read_rollups(spark, target)
+
+
+def update_rollups(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ, rollups: str | None = None,
+                   commands: str | None = None) -> DataFrame:
+    """Bring stored rollups up to date after a batch of placements, status commands and item commands.
+
+    The batch (from ``commands``, if given) tells which days it touches. These are worked out anew from the tables of
+    ``folder`` with the batch worked in, so a run that is repeated after a failure ends with the same rollups.
+    ``rollups`` is a folder that ``daily_rollups`` wrote (default: one made first, from the tables as they are). Returns
+    the new rows of all days that changed.
+    """
+    t, batch = Tables(spark, folder), Tables(spark, commands or folder)
+    if rollups is None:
+        rollups = run_folder(spark, "rollups")
+        daily_rollups(spark, folder, tz, rollups)
+    orders, lines, staff = t.food_orders, t.order_lines, t.staff_members
+    placed = placement(spark, folder, commands=commands)
+    changes = R.batch_changes(
+        placed.orders, placed.lines, materialize(L.replay_status_commands(batch.raw("status_commands"), orders, staff)),
+        materialize(LN.decide_line_commands(batch.raw("line_commands"), orders, lines, staff)))
+    days = materialize(R.touched_days(orders, changes, tz))
+    before = read_rollups(spark, rollups)
+    changed = materialize(R.differing_days(R.rollups_after(orders, lines, changes, days, tz), before))
+    months = F.broadcast(changed.select(F.date_format("day", "yyyy-MM").alias("_month")).distinct())
+    others = before.join(months, F.date_format("day", "yyyy-MM") == F.col("_month"), "left_semi").join(
+        changed, "day", "left_anti")
+    write_rollups(materialize(others.unionByName(changed)), rollups)
+    return changed

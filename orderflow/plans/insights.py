@@ -1,10 +1,13 @@
-"""Jobs on regulars, dish pairs, staff activity and queues over the tables of a folder."""
+"""Jobs on regulars, dish pairs, demand, staff activity and queues over the tables of a folder."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import config
+from orderflow.operators import forecast
 from orderflow.operators import insights as N
 from orderflow.sources.tables import Tables
 
@@ -22,6 +25,15 @@ def dish_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return N.dish_pairs(t.raw("food_orders"), t.raw("order_lines"))
 
 
+def demand_forecast(spark: SparkSession, folder: str, first_day: str = "2026-12-17", days: int = 14,
+                    tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """The portions of each menu dish expected on each local day from ``first_day`` on."""
+    t = Tables(spark, folder)
+    return forecast.demand_forecast(t.menu_dishes, t.distinct("food_orders", "id", "status", "created_at"),
+                                    t.distinct("order_lines", "id", "order_id", "item_name", "quantity"),
+                                    dt.date.fromisoformat(first_day), days, tz)
+
+
 def staff_activity(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
     t = Tables(spark, folder)
     return N.staff_activity(t.status_log, t.raw("status_commands"), t.staff_members, tz)

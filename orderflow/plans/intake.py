@@ -78,3 +78,12 @@ def cart_checkout(spark: SparkSession, folder: str, target: str | None = None) -
 def price_from_menu(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return I.price_from_menu(t.raw("line_commands"), t.menu_dishes)
+
+
+def answer_requests(spark: SparkSession, folder: str, target: str | None = None, commands: str | None = None) -> DataFrame:
+    """Place the batch and write, beside all that placements add, the response that each request's sender gets.
+
+    The responses to new requests are stored under their keys, so a retry in a later batch gets the same one again.
+    """
+    p = placement(spark, folder, commands=commands)
+    return stored(target or run_folder(spark, "answers"), {"answers": p.answers, **placement_frames(p)})["answers"]

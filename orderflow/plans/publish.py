@@ -107,24 +107,8 @@ def order_documents(orders: DataFrame, customers: DataFrame, lines: DataFrame) -
     Money is a JSON number, times are UTC ISO text with milliseconds, and a null
     email is kept as an explicit null.
     """
-    d = V.order_details(orders, customers, lines)
-    doc = F.struct(
-        F.col("id").alias("id"), F.col("order_number").alias("orderNumber"),
-        F.col("customer_id").alias("customerId"), F.col("status").alias("status"),
-        F.col("total_amount").alias("totalAmount"), F.col("item_count").alias("itemCount"),
-        F.col("created_at").alias("createdAt"), F.col("updated_at").alias("updatedAt"),
-        F.struct(
-            F.col("customer.id").alias("id"), F.col("customer.name").alias("name"),
-            F.col("customer.email").alias("email"), F.col("customer.phone").alias("phone"),
-            F.col("customer.created_at").alias("createdAt"), F.col("customer.updated_at").alias("updatedAt"),
-        ).alias("customer"),
-        F.transform("items", lambda i: F.struct(
-            i["id"].alias("id"), i["item_name"].alias("itemName"), i["quantity"].alias("quantity"),
-            i["unit_price"].alias("unitPrice"), i["total_price"].alias("totalPrice"),
-        )).alias("items"),
-    )
-    options = {"ignoreNullFields": "false", "timestampFormat": T.ISO_MILLIS, "timeZone": "UTC"}
-    return d.select(F.col("id").alias("order_id"), F.to_json(doc, options).alias("document"))
+    return V.order_details(orders, customers, lines).select(F.col("id").alias("order_id"),
+                                                            F.to_json(V.order_document(), V.DOCUMENT_OPTIONS).alias("document"))
 
 
 def export_order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

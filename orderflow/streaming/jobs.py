@@ -21,6 +21,7 @@ import json
 import uuid
 from collections.abc import Callable
 from decimal import Decimal
+from itertools import groupby
 from zoneinfo import ZoneInfo
 
 import pandas as pd
@@ -298,12 +299,14 @@ def stream_order_intake(spark: SparkSession, folder: str, checkpoint: str | None
     def fn(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        newest = batch.agg(F.max("created_at")).collect()[0][0]
         claimed = read_batches(spark, paths["request_keys"], before_batch=batch_id)
-        keys = t.request_keys
+        keys = t.request_keys.withColumn("expires_at", F.lit(None).cast("timestamp"))
         if claimed is not None:
-            cutoff = T.ts_literal(T.parse_instant(newest)) - F.expr(f"INTERVAL {config.KEY_LIFETIME_SECONDS} SECONDS")
-            keys = keys.unionByName(claimed.drop("batch").where(F.col("created_at") >= cutoff))
+            # Each request is held against its own key's time; keys that no request of the batch can meet are left out.
+            lifetime = F.expr(f"INTERVAL {config.KEY_LIFETIME_SECONDS} SECONDS")
+            oldest = T.ts_literal(T.parse_instant(batch.agg(F.min("created_at")).collect()[0][0]))
+            keys = keys.unionByName(claimed.drop("batch").withColumn("expires_at", F.col("created_at") + lifetime)
+                                    .where(F.col("expires_at") >= oldest))
         p = I.place_orders(batch, earlier("patrons", t.patrons, batch_id), t.staff_members, keys,
                            earlier("food_orders", t.food_orders.select(*TABLE_SCHEMAS["food_orders"].names), batch_id),
                            channel)
@@ -572,7 +575,7 @@ def publish_from_rollups(spark: SparkSession, output: str, roll_path: dict, staf
 
 # ---------------------------------------------------------------- late orders
 
-_EPISODE_SCHEMA = "order_id string, status string, entered_us long, ended_us long, target_s int"
+_EPISODE_SCHEMA = "order_id string, status string, entered_us long, ended_us long, target_s int, settled boolean"
 _EVENTS_STATE = "events string"
 _TIMED = {s: secs for s, secs in config.TARGET_SECONDS.items() if secs > 0}
 _POSITION = {s: i for i, s in enumerate(config.STATUSES, start=1)}
@@ -584,26 +587,34 @@ def order_episodes(events: dict) -> list[tuple]:
     An episode starts at each event entering a status with a target and ends at
     the earliest event, at or after it, whose status is later in the lifecycle.
     """
-    out = []
-    for status, start in {(s, t) for s, t in events.values() if s in _TIMED}:
-        later = [t for s, t in events.values() if _POSITION.get(s, 0) > _POSITION[status] and t >= start]
-        out.append((status, start, min(later) if later else None, _TIMED[status]))
+    # From the latest event back, the earliest end met so far for each status.
+    out, ends = [], {}
+    for at, same_time in groupby(sorted(events.values(), key=lambda e: e[1], reverse=True), key=lambda e: e[1]):
+        entered = {status for status, _ in same_time}
+        furthest = max((_POSITION.get(status, 0) for status in entered))
+        ends |= {status: at for status in _TIMED if _POSITION[status] < furthest}
+        out += [(status, at, ends.get(status), _TIMED[status]) for status in entered if status in _TIMED]
     return out
 
 
 def _track_episodes(key, pdfs, state):
-    """Hold each order's events in the state store and re-emit its episodes whenever it gets new events."""
+    """Hold each order's events in the state store and re-emit its episodes whenever it gets new events.
+
+    An episode is ``settled`` if it had ended before: it was judged then, and later events can only end it earlier.
+    """
     events = json.loads(state.get[0]) if state.exists else {}
+    settled = {(status, start) for status, start, end, _ in order_episodes(events) if end is not None}
     for pdf in pdfs:
         for row in pdf.itertuples(index=False):
             events[row.id] = (row.to_status, int(row.t))
     state.update((json.dumps(events),))
     order_id = key[0]
-    rows = [{"order_id": order_id, "status": s, "entered_us": start, "ended_us": end, "target_s": target}
+    rows = [{"order_id": order_id, "status": s, "entered_us": start, "ended_us": end, "target_s": target,
+             "settled": (s, start) in settled}
             for s, start, end, target in order_episodes(events)]
     # A row without status keeps the order's version when it has no timed episode, and its newest event time.
     rows.append({"order_id": order_id, "entered_us": max(t for _, t in events.values())})
-    yield typed_frame(rows, ["order_id", "status", "entered_us", "ended_us", "target_s"],
+    yield typed_frame(rows, ["order_id", "status", "entered_us", "ended_us", "target_s", "settled"],
                       {"entered_us": "Int64", "ended_us": "Int64", "target_s": "Int32"})
 
 
@@ -642,10 +653,11 @@ def _is_late(now_us: Column) -> Column:
 def advance_flags(spark: SparkSession, batch: DataFrame, batch_id: int, output: str) -> None:
     """Flag the episodes that are late by the newest event so far and were not flagged before.
 
-    Only open episodes, those of orders in the kitchen, are carried from one micro-batch to the next.
+    Only open episodes, those of orders in the kitchen, are carried from one micro-batch to the next. Settled ones
+    were flagged, if late, when they ended.
     """
     keys = ["order_id", "status", "entered_us"]
-    episodes = batch.where(F.col("status").isNotNull())
+    episodes = batch.where("status IS NOT NULL AND NOT settled").drop("settled")
     newest = batch.agg(F.max("entered_us")).collect()[0][0] or 0
     if batch_id == 0:
         rows = episodes.withColumn("flagged", F.lit(False))

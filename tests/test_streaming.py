@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -99,6 +100,51 @@ def test_late_flags_advance_without_news(spark, folders):
     assert [(r.order_id, r.batch) for r in spark.read.parquet(f"{out}/flags").collect()] == [(uid(3, 1), 1)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (0, 3, 1, 4, 2)])
+def test_late_episodes_are_flagged_once(spark, folders, order):
+    """Each event is a micro-batch of its own, in order and late: an ended episode stays flagged when more follow."""
+    data, ck, out = folders
+    at = dt.datetime(2026, 12, 31, 12, 0, tzinfo=dt.timezone.utc)
+    log = [(1, "CONFIRMED", 0), (1, "PREPARING", 20), (1, "READY", 60), (2, "CONFIRMED", 61), (1, "COMPLETED", 90)]
+    for n in order:
+        order_no, status, minutes = log[n]
+        frame(spark, "status_log", [(uid(5, n), uid(3, order_no), None, status, None, at + dt.timedelta(minutes=minutes))]) \
+            .coalesce(1).write.mode("append").parquet(f"{data}/status_log")
+    S.stream_late_orders(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    flags = [(r.order_id, r.status) for r in spark.read.parquet(f"{out}/flags").collect()]
+    assert len(flags) == len(set(flags)) and set(flags) >= {(uid(3, 1), s) for s in ("CONFIRMED", "PREPARING", "READY")}
+
+
+def test_an_order_with_very_many_events_takes_seconds(spark):
+    at = dt.datetime(2026, 12, 31, 12, 0, tzinfo=dt.timezone.utc)
+    events = spark.range(100_000).selectExpr(
+        "concat('e', id) AS id", f"'{uid(3, 1)}' AS order_id", "if(id % 2 = 0, 'PREPARING', 'READY') AS to_status",
+        "timestamp_micros(unix_micros(timestamp'2026-12-01') + id * 1000000) AS created_at")
+    started = time.monotonic()
+    assert V.late_episodes(events, at).count() == 50_000
+    held = {str(n): ("READY" if n % 2 else "PREPARING", n) for n in range(100_000)}
+    assert len(S.order_episodes(held)) == 100_000
+    assert time.monotonic() - started < 30
+
+
+def test_retries_are_held_against_their_own_time(spark, small, folders):
+    """A key is used at 0 h; then its retry at 1 h arrives together with another request at 30 h."""
+    data, ck, out = folders
+    t = Tables(spark, small)
+    for name in TABLES:
+        if name != "order_requests":
+            t.raw(name).coalesce(1).write.parquet(f"{data}/{name}")
+    boss = t.staff_members.where("role = 'ADMIN'").first().id
+    at = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up requests.
+    body = '{"customer": {"name": "Guest", "phone": "9111111111"}, "items": [{"itemName": "A", "quantity": 1, "unitPrice": 1}]}'
+    for batch in ([("r1", 1, "k", 0)], [("r2", 2, "k", 1), ("r3", 3, None, 30)], [("r4", 4, "k", 31)]):
+        rows = [(i, seq, key, body, boss, at + dt.timedelta(hours=hours)) for i, seq, key, hours in batch]
+        frame(spark, "order_requests", rows).coalesce(1).write.mode("append").parquet(f"{data}/order_requests")
+    got = S.stream_order_intake(spark, data, checkpoint=ck, output=out, max_files_per_trigger=1)
+    assert {r.request_id: r.outcome for r in got.collect()} == {"r1": "NEW", "r2": "REPLAY", "r3": "NEW", "r4": "NEW"}
+
+
 def test_dashboard_equals_batch_over_many_batches(spark, small, folders):
     from orderflow.plans import dashboard
 
