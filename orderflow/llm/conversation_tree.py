@@ -27,6 +27,7 @@ SKETCH_PIECE = 1 << 20
 SKETCH_TASKS = 32
 # Ids of conversations that end at one node are joined in pieces of this range before they are hashed in order.
 ID_RANGE = 1 << 14
+MOST_COMMON = 1000
 
 PREFIXES = "conv_id long, depth long, prefix binary, parent binary, words long, last boolean"
 
@@ -123,6 +124,18 @@ def _screened(prefixes: DataFrame) -> DataFrame:
                            ((F.col("depth") > 1) & counted_once("parent")).alias("parent_alone"))
 
 
+def _with_nodes(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their ``prefix`` in ``nodes``.
+
+    A prefix may belong to all conversations. Those with over a thousandth of the rows are a thousand at most, so they
+    are broadcast; no other one fills a task.
+    """
+    common = F.col("n_convs") * MOST_COMMON > (nodes.agg(F.sum("n_convs")).first()[0] or 0)
+    few = F.broadcast(nodes.where(common))
+    return rows.join(few, "prefix").unionByName(
+        rows.join(few.select("prefix"), "prefix", "left_anti").join(nodes.where(~common), "prefix"))
+
+
 def _end_digests(ends: DataFrame) -> DataFrame:
     """``prefix`` and ``ends_sha256``, the digest of the ids (``conv_id``) that end there: ascending, comma-joined.
 
@@ -176,12 +189,13 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     groups = saved(groups, "shared-prefixes")
     children = (groups.select("parent").union(first_alone.select("parent")).where("parent IS NOT NULL")
                 .groupBy(F.col("parent").alias("prefix")).agg(F.count("*").alias("n_children")))
-    nodes = groups.select("prefix", "n_convs", "first").join(children, "prefix", "left").fillna(0, ["n_children"])
+    nodes = saved(groups.select("prefix", "n_convs", "first").join(children, "prefix", "left")
+                  .fillna(0, ["n_children"]), "shared-nodes")
 
     # Sums over subtrees without walking them: a node's figures count with its first conversation, and what a
     # conversation has from some depth on counts for the node there.
     columns = ["conv_id", "depth", "prefix", "words", "last", "alone"]
-    placed = maybe_shared.select(columns).join(nodes, "prefix").select(*columns, "first", "n_convs", "n_children")
+    placed = _with_nodes(maybe_shared.select(columns), nodes).select(*columns, "first", "n_convs", "n_children")
     placed = placed.unionByName(first_alone.select(*columns, F.col("conv_id").alias("first"), F.lit(1).alias("n_convs"),
                                                    (~F.col("last")).cast("long").alias("n_children")))
     own = F.col("first") == F.col("conv_id")

@@ -24,6 +24,7 @@ SYMBOLS = 128
 UNKNOWN = "und"
 SLICE = 1 << 20
 TOGETHER = 128
+TRIPLES = 4096
 
 
 @cache
@@ -59,17 +60,17 @@ def triples(text: str) -> np.ndarray:
 
 def bundles(texts: list[str]) -> np.ndarray:
     """The summed triple vectors of each text."""
-    codes = [triples(text) for text in texts]
-    counts = np.zeros(SYMBOLS ** 3, bool)
-    for own in codes:
-        counts[own] = True
-    known = np.flatnonzero(counts)
-    place = np.zeros(SYMBOLS ** 3, np.int32)
-    place[known] = np.arange(len(known))
+    counted = [np.unique(triples(text), return_counts=True) for text in texts]
+    known = np.unique(np.concatenate([codes for codes, _ in counted]))
     out = np.zeros((len(texts), DIMENSIONS), np.float64)
-    table = np.stack([np.bincount(place[own], minlength=len(known)) for own in codes]).astype(np.float32)
-    for start in range(0, len(known), 4096):
-        out += table[:, start:start + 4096] @ triple_vectors(known[start:start + 4096])
+    # Long texts in a large script have very many triples, so only a few of these are spelt out at a time.
+    for start in range(0, len(known), TRIPLES):
+        part = known[start:start + TRIPLES]
+        table = np.zeros((len(texts), len(part)), np.float32)
+        for row, (codes, counts) in zip(table, counted):
+            own = slice(*np.searchsorted(codes, (part[0], part[-1] + 1)))
+            row[np.searchsorted(part, codes[own])] = counts[own]
+        out += table @ triple_vectors(part)
     return out
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm.tables import nested, read_table, text_of, words_of
+from orderflow.llm.tables import nested, read_table, saved, text_of, words_of
 
 WINDOW = 8
 
@@ -101,12 +101,28 @@ def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     return counts.agg(*figures).select(F.inline(F.array(*rows)))
 
 
+def stored_ledger(docs: DataFrame) -> DataFrame:
+    """The ledger without the texts, by ``doc_id``, written once. Policies and ablations then read only this table."""
+    ledger = quality_ledger(docs.select("doc_id", "text"))
+    return saved(ledger.select("doc.doc_id", *[c for c in ledger.columns if c != "doc"]), "quality-ledger")
+
+
+def judged(ledger: DataFrame, policy: str) -> DataFrame:
+    """The ledger's rows with the base rules' and the policy's verdict.
+
+    ``only_rule`` names the rule without which a document would pass the policy, if there is one.
+    """
+    of_policy = F.col("failed").bitwiseAND(F.lit(policy_mask(policy)))
+    names = F.create_map(*[F.lit(x) for bit, rule in enumerate(RULES) for x in (1 << bit, rule)])
+    return ledger.select("*", fails("base").alias("base_failed"), (~fails("base") & ~fails(policy)).alias("kept"),
+                         F.when(F.bit_count(of_policy) == 1, names[of_policy.cast("int")]).alias("only_rule"))
+
+
 def judge_documents(spark: SparkSession, folder: str, policy: str = "v1") -> DataFrame:
     """Quality measurements and verdict for every document."""
-    ledger = quality_ledger(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return ledger.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         fails("base").alias("base_failed"), (~fails("base") & ~fails(policy)).alias("kept"),
-                         "failed", "n_lines")
+    return judged(stored_ledger(read_table(spark, folder, "documents")), policy).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "failed", "n_lines", "only_rule")
 
 
 def keep_good_documents(docs: DataFrame, policy: str = "v1") -> DataFrame:

@@ -203,16 +203,30 @@ def scan_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with every secret's text replaced by a mask, wherever the text repeats it.
+    """The rows of ``docs`` with a mask in place of every secret found, and of its value wherever the text repeats it.
 
-    ``n_chars`` follows the new text, if the table has it. Rows without secrets stay as they are.
+    Secrets that overlap or touch become one mask, so no character of any is left. ``n_chars`` follows the new text,
+    if the table has it. Rows without secrets stay as they are.
     """
-    found = find_secrets(docs)
-    values = F.expr("array_sort(array_distinct(transform(spans, s -> s.value)), "
-                    "(a, b) -> length(b) - length(a))")
-    masked = F.aggregate("values", F.col("doc.text"), lambda text, value: F.replace(text, value, F.lit(MASK)))
-    rows = found.select("doc", values.alias("values")).select(
-        "doc", F.when(F.size("values") > 0, masked).alias("masked"))
+    found = find_secrets(docs).select(
+        "doc", "spans", F.expr("array_distinct(transform(spans, s -> s.value))").alias("values"))
+    # How far the spans before each block of spans reach.
+    reaches = found.select("doc", "spans", F.array_sort(
+        "values", lambda a, b: F.length(b) - F.length(a)).alias("values"), F.expr(f"""
+        aggregate(sequence(0, size(spans) div {BLOCK}), array(0), (a, b) -> array_append(a, greatest(element_at(a, -1),
+            array_max(transform(slice(spans, b * {BLOCK} + 1, {BLOCK}), s -> s.end)))))""").alias("blocks"))
+    reached = reaches.select("doc", "values", "spans", F.expr(f"""
+        transform(spans, (s, i) -> greatest(blocks[i div {BLOCK}],
+            array_max(transform(slice(spans, i div {BLOCK} * {BLOCK} + 1, i % {BLOCK}), x -> x.end))))""").alias("reach"),
+        F.element_at("blocks", -1).alias("last"))
+    # The text before each mask, and that after the last one.
+    gaps = reached.select("doc", "values", F.concat(F.expr("""
+        transform(filter(arrays_zip(spans, reach), (x, i) -> i = 0 OR x.spans.start > x.reach),
+            x -> substring(doc.text, x.reach + 1, x.spans.start - x.reach))"""),
+        F.array(F.expr("substring(doc.text, last + 1)"))).alias("gaps"))
+    cleaned = F.transform("gaps", lambda gap: F.aggregate(
+        "values", gap, lambda text, value: F.replace(text, value, F.lit(MASK))))
+    rows = gaps.select("doc", F.when(F.size("values") > 0, F.array_join(cleaned, MASK)).alias("masked"))
     changed = {"text": F.coalesce("masked", "doc.text")}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("masked").isNull(), F.col("doc.n_chars")).otherwise(

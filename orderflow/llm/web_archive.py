@@ -68,8 +68,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The records of an archive, put together again.
 
     ``record`` is the whole record as bytes; ``payload`` is the page's, for revisits too. The other columns come from
-    the header, but for ``payload_bytes`` and ``payload_digest``, which are measured. Reading fails if a payload does
-    not have the digest it is stored under, or a record has another one in its header.
+    the header, but for ``payload_bytes``, ``payload_digest`` and ``record_bytes``, which are measured. Reading fails if
+    a payload does not have the digest it is stored under, or a record has another one, or another length, in its
+    header.
     """
     store = spark.read.schema("sha256 string, payload binary").parquet(f"{path}/payloads").select(
         F.when(F.sha2("payload", 256) == F.col("sha256"), F.col("sha256"))
@@ -87,16 +88,22 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     parts = F.when(kind == "response", F.concat(F.col("header").cast("binary"), "payload")).otherwise(
         F.col("header").cast("binary"))
     stated = field("WARC-Payload-Digest", "sha1:([A-Z2-7]+)")
-    return records.join(store, "sha256").select(
+    record = F.concat(parts, F.lit(END + END).cast("binary"))
+    # Up to the first empty line stands the record's own header, which tells the length of what follows it.
+    own_header = F.octet_length(F.substring_index("header", END + END, 1)) + len(END + END)
+    length = own_header + F.regexp_extract("header", "\r\nContent-Length: ([0-9]+)\r\n\r\n", 1).cast("int") + len(END + END)
+    return records.join(store, "sha256").withColumn("record", record).select(
         field("WARC-Record-ID", page).cast("long").alias("page_id"), field("WARC-Target-URI").alias("url"),
         "payload_bytes", F.when(stated == F.col("payload_digest"), stated).otherwise(
             F.raise_error(F.lit("a record's payload is not the one in its header"))).alias("payload_digest"),
         kind.alias("record_type"), field("WARC-Refers-To", page).cast("long").alias("refers_to"), "payload",
-        F.concat(parts, F.lit(END + END).cast("binary")).alias("record"))
+        "record", F.when(F.octet_length("record") == length, length)
+        .otherwise(F.raise_error(F.lit("a record does not have the length in its header"))).alias("record_bytes"))
 
 
 def archive_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Archive all pages (default: in a new shared folder) and list the records read back from the archive."""
     path = target or run_folder(spark, "web-archive")
     write_archive(read_table(spark, folder, "pages"), path)
-    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_archive(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+                                            "record_bytes")
