@@ -11,13 +11,14 @@ import orderflow.plans.insights as insights
 import orderflow.plans.intake as intake
 import orderflow.plans.outbox as outbox
 import orderflow.plans.quality as quality
+import orderflow.plans.search as search
 import orderflow.plans.views as views
 from orderflow.reference_sql import reference_sql
 
 from helpers import duck_rows, spark_rows
 
 JOBS = {}
-for module in (dashboard, views, quality, intake, outbox, insights):
+for module in (dashboard, views, quality, intake, outbox, insights, search):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
