@@ -9,6 +9,7 @@ from orderflow import config
 from orderflow.functions import money
 from orderflow.functions import rules as R
 from orderflow.functions import time as T
+from orderflow.operators.analytics import order_totals
 from orderflow.operators.common import attach_scalar
 from orderflow.operators.quality import status_command_error, with_role
 
@@ -39,6 +40,43 @@ def customer_profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame)
         F.col("_best.item_name").alias("favourite_dish"))
 
 
+def customer_retention(orders: DataFrame, lines: DataFrame, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    """By the month of customers' first order (``cohort``): who ordered again so many months later, and for how much.
+
+    Cancelled orders don't count. Orders are summed per customer and month before customers meet their first month, so a
+    customer with a large share of all orders is spread over many tasks.
+    """
+    day = T.local_day("created_at", tz)
+    totals = order_totals(orders.where(F.col("status") != "CANCELLED"), lines).select(
+        F.col("id").alias("_oid"), (F.year(day) * 12 + F.month(day) - 1).alias("_month"), "total_amount")
+    months = orders.select("id", "customer_id").join(totals, F.col("id") == F.col("_oid")).groupBy(
+        "customer_id", "_month").agg(F.count("*").alias("orders"), F.sum("total_amount").alias("revenue"))
+    first = months.groupBy(F.col("customer_id").alias("_cid")).agg(F.min("_month").alias("_first"))
+    seen = months.join(first, months["customer_id"].eqNullSafe(first["_cid"])).groupBy(
+        "_first", (F.col("_month") - F.col("_first")).cast("int").alias("months_later")).agg(
+        F.count("*").alias("active"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    sizes = first.groupBy(F.col("_first").alias("_cohort")).agg(F.count("*").alias("cohort_size"))
+    cohort = F.concat_ws("-", F.floor(F.col("_first") / 12).cast("string"),
+                         F.lpad((F.col("_first") % 12 + 1).cast("string"), 2, "0"))
+    return seen.join(sizes, seen["_first"] == sizes["_cohort"]).select(
+        cohort.alias("cohort"), "months_later", "cohort_size", "active", "orders",
+        F.col("revenue").cast(money.SUM_TYPE).alias("revenue"))
+
+
+def changes_after_closing(orders: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Orders with lines added after they were completed or cancelled, and what these lines add to the takings."""
+    finished = events.where(F.col("to_status").isin("COMPLETED", "CANCELLED")).groupBy(
+        F.col("order_id").alias("_fid")).agg(F.min("created_at").alias("finished_at"))
+    late = F.col("created_at") > F.col("finished_at")
+    total = money.line_total()
+    changed = lines.join(finished, lines["order_id"] == finished["_fid"]).groupBy("order_id", "finished_at").agg(
+        F.max(F.when(late, F.col("created_at"))).alias("last_added_at"), F.count_if(late).alias("lines_added"),
+        F.sum(F.when(late, total)).alias("amount_added"), F.sum(total).alias("total_amount")).where("lines_added > 0")
+    return changed.join(orders.select("id", "status"), F.col("order_id") == F.col("id")).select(
+        "order_id", "status", "finished_at", "last_added_at", "lines_added",
+        *[F.col(c).cast(money.SUM_TYPE).alias(c) for c in ("amount_added", "total_amount")])
+
+
 def dish_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every two dishes ordered together, with how many times likelier that is than chance (``lift``).
 

@@ -1,4 +1,4 @@
-"""Jobs on regulars, dish pairs, demand, staff activity and queues over the tables of a folder."""
+"""Jobs on regulars, late changes, dish pairs, demand, staff activity and queues over the tables of a folder."""
 
 from __future__ import annotations
 
@@ -19,6 +19,19 @@ def customer_profiles(spark: SparkSession, folder: str) -> DataFrame:
                                t.distinct("order_lines", "id", "order_id", "item_name", "quantity", "unit_price"))
 
 
+def customer_retention(spark: SparkSession, folder: str, tz: str = config.DEFAULT_TZ) -> DataFrame:
+    t = Tables(spark, folder)
+    return N.customer_retention(t.distinct("food_orders", "id", "customer_id", "status", "created_at"),
+                                t.distinct("order_lines", "id", "order_id", "quantity", "unit_price"), tz)
+
+
+def changes_after_closing(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return N.changes_after_closing(t.distinct("food_orders", "id", "status"),
+                                   t.distinct("order_lines", "id", "order_id", "quantity", "unit_price", "created_at"),
+                                   t.raw("status_log"))
+
+
 def dish_pairs(spark: SparkSession, folder: str) -> DataFrame:
     # Dishes and orders count once, so repeated rows need no collapsing first.
     t = Tables(spark, folder)
