@@ -100,9 +100,9 @@ class Shard:
         return (self.ends[number - 1] if number else 0), self.ends[number]
 
     def find(self, key: int) -> np.ndarray | None:
-        """The ids of the first document with this key, or None."""
+        """The ids of the first document with this key, or None. A fingerprint may be another key's, so keys decide."""
         number = self.index.find(key)
-        return None if number is None else self.ids[slice(*self.span(number))]
+        return None if number is None or self.keys[number] != key else self.ids[slice(*self.span(number))]
 
 
 @lru_cache(maxsize=1)
@@ -167,7 +167,8 @@ def look_up(spark: SparkSession, path: str, keys: Iterable[int]) -> dict[int, np
     found = {}
     for row in spark.read.schema(SHARD_SCHEMA).parquet(path).where(near).toLocalIterator():
         shard = Shard(row.asDict())
-        found.update({k: ids for k in wanted - found.keys() if (ids := shard.find(k)) is not None})
+        found.update({k: ids for k in wanted - found.keys()
+                      if row.first_key <= k <= row.last_key and (ids := shard.find(k)) is not None})
     return found
 
 
