@@ -178,6 +178,20 @@ def validate_order_requests(requests: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- shared request facts
 
 
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """The customers under each ``key`` by which a request can name them: their id and their stripped phone."""
+    keys = F.array(F.concat(F.lit("id:"), F.col("id")), F.concat(F.lit("phone:"), strip_ws(F.col("phone"))))
+    return customers.select(F.explode(F.array_compact(keys)).alias("key"), *customers.columns)
+
+
+def named_customers(requests: DataFrame) -> DataFrame:
+    """The distinct ``key`` of every customer that the requests may mean (see ``customer_keys``)."""
+    v = F.col("_v")
+    keys = F.array(F.concat(F.lit("id:"), json_string(json_value(v, "$.customer.id"))),
+                   F.concat(F.lit("phone:"), strip_ws(json_string(json_value(v, "$.customer.phone")))))
+    return parse_bodies(requests).select(F.explode(F.array_compact(keys)).alias("key")).distinct()
+
+
 def request_facts(requests: DataFrame, staff: DataFrame, customers: DataFrame) -> DataFrame:
     """Per request: role, validation, usable key, body hash, customer fields and whether a given id exists."""
     p = parse_bodies(requests).withColumn("issues", request_issues(F.col("_v")))

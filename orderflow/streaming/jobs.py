@@ -38,7 +38,7 @@ from orderflow.operators import outbox as O
 from orderflow.operators import views as V
 from orderflow.operators.common import attach_scalar
 from orderflow.operators.lifecycle import build_messages
-from orderflow.session import run_folder
+from orderflow.session import materialize, run_folder
 from orderflow.sources.schemas import TABLE_SCHEMAS
 from orderflow.sources.sinks import path_exists, write_new_folder
 from orderflow.sources.tables import Tables, table_path
@@ -280,21 +280,40 @@ def current_status(spark: SparkSession, folder: str, output: str) -> DataFrame:
 # ---------------------------------------------------------------- intake
 
 
+CUSTOMER_SHELVES = 32
+
+
 def stream_order_intake(spark: SparkSession, folder: str, checkpoint: str | None = None, output: str | None = None,
                         max_files_per_trigger: int | None = None, channel: str = "whatsapp") -> DataFrame:
     """Place orders continuously; keys claimed by the stream are held for 24 hours of request time.
 
     Each micro-batch runs the batch placement against the starting tables plus
-    everything earlier batches appended (patrons, orders for numbering, keys).
+    everything earlier batches appended. Customers are laid out on shelves by id
+    and phone, and the last order number is kept, so a micro-batch reads the
+    shelves that its requests name and neither all customers nor all orders.
     """
     checkpoint, output = _folders(spark, "order_intake", checkpoint, output)
     t = Tables(spark, folder)
     paths = {name: f"{output}/{name}" for name in
              ("outcomes", "food_orders", "order_lines", "status_log", "outbox", "patrons", "request_keys")}
 
-    def earlier(name: str, base: DataFrame, batch_id: int) -> DataFrame:
-        more = read_batches(spark, paths[name], before_batch=batch_id)
-        return base if more is None else base.unionByName(more.drop("batch"))
+    shelves, numbers = f"{output}/customer_shelves", f"{output}/last_numbers"
+    shelf = F.pmod(F.xxhash64("key"), F.lit(CUSTOMER_SHELVES)).cast("int")
+
+    def shelve(customers: DataFrame, batch_id: int) -> None:
+        write_batch(I.customer_keys(customers).withColumn("shelf", shelf), shelves, batch_id, ("shelf",))
+
+    def customers_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        wanted = materialize(I.named_customers(batch).withColumn("shelf", shelf))
+        # At most as many values as there are shelves.
+        open_ = [r.shelf for r in wanted.select("shelf").distinct().collect()]
+        rows = read_batches(spark, shelves, before_batch=batch_id).where(F.col("shelf").isin(open_))
+        return materialize(rows.join(wanted.select("key"), "key", "left_semi").select(*t.patrons.columns).distinct())
+
+    # The starting state is batch -1. The folder is marked once it is whole.
+    if not path_exists(spark, f"{numbers}/_SUCCESS"):
+        shelve(t.patrons, -1)
+        write_batch(I.last_order_number(t.food_orders), numbers, -1)
 
     def fn(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -307,13 +326,15 @@ def stream_order_intake(spark: SparkSession, folder: str, checkpoint: str | None
             oldest = T.ts_literal(T.parse_instant(batch.agg(F.min("created_at")).collect()[0][0]))
             keys = keys.unionByName(claimed.drop("batch").withColumn("expires_at", F.col("created_at") + lifetime)
                                     .where(F.col("expires_at") >= oldest))
-        p = I.place_orders(batch, earlier("patrons", t.patrons, batch_id), t.staff_members, keys,
-                           earlier("food_orders", t.food_orders.select(*TABLE_SCHEMAS["food_orders"].names), batch_id),
-                           channel)
+        last = read_batches(spark, numbers, before_batch=batch_id).agg(F.max("_last").alias("_last"))
+        last = last.select(F.concat(F.lit("ORD-"), F.col("_last").cast("string")).alias("order_number"))
+        p = I.place_orders(batch, customers_of(batch, batch_id), t.staff_members, keys, last, channel)
         frames = {"outcomes": p.outcomes, "food_orders": p.orders, "order_lines": p.lines, "status_log": p.events,
                   "outbox": p.messages, "patrons": p.patrons, "request_keys": p.keys}
         for name, df in frames.items():
             write_batch(df, paths[name], batch_id)
+        shelve(p.patrons, batch_id)
+        write_batch(I.last_order_number(p.orders), numbers, batch_id)
 
     _for_each_batch(stream_table(spark, folder, "order_requests", max_files_per_trigger), fn, checkpoint)
     if not path_exists(spark, paths["outcomes"]):
