@@ -26,6 +26,9 @@ from orderflow.session import materialize
 _WS = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _STRIP_RE = re.compile(f"^[{_WS}]+|[{_WS}]+$")
 
+# Pages within so many rows are taken from the top; deeper ones are looked for by time.
+EARLY_ROWS = 10_000
+
 ORDER_COLUMNS = ("id", "order_number", "customer_id", "status", "created_at", "updated_at")
 
 
@@ -209,15 +212,32 @@ def order_timeline(events: DataFrame, orders: DataFrame, order_ids: list[str] |
     )
 
 
+def _hours_of_page(df: DataFrame, offset: int, size: int) -> tuple[DataFrame, int]:
+    """The rows of the hours that hold a page of ``df``, newest first, and how many rows come before these hours.
+
+    Rows are counted per hour, so only one row per hour of the whole history meets in one task.
+    """
+    hour = F.coalesce(F.floor(F.unix_micros("created_at") / F.lit(T.MICROS_PER_HOUR)), F.lit(-2 ** 62))
+    newer = Window.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = df.groupBy(hour.alias("hour")).agg(F.count("*").alias("n")).withColumn("upto", F.sum("n").over(newer))
+    span = hours.where((F.col("upto") > offset) & (F.col("upto") - F.col("n") < offset + size)).agg(
+        F.min("hour").alias("first"), F.max("hour").alias("last"), F.min(F.col("upto") - F.col("n")).alias("before")).first()
+    if span["first"] is None:
+        return df.limit(0), 0
+    return df.where(hour.between(span["first"], span["last"])), span["before"]
+
+
 def paginate(df: DataFrame, order: list[Column], page: int, size: int) -> DataFrame:
-    """One page of ``df`` in the given order with position, total and total_pages.
+    """One page of ``df`` in the given order, newest ``created_at`` first, with position, total and total_pages.
 
-    The page is a global top-(page × size) per partition merged once; the
-    total is a separate count joined on a constant key.
+    An early page is a global top-(page × size) per partition merged once. For
+    a deep one, counts per hour tell where it lies, and only these hours are
+    sorted. The total is a separate count joined on a constant key.
     """
     page, size = check_page(page, size)
     offset = (page - 1) * size
-    rows = df.orderBy(*order).offset(offset).limit(size)
+    near, before = _hours_of_page(df, offset, size) if offset + size > EARLY_ROWS else (df, 0)
+    rows = near.orderBy(*order).offset(offset - before).limit(size)
     w = Window.orderBy(*order)
     rows = rows.withColumn("position", (F.row_number().over(w) + F.lit(offset)).cast("bigint"))
     total = df.agg(F.count(F.lit(1)).cast("bigint").alias("total")).select(

@@ -61,7 +61,8 @@ def audit_data_quality(spark: SparkSession, folder: str, target: str | None = No
     findings = materialize(Q.audit_findings(distinct, {n: t.raw(n) for n in AUDITED}))
     frames = {"findings": findings}
     for name in AUDITED:
-        judged = Q.with_error_codes(distinct[name], name, findings)
+        # Both halves of a table come from rows that are collapsed and judged once.
+        judged = materialize(Q.with_error_codes(distinct[name], name, findings))
         columns = distinct[name].columns
         frames[f"quarantine_{name}"] = judged.select(*columns, F.explode("_codes").alias("error_code"))
         frames[f"clean_{name}"] = judged.where(F.size("_codes") == 0).select(*columns)

@@ -12,9 +12,10 @@ import pytest
 from orderflow.errors import InvalidFilter, ResourceNotFound, SchemaDrift, TargetExists
 from orderflow.operators import views as V
 from orderflow.plans import publish
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import Tables, read_table
 
 from fixtures import frame, uid
+from helpers import spark_rows
 
 T0 = dt.datetime(2026, 8, 1, 9, 30, tzinfo=dt.timezone.utc)
 D = decimal.Decimal
@@ -109,3 +110,12 @@ def test_snapshot_refuses_existing_folder(spark, small, scratch):
     assert back.count() == report["food_orders"].rows_written
     with pytest.raises(TargetExists):
         publish.write_tables(spark, small, target)
+
+
+def test_deep_pages_equal_those_from_the_top(spark, odd, monkeypatch):
+    t = Tables(spark, odd)
+    pages = [1, 2, 7, 10_000]
+    expected = [spark_rows(V.list_customers(t.patrons, page=p, size=13)) for p in pages]
+    monkeypatch.setattr(V, "EARLY_ROWS", 0)
+    assert [spark_rows(V.list_customers(t.patrons, page=p, size=13)) for p in pages] == expected
+    assert expected[2] and not expected[3]
