@@ -22,6 +22,8 @@ from orderflow.llm.tables import read_table
 from orderflow.llm.wordwise import WordwiseEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Each Python worker holds so many words with their ids, some tens of megabytes.
+REMEMBERED_WORDS = 150_000
 
 
 def tokenizer_settings(path: str | None = None) -> str:
@@ -44,7 +46,7 @@ class ForcedBoundaryBpe:
         self.inside = {token[i:i + 2] for token in bare for i in range(len(token) - 1)}
         self.tokens = {i: token for token, i in model["vocab"].items()}
         self.tokens.update({t["id"]: t["content"] for t in content["added_tokens"]})
-        self.texts = WordwiseEncoder(settings, lambda _, word: self.encode_word(word))
+        self.texts = WordwiseEncoder(settings, lambda _, word: self.encode_word(word), REMEMBERED_WORDS)
 
     def fragments(self, word: str) -> list[str]:
         """The word in parts, cut between all bytes that no token holds side by side."""

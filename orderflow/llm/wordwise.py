@@ -21,16 +21,17 @@ CLASSES = {r"\p{L}": "".join(filter(str.isalpha, LATIN)), r"\p{N}": "".join(filt
 
 
 class _Kept(dict):
-    """Results of a function by argument; forgets all when full."""
+    """Results of a function by argument; forgets all when it holds ``most``."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], most: int):
         super().__init__()
         self.function = function
+        self.most = most
 
     def __missing__(self, key: str) -> bytes:
         result = self.function(key)
         if len(key) <= LONGEST_CACHED:
-            if len(self) >= CACHED:
+            if len(self) >= self.most:
                 self.clear()
             self[key] = result
         return result
@@ -44,10 +45,10 @@ class WordwiseEncoder:
     remembered, spelt in the alphabet that stands for bytes. Special tokens' strings become their ids, as in the
     library's encoding.
 
-    The file must normalise by form C, white space and lower case, and split by a pattern, then into bytes.
+    At most ``remembered`` words of either spelling are held in memory. The file must normalise by form C, white space and lower case, and split by a pattern, then into bytes.
     """
 
-    def __init__(self, settings: str, encode_word: Callable[[Tokenizer, str], Iterable[int]]):
+    def __init__(self, settings: str, encode_word: Callable[[Tokenizer, str], Iterable[int]], remembered: int = CACHED):
         self.tokenizer = Tokenizer.from_str(settings)
         pattern = json.loads(settings)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         for name, characters in CLASSES.items():
@@ -58,9 +59,9 @@ class WordwiseEncoder:
         self.special = {t.content: self._packed([i]) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         names = sorted(map(re.escape, self.special), key=len, reverse=True)
         self.special_names = re.compile(f"({'|'.join(names)})" if names else "(?!)()")
-        self.spelt = _Kept(lambda word: self._packed(encode_word(self.tokenizer, word)))
+        self.spelt = _Kept(lambda word: self._packed(encode_word(self.tokenizer, word)), remembered)
         self.words = _Kept(lambda word: self._packed(encode_word(
-            self.tokenizer, "".join(map(self.letters.__getitem__, word)))))
+            self.tokenizer, "".join(map(self.letters.__getitem__, word)))), remembered)
 
     @staticmethod
     def _packed(ids: Iterable[int]) -> bytes:
