@@ -3,7 +3,8 @@
 A file is Parquet with a row per shard of a few megabytes. A shard holds its documents' ids end to end as raw
 little-endian numbers (16 bits where the vocabulary allows, else 32), their keys and ends, and a minimal perfect hash
 index: a seed for each small bucket of keys sends every key to a place of its own, where the number of its document and a
-fingerprint of the key are stored. A key that the shard does not hold fails the fingerprint.
+fingerprint of the key are stored. A key that the shard does not hold fails the fingerprint. A directory of the same kind
+leads from a key to its shard.
 """
 
 from __future__ import annotations
@@ -32,6 +33,10 @@ KEYS_A_BUCKET = 4
 WORD = (1 << 64) - 1
 SHARD_SCHEMA = """part int, shard int, first_key long, last_key long, n_tokens long, width int, keys array<long>,
     ends array<long>, seeds binary, places binary, fingerprints binary, ids binary"""
+# The directory's folder is named after that of the files.
+DIRECTORY = "-directory"
+DIRECTORY_ROWS = 1024
+DIRECTORY_SCHEMA = "bucket long, seeds binary, fingerprints binary, part binary, shard binary, number binary"
 
 
 def _mixed(key: int, seed: int) -> int:
@@ -99,11 +104,6 @@ class Shard:
     def span(self, number: int) -> tuple[int, int]:
         return (self.ends[number - 1] if number else 0), self.ends[number]
 
-    def find(self, key: int) -> np.ndarray | None:
-        """The ids of the first document with this key, or None. A fingerprint may be another key's, so keys decide."""
-        number = self.index.find(key)
-        return None if number is None or self.keys[number] != key else self.ids[slice(*self.span(number))]
-
 
 @lru_cache(maxsize=1)
 def _encoder(settings: str) -> WordwiseEncoder:
@@ -157,18 +157,60 @@ def write_token_files(docs: DataFrame, settings: str, path: str, end_id: int = E
      .option("compression", "zstd").parquet(path))
 
 
+def _bucket(key: int) -> int:
+    """The directory row that a key belongs to; Spark's crc32 gives the same."""
+    return zlib.crc32(str(key).encode()) % DIRECTORY_ROWS
+
+
+def write_directory(spark: SparkSession, path: str) -> None:
+    """Index all files of ``path`` together, in a table beside them that leads from a key to its shard and place there.
+
+    Each row has a perfect hash index of the keys of one bucket, with the shard and number of the first document of
+    each. It must be written anew after the files.
+    """
+    def indexed(rows: pa.Table) -> pa.Table:
+        keys = rows.column("key").to_pylist()
+        index = KeyIndex.build(dict(zip(keys, range(len(keys)))))
+        columns = {name: rows.column(name).take(pa.array(index.places)).combine_chunks().to_numpy().astype("<i4").tobytes()
+                   for name in ("part", "shard", "number")}
+        return pa.Table.from_pylist([{
+            "bucket": rows.column("bucket")[0].as_py(), "seeds": index.seeds.astype("<i8").tobytes(),
+            "fingerprints": index.fingerprints.astype("<u4").tobytes(), **columns}],
+            pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in DIRECTORY_SCHEMA.split()[2::2]]]))
+
+    documents = spark.read.schema(SHARD_SCHEMA).parquet(path).select("part", "shard", F.posexplode("keys").alias("number", "key"))
+    firsts = documents.where("key IS NOT NULL").groupBy("key").agg(
+        F.min(F.struct("part", "shard", "number")).alias("first")).select("key", "first.*")
+    bucket = F.crc32(F.col("key").cast("string").cast("binary")) % DIRECTORY_ROWS
+    (firsts.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(indexed, DIRECTORY_SCHEMA).repartitionByRange("bucket")
+     .sortWithinPartitions("bucket").write.parquet(f"{path}{DIRECTORY}"))
+
+
 def look_up(spark: SparkSession, path: str, keys: Iterable[int]) -> dict[int, np.ndarray]:
-    """The ids of some documents by doc_id, read from the shards that may hold them; absent keys are left out."""
-    wanted = set(keys)
-    ranges = [F.lit(key).between(F.col("first_key"), F.col("last_key")) for key in wanted]
-    near = F.lit(False)
-    for condition in ranges:
-        near = near | condition
+    """The ids of some documents by doc_id; absent keys are left out.
+
+    Each key takes one row of the directory (see ``write_directory``) and one shard, however many there are.
+    """
+    wanted, places = defaultdict(list), defaultdict(dict)
+    for key in set(keys):
+        wanted[_bucket(key)].append(key)
+    directory = spark.read.schema(DIRECTORY_SCHEMA).parquet(f"{path}{DIRECTORY}")
+    for row in directory.where(F.col("bucket").isin(*wanted)).toLocalIterator():
+        part, shard, number = (np.frombuffer(row[name], "<i4") for name in ("part", "shard", "number"))
+        index = KeyIndex(np.frombuffer(row.seeds, "<i8"), np.arange(len(part)), np.frombuffer(row.fingerprints, "<u4"))
+        for key in wanted[row.bucket]:
+            if (spot := index.find(key)) is not None:
+                places[int(part[spot]), int(shard[spot])][key] = int(number[spot])
+    if not places:
+        return {}
+    near = F.struct("part", "shard").isin(*[F.struct(F.lit(part), F.lit(shard)) for part, shard in places])
+    inside = F.col("part").isin(*{part for part, _ in places}) & near
     found = {}
-    for row in spark.read.schema(SHARD_SCHEMA).parquet(path).where(near).toLocalIterator():
+    for row in spark.read.schema(SHARD_SCHEMA).parquet(path).where(inside).toLocalIterator():
         shard = Shard(row.asDict())
-        found.update({k: ids for k in wanted - found.keys()
-                      if row.first_key <= k <= row.last_key and (ids := shard.find(k)) is not None})
+        # A fingerprint may be another key's, so the key itself decides.
+        found.update({key: shard.ids[slice(*shard.span(number))] for key, number in places[row.part, row.shard].items()
+                      if shard.keys[number] == key})
     return found
 
 
