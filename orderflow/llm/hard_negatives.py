@@ -209,7 +209,8 @@ def _searched(rows: DataFrame, anchors: DataFrame, blocks: tuple[int, int], same
     rows = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).alias("part"),
                        F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))).alias("slab"))
     # New names for Spark, which otherwise takes the anchors' columns for those of the rows they come from.
-    anchors = anchors.select(*[F.col(c).alias(c) for c in anchors.columns], F.pmod(F.xxhash64("vec_id"), F.lit(slabs)).cast("int").alias("slab"),
+    anchors = anchors.select(*[F.col(c).alias(c) for c in anchors.columns],
+                             F.pmod(F.xxhash64("vec_id"), F.lit(slabs)).cast("int").alias("slab"),
                              F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
     keys = ("length", "part", "slab")
     found = anchors.groupBy(*keys).cogroup(rows.groupBy(*keys)).applyInArrow(search, FOUND)

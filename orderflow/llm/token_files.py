@@ -178,12 +178,13 @@ def write_directory(spark: SparkSession, path: str) -> None:
             "fingerprints": index.fingerprints.astype("<u4").tobytes(), **columns}],
             pa.schema([("bucket", pa.int64()), *[(name, pa.binary()) for name in DIRECTORY_SCHEMA.split()[2::2]]]))
 
-    documents = spark.read.schema(SHARD_SCHEMA).parquet(path).select("part", "shard", F.posexplode("keys").alias("number", "key"))
+    documents = spark.read.schema(SHARD_SCHEMA).parquet(path).select(
+        "part", "shard", F.posexplode("keys").alias("number", "key"))
     firsts = documents.where("key IS NOT NULL").groupBy("key").agg(
         F.min(F.struct("part", "shard", "number")).alias("first")).select("key", "first.*")
     bucket = F.crc32(F.col("key").cast("string").cast("binary")) % DIRECTORY_ROWS
-    (firsts.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(indexed, DIRECTORY_SCHEMA).repartitionByRange("bucket")
-     .sortWithinPartitions("bucket").write.parquet(f"{path}{DIRECTORY}"))
+    (firsts.withColumn("bucket", bucket).groupBy("bucket").applyInArrow(indexed, DIRECTORY_SCHEMA)
+     .repartitionByRange("bucket").sortWithinPartitions("bucket").write.parquet(f"{path}{DIRECTORY}"))
 
 
 def look_up(spark: SparkSession, path: str, keys: Iterable[int]) -> dict[int, np.ndarray]:

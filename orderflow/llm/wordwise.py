@@ -45,7 +45,8 @@ class WordwiseEncoder:
     remembered, spelt in the alphabet that stands for bytes. Special tokens' strings become their ids, as in the
     library's encoding.
 
-    At most ``remembered`` words of either spelling are held in memory. The file must normalise by form C, white space and lower case, and split by a pattern, then into bytes.
+    At most ``remembered`` words of either spelling are held in memory. The file must normalise by form C, white space
+    and lower case, and split by a pattern, then into bytes.
     """
 
     def __init__(self, settings: str, encode_word: Callable[[Tokenizer, str], Iterable[int]], remembered: int = CACHED):
