@@ -84,7 +84,8 @@ def demand_forecast(menu: DataFrame, orders: DataFrame, lines: DataFrame, first_
     # What each choice would have missed by in the fortnights before; the shorter and simpler one wins a tie.
     ago = F.datediff(F.lit(first_day), F.col("day"))
     tried = known.where(ago <= TRIALS * TRIAL_DAYS).select(
-        "item_name", weekday, F.col("portions").alias("sold"), (F.ceil(ago / TRIAL_DAYS) * TRIAL_DAYS).cast("int").alias("ago"))
+        "item_name", weekday, F.col("portions").alias("sold"),
+        (F.ceil(ago / TRIAL_DAYS) * TRIAL_DAYS).cast("int").alias("ago"))
     over = expected["portions"] - tried["sold"]
     missed = F.when(over < 0, -over * F.lit(2 * share)).otherwise(over * F.lit(2 * (1 - share)))
     best = (expected.join(tried, ["ago", "item_name", "weekday"]).groupBy("weeks", "by_weekday")

@@ -107,8 +107,8 @@ def order_documents(orders: DataFrame, customers: DataFrame, lines: DataFrame) -
     Money is a JSON number, times are UTC ISO text with milliseconds, and a null
     email is kept as an explicit null.
     """
-    return V.order_details(orders, customers, lines).select(F.col("id").alias("order_id"),
-                                                            F.to_json(V.order_document(), V.DOCUMENT_OPTIONS).alias("document"))
+    return V.order_details(orders, customers, lines).select(
+        F.col("id").alias("order_id"), F.to_json(V.order_document(), V.DOCUMENT_OPTIONS).alias("document"))
 
 
 def export_order_documents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
