@@ -22,8 +22,8 @@ from orderflow.llm.tables import read_table
 from orderflow.llm.wordwise import WordwiseEncoder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Each Python worker holds so many words with their ids, some tens of megabytes.
-REMEMBERED_WORDS = 150_000
+# Each Python worker holds so many words with their ids, up to some two hundred megabytes.
+REMEMBERED_WORDS = 400_000
 
 
 def tokenizer_settings(path: str | None = None) -> str:
