@@ -25,3 +25,12 @@ def test_rollups_get_the_change_of_all_orders_in_one_row_per_key():
     changes = [row for batch in S.sum_changes(iter([held(orders, 2)]), "UTC") for row in batch.to_pylist()]
     assert [(r["rollup"], r["n"], r["amount"], r["qty"], r["revenue"]) for r in changes] == [
         ("grid", 0, Decimal("1500.00"), None, None), ("items", None, None, 1000, Decimal("1500.00"))]
+
+
+def test_episodes_of_all_orders_come_from_one_call():
+    orders = {f"o{n}": [("a", "CONFIRMED", 5, 1), ("b", "PREPARING", 9, 1), ("c", "READY", 12, 2)] for n in range(1000)}
+    found = [tuple(row.values()) for batch in S.touched_episodes(iter([held(orders, 2)])) for row in batch.to_pylist()]
+    assert len(found) == 4000
+    assert sorted(found[:4], key=lambda r: r[1] or "") == [
+        ("o0", None, 12, None, None, None), ("o0", "CONFIRMED", 5, 9, 300, True),
+        ("o0", "PREPARING", 9, 12, 1200, False), ("o0", "READY", 12, None, 600, False)]
