@@ -41,8 +41,9 @@ def _distinct(t: Tables, names) -> dict[str, DataFrame]:
 
 
 def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    # A dangling reference counts once per row id, so repeated rows need no collapsing first.
     t = Tables(spark, folder)
-    return Q.check_references(_distinct(t, AUDITED))
+    return Q.check_references({n: t.raw(n) for n in AUDITED})
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
