@@ -28,12 +28,13 @@ SNAPSHOT_TABLES = ("patrons", "food_orders", "order_lines", "status_log", "outbo
 
 
 def snapshot_tables(spark: SparkSession, folder: str, target: str, tz: str = config.DEFAULT_TZ,
-                    rows_per_file: int = 2_000_000) -> DataFrame:
+                    rows_per_file: int = 500_000) -> DataFrame:
     """Write each table once per distinct row to ``target``, partitioned by local month of creation.
 
     Collapsing repeats and laying rows out by month share one shuffle, keyed by (month, a hash bucket of the row). A
-    month gets as many buckets as its rows fill files, so a large one is spread over many tasks. Returns one row per
-    table: rows written and number of month partitions.
+    month gets as many buckets as its rows fill files, so a large one is spread over many tasks. A task collapses and
+    sorts a bucket in memory, so files are kept small. Returns one row per table: rows written and number of month
+    partitions.
     """
     if path_exists(spark, target):
         raise TargetExists(f"{target} already exists; snapshots always go to a new folder")
