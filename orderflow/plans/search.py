@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import views as V
-from orderflow.session import run_folder
+from orderflow.operators.common import union_all
+from orderflow.session import materialize, run_folder
 from orderflow.sources.sinks import path_exists
 from orderflow.sources.tables import Tables
 
@@ -27,7 +28,7 @@ CUSTOMER = "id string, name string, email string, phone string, created_at times
 ORDER = ("id string, order_number string, customer_id string, status string, created_at timestamp, "
          "updated_at timestamp")
 INDEX_SCHEMAS = {
-    "order_pieces": "piece string, id string, customer_id string",
+    "order_pieces": "piece string, id string",
     "customer_pieces": "piece string, id string, of_order boolean",
     "counts": "piece string, kind string, n long",
     "orders": ORDER,
@@ -45,7 +46,7 @@ def pieces(text: Column) -> Column:
 
 
 def order_pieces(orders: DataFrame) -> DataFrame:
-    return orders.select(F.explode(pieces(F.col("order_number"))).alias("piece"), "id", "customer_id")
+    return orders.select(F.explode(pieces(F.col("order_number"))).alias("piece"), "id")
 
 
 def customer_pieces(customers: DataFrame) -> DataFrame:
@@ -73,6 +74,8 @@ def add_to_index(spark: SparkSession, index: str, orders: DataFrame, customers:
 
     write("orders", orders)
     write("customers", customers)
+    # From here on the batch is read as written, and not worked out again for each table.
+    orders, customers = (_read(spark, index, name).where(F.col("batch") == batch) for name in ("orders", "customers"))
     write("customer_orders", orders)
     write("order_pieces", order_pieces(orders))
     write("customer_pieces", customer_pieces(customers))
@@ -136,26 +139,31 @@ def find_orders(spark: SparkSession, index: str, term: str) -> DataFrame:
 def piece_counts(spark: SparkSession, index: str) -> DataFrame:
     """For each piece of three characters, the ``orders`` and ``customers`` that have it, as they are now.
 
-    An order with a piece in its customer's name or phone is counted with the customer, so orders are never multiplied
-    by the pieces of their customers.
+    An order has the pieces of its number and of its customer's name and phone. Those of the customer are counted with
+    the customer, and those that only the number has are told apart within the row, so no pieces are joined.
     """
-    def now(name: str, rows: str) -> DataFrame:
-        newest = _read(spark, index, rows).groupBy("id").agg(F.max("batch").alias("batch"))
-        return _read(spark, index, name).where(F.length("piece") == PIECE).join(newest, ["id", "batch"], "left_semi")
+    def now(name: str) -> DataFrame:
+        rows = _read(spark, index, name)
+        columns = [c for c in rows.columns if c not in ("id", "batch", "shelf")]
+        return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("id", "row.*")
 
-    of_customers = now("customer_pieces", "customers")
-    orders = _read(spark, index, "orders").groupBy("id").agg(F.max_by("customer_id", "batch").alias("customer_id"))
-    known = _read(spark, index, "customers").select(F.col("id").alias("customer_id")).distinct()
+    def whole(text: str) -> Column:
+        return F.filter(F.coalesce(pieces(F.col(text)), F.array().cast("array<string>")), lambda p: F.length(p) == PIECE)
+
+    customers = materialize(now("customers").select("id", F.array_union(whole("name"), whole("phone")).alias("shown"),
+                                                    whole("email").alias("email")))
+    orders = materialize(now("orders").select("customer_id", whole("order_number").alias("number")))
     placed = orders.groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("placed"))
-    by_customer = of_customers.join(placed, "id", "left").select(
-        "piece", F.when(F.col("of_order"), F.coalesce("placed", F.lit(0))).otherwise(0).alias("orders"),
-        F.lit(1).alias("customers"))
-    counted = of_customers.where("of_order").select(F.col("id").alias("customer_id"), "piece")
-    by_number = (now("order_pieces", "orders").join(known, "customer_id", "left_semi")
-                 .join(counted, ["customer_id", "piece"], "left_anti").select(
-                     "piece", F.lit(1).cast("long").alias("orders"), F.lit(0).alias("customers")))
-    return by_customer.unionByName(by_number).groupBy("piece").agg(
-        F.sum("orders").cast("long").alias("orders"), F.sum("customers").cast("long").alias("customers"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    known = customers.join(placed, "id", "left").withColumn("placed", F.coalesce("placed", none))
+    parts = [
+        known.select(F.explode("shown").alias("piece"), F.col("placed").alias("orders"), one.alias("customers")),
+        known.select(F.explode(F.array_except("email", "shown")).alias("piece"), none.alias("orders"),
+                     one.alias("customers")),
+        orders.join(customers.select(F.col("id").alias("customer_id"), "shown"), "customer_id").select(
+            F.explode(F.array_except("number", "shown")).alias("piece"), one.alias("orders"), none.alias("customers"))]
+    return union_all(parts).groupBy("piece").agg(F.sum("orders").cast("long").alias("orders"),
+                                                 F.sum("customers").cast("long").alias("customers"))
 
 
 def search_index(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
