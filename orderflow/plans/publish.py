@@ -90,10 +90,11 @@ def archive_orders(spark: SparkSession, folder: str, before: str = "2026-01", tz
                        .select(F.col("id").alias("_done"), T.local_month("created_at", tz).alias("month")))
     frames = {}
     for name in ("food_orders", "order_lines", "status_log", "outbox"):
-        rows = getattr(t, name)
+        rows = t.raw(name)
         its_order = F.col("id" if name == "food_orders" else "order_id") == F.col("_done")
-        frames[f"archive_{name}"] = rows.join(done, its_order).drop("_done")
-        frames[name] = rows.join(done, its_order, "left_anti")
+        # Repeats are collapsed where the join has brought an order's rows together, so rows are moved once.
+        frames[f"archive_{name}"] = t.once(name, rows.join(done, its_order).drop("_done"))
+        frames[name] = t.once(name, rows.join(done, its_order, "left_anti"))
     written = stored(target or run_folder(spark, "order-archive"), frames,
                      partition_by={name: ["month"] for name in frames if name.startswith("archive_")})
     return union_all([
