@@ -12,6 +12,7 @@ from orderflow.functions import time as T
 from orderflow.operators.analytics import order_totals
 from orderflow.operators.common import attach_scalar
 from orderflow.operators.quality import status_command_error, with_role
+from orderflow.session import materialize
 
 
 def customer_profiles(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -80,18 +81,22 @@ def changes_after_closing(orders: DataFrame, lines: DataFrame, events: DataFrame
 def dish_pairs(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Every two dishes ordered together, with how many times likelier that is than chance (``lift``).
 
-    A dish counts once per order. Pairs are joined within an order, which holds few dishes.
+    A dish counts once per order. Orders' dishes are gathered once; each order then adds itself, its dishes and its pairs
+    to one count.
     """
     live = orders.where(F.col("status") != "CANCELLED").select(F.col("id").alias("order_id"))
-    ordered = lines.join(live, "order_id", "left_semi").select("order_id", "item_name").distinct()
-    total = ordered.select("order_id").distinct().agg(F.count(F.lit(1)).alias("_total"))
-    single = ordered.groupBy("item_name").agg(F.count(F.lit(1)).alias("_n"))
-    a = ordered.withColumnRenamed("item_name", "dish_a")
-    b = ordered.select(F.col("order_id").alias("_order"), F.col("item_name").alias("dish_b"))
-    both = a.join(b, (F.col("order_id") == F.col("_order")) & (F.col("dish_a") < F.col("dish_b"))).groupBy(
-        "dish_a", "dish_b").agg(F.count(F.lit(1)).alias("orders_both"))
-    out = both.join(single.select(F.col("item_name").alias("dish_a"), F.col("_n").alias("orders_a")), "dish_a").join(
-        single.select(F.col("item_name").alias("dish_b"), F.col("_n").alias("orders_b")), "dish_b")
+    dishes = lines.select("order_id", "item_name").join(live, "order_id", "left_semi").groupBy("order_id").agg(
+        F.collect_set("item_name").alias("_dishes"))
+    # Without dish_b a row stands for a single dish, without both for the order itself.
+    single = dishes.select("_dishes", F.explode(F.array_append("_dishes", F.lit(None))).alias("dish_a"))
+    others = F.coalesce(F.filter("_dishes", lambda dish: dish > F.col("dish_a")), F.array().cast("array<string>"))
+    counted = materialize(single.select("dish_a", F.explode(F.array_append(others, F.lit(None))).alias("dish_b")).groupBy(
+        "dish_a", "dish_b").agg(F.count(F.lit(1)).alias("_n")))
+    total = counted.where("dish_a IS NULL").agg(F.sum("_n").alias("_total"))
+    alone = counted.where("dish_a IS NOT NULL AND dish_b IS NULL")
+    both = counted.where("dish_b IS NOT NULL").withColumnRenamed("_n", "orders_both")
+    out = both.join(alone.select("dish_a", F.col("_n").alias("orders_a")), "dish_a").join(
+        alone.select(F.col("dish_a").alias("dish_b"), F.col("_n").alias("orders_b")), "dish_b")
     lift = F.col("orders_both").cast("double") * F.col("_total") / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return attach_scalar(out, total).select("dish_a", "dish_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
 
