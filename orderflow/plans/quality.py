@@ -58,12 +58,16 @@ def audit_data_quality(spark: SparkSession, folder: str, target: str | None = No
     once, to ``clean_<table>``. Returns the findings as written.
     """
     t = Tables(spark, folder)
-    distinct = _distinct(t, AUDITED)
-    findings = materialize(Q.audit_findings(distinct, {n: t.raw(n) for n in AUDITED}))
+    # Every table is collapsed once; the findings and both halves of it are then read from the copy.
+    counted = stored(run_folder(spark, "audit-rows"), {n: Q.counted_rows(t.raw(n)) for n in AUDITED})
+    distinct = {n: rows.drop("_copies") for n, rows in counted.items()}
+    findings = materialize(Q.audit_findings(counted))
+    # One row per checked column.
+    found = {(r.table_name, r.column_name): r["count"] for r in findings.groupBy("table_name", "column_name").count().collect()}
     frames = {"findings": findings}
     for name in AUDITED:
         # Both halves of a table come from rows that are collapsed and judged once.
-        judged = materialize(Q.with_error_codes(distinct[name], name, findings))
+        judged = materialize(Q.with_error_codes(distinct[name], name, findings, found))
         columns = distinct[name].columns
         frames[f"quarantine_{name}"] = judged.select(*columns, F.explode("_codes").alias("error_code"))
         frames[f"clean_{name}"] = judged.where(F.size("_codes") == 0).select(*columns)
