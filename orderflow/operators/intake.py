Look up what a batch names once in process_backlog

Symptom: process_backlog read and collapsed whole tables again for each lookup and to count them, and parsed request bodies three times.
Evidence: On the small tables it read 1,494,481 rows and shuffled 66 MB; on ten times these it broke off at 0.72 GB of disk, after 621 MB of shuffle.
Fix: The orders and lines that commands name are looked up once, bodies are parsed once, few removals are sent to the lines, and earlier row counts follow from the published ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1551 -> 1078 s, shuffle 8.34 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.90 GB, longest task 31 -> 11 s, peak JVM execution memory of a task 409 -> 409 MB; at 6 GB of input CPU 6586 -> 3698 s, shuffle 63.99 -> 39.98 GB, spill 0.34 -> 0.35 GB, read 19.98 -> 11.81 GB, longest task 84 -> 32 s, peak JVM execution memory of a task 1109 -> 1109 MB; with hot keys, at 1 GB of input CPU 1838 -> 858 s, shuffle 7.98 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.88 GB, longest task 43 -> 7 s, peak JVM execution memory of a task 409 -> 409 MB.

@@ -210,6 +210,8 @@ def request_facts(requests: DataFrame, staff: DataFrame, customers: DataFrame) -
         F.when(F.char_length("idempotency_key").between(1, config.MAX_KEY_CHARS), F.col("idempotency_key")).alias("_key"),
         F.sha2(F.col("body"), 256).alias("body_hash"),
     )
+    # Several lookups start from these facts; the bodies are parsed for them once.
+    p = materialize(p)
     asked = p.select(F.col("given_id").alias("_pid")).where(F.col("_pid").isNotNull()).distinct()
     ids = customers.select(F.col("id").alias("_pid")).join(asked, "_pid", "left_semi").distinct()
     p = p.join(ids, p["given_id"] == ids["_pid"], "left")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from orderflow import config
 from orderflow.functions import rules as R
 from orderflow.functions.text import is_uuid
+from orderflow.operators.common import bounded_broadcast
 from orderflow.operators.intake import derived_id
 from orderflow.session import materialize
 
@@ -121,8 +122,12 @@ def replay_status_commands(commands: DataFrame, orders: DataFrame, staff: DataFr
 def apply_status_commands(commands: DataFrame, orders: DataFrame, staff: DataFrame, customers: DataFrame,
                           channel: str = "whatsapp") -> StatusReplay:
     """Replay commands and build the new orders, the events and the messages of applied moves."""
+    # The orders that the commands name decide the outcomes and address the messages, so they are looked up once.
+    named = commands.select(F.col("order_id").alias("id")).where(F.col("id").isNotNull()).distinct()
+    theirs = materialize(orders.select("id", "order_number", "customer_id", "status").join(
+        bounded_broadcast(named, commands.count()), "id", "left_semi").dropDuplicates(["id"]))
     # Four results read the replay.
-    r = materialize(replay_status_commands(commands, orders, staff))
+    r = materialize(replay_status_commands(commands, theirs, staff))
     outcomes = r.select("seq", "order_id", "outcome", "error_code", "status_after")
     applied = r.where(F.col("outcome") == "APPLIED")
     last = applied.groupBy(F.col("order_id").alias("_oid")).agg(
@@ -142,7 +147,7 @@ def apply_status_commands(commands: DataFrame, orders: DataFrame, staff: DataFra
         applied.where(F.col("to_status").isin("READY", "CANCELLED")).select(
             F.col("order_id"), F.col("to_status"), F.col("created_at"),
             derived_id("status", F.col("seq"), F.col("order_id")).alias("event_id")),
-        current, customers, channel)
+        theirs, customers, channel)
     return StatusReplay(outcomes, new_orders, events, messages)
 
 

@@ -17,6 +17,7 @@ from orderflow import config
 from orderflow.functions import money
 from orderflow.functions import rules as R
 from orderflow.functions.text import is_uuid, strip_ws
+from orderflow.operators.common import bounded_broadcast
 from orderflow.operators.intake import derived_id
 from orderflow.operators.quality import name_invalid, quantity_invalid
 from orderflow.operators.scan import prefix_sum
@@ -25,9 +26,12 @@ from orderflow.session import materialize
 
 @dataclass
 class LineChanges:
+    """``removed`` has the commands that remove a line, ``taken`` the rows of the table that go with them."""
+
     outcomes: DataFrame
     added: DataFrame
     removed: DataFrame
+    taken: DataFrame
     lines: DataFrame
 
 
@@ -73,10 +77,15 @@ def decide_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFram
 
 def apply_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFrame, staff: DataFrame) -> LineChanges:
     """Decide every command and build the added lines, removed lines and the new lines table."""
+    # The lines of the orders that the commands name decide all, so they are looked up once.
+    named = commands.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    theirs = materialize(lines.join(bounded_broadcast(named, commands.count()), "order_id", "left_semi").select(
+        "id", "order_id", "line_no", "quantity", "unit_price"))
     # The decisions feed the outcomes, the added and the removed lines; write them once.
-    d = materialize(decide_line_commands(commands, orders, lines, staff))
-    named = d.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    base = lines.join(named, "order_id", "left_semi").groupBy(F.col("order_id").alias("_border")).agg(
+    d = materialize(decide_line_commands(commands, orders, theirs, staff))
+    gone = d.where((F.col("outcome") == "APPLIED") & (F.col("action") == "REMOVE")).select(
+        F.col("item_id").alias("id"), "order_id")
+    base = theirs.groupBy(F.col("order_id").alias("_border")).agg(
         F.sum(money.line_total()).alias("_base"), F.max("line_no").alias("_maxline"))
     run = prefix_sum(d.where(F.col("_oid").isNotNull()).select("seq", "order_id", "_delta"), ["order_id"], "seq",
                      F.col("_delta"), "_run").select(F.col("seq").alias("_rseq"), "_run")
@@ -99,14 +108,15 @@ def apply_line_commands(commands: DataFrame, orders: DataFrame, lines: DataFrame
     )
     removed = d.where((F.col("outcome") == "APPLIED") & (F.col("action") == "REMOVE")).select(
         "seq", "order_id", "item_id")
-    kept = lines.join(removed.select(F.col("item_id").alias("id"), "order_id"), ["id", "order_id"], "left_anti")
+    # Few removals are sent to the lines, which are then not dealt out once more to find them.
+    kept = lines.join(bounded_broadcast(gone, gone.count()), ["id", "order_id"], "left_anti")
     new_lines = added.select(
         derived_id("line", F.lit("add"), F.col("seq")).alias("id"), "order_id", "line_no", "item_name", "quantity",
         "unit_price", "created_at",
     )
     all_lines = kept.select("id", "order_id", "line_no", "item_name", "quantity", "unit_price", "created_at") \
         .unionByName(new_lines)
-    return LineChanges(outcomes, added, removed, all_lines)
+    return LineChanges(outcomes, added, removed, theirs.join(gone, ["id", "order_id"], "left_semi"), all_lines)
 
 
 def remove_items_outcomes(commands: DataFrame, orders: DataFrame, lines: DataFrame, staff: DataFrame) -> DataFrame:

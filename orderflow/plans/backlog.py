@@ -82,15 +82,22 @@ def process_backlog(spark: SparkSession, folder: str, store: str | None = None,
     written = stored(target, {"outcomes": outcomes, "worked_off": done, **{
         name: union_all([kept[name], *[rows.select(*kept[name].columns) for rows in added[name]]]) for name in CHANGING}})
     spark.createDataFrame([("each row once",)], "value string").coalesce(1).write.text(f"{target}/{Tables.COLLAPSED_MARKER}")
-    changes = materialize(_counts(now, written, lines, moved))
+    gained = {"patrons": [placed.patrons], "order_lines": [placed.lines, lines.added],
+              "status_log": [placed.events, moved.events]}
+    changes = materialize(_counts(now, written, gained, lines, moved))
     note = spark.createDataFrame([(version + 1, target)], NOTE).coalesce(1)
     # An earlier run may have broken off here. Its version was whole and had the same rows, so either note will do.
     note.write.mode("append").json(f"{store}/published/{version + 1}")
     return changes
 
 
-def _counts(before: dict[str, DataFrame], after: dict[str, DataFrame], lines: LN.LineChanges,
-            moved: L.StatusReplay) -> DataFrame:
+def _counts(before: dict[str, DataFrame], after: dict[str, DataFrame], gained: dict[str, list[DataFrame]],
+            lines: LN.LineChanges, moved: L.StatusReplay) -> DataFrame:
+    """The rows of each table before and after, and how they changed.
+
+    A table in ``gained`` had the rows it has now, without those that it gained and with those taken from it. Counting
+    them as they were would read and collapse the whole table again.
+    """
     def count(name: str) -> Column:
         return F.count(F.lit(1)).alias(name)
 
@@ -98,12 +105,19 @@ def _counts(before: dict[str, DataFrame], after: dict[str, DataFrame], lines: LN
     altered = moved.events.select("order_id").distinct()
     rows = []
     for name in before:
-        one = before[name].agg(count("rows_before"))
-        for figure in (after[name].agg(count("rows_after")),
-                       (lines.removed if name == "order_lines" else none).agg(count("removed")),
-                       (altered if name == "food_orders" else none).agg(count("changed"))):
-            one = one.withColumn("_k", F.lit(1)).join(figure.withColumn("_k", F.lit(1)), "_k").drop("_k")
-        rows.append(one.select(
+        figures = {"removed": lines.removed if name == "order_lines" else none,
+                   "changed": altered if name == "food_orders" else none}
+        if name in gained:
+            figures["gained"] = union_all([part.select("created_at") for part in gained[name]])
+            figures["taken"] = lines.taken if name == "order_lines" else none
+            rows_before = F.col("rows_after") - F.col("gained") + F.col("taken")
+        else:
+            figures["counted"] = before[name]
+            rows_before = F.col("counted")
+        one = after[name].agg(count("rows_after"))
+        for figure, counted in figures.items():
+            one = one.withColumn("_k", F.lit(1)).join(counted.agg(count(figure)).withColumn("_k", F.lit(1)), "_k").drop("_k")
+        rows.append(one.withColumn("rows_before", rows_before).select(
             F.lit(name).alias("table_name"), "rows_before",
             (F.col("rows_after") - F.col("rows_before") + F.col("removed")).alias("added"), "changed", "removed", "rows_after"))
     return union_all(rows)
