@@ -66,11 +66,12 @@ def add_to_index(spark: SparkSession, index: str, orders: DataFrame, customers:
     def write(name: str, rows: DataFrame) -> None:
         # By range, so that a piece of all orders is spread over many files.
         key = INDEX_SCHEMAS[name].split()[0]
-        rows = rows.select(*[field.split()[0] for field in INDEX_SCHEMAS[name].split(", ")], _shelf(F.col(key)).alias(
-            "shelf"), F.lit(batch).alias("batch"))
-        order = ["shelf", *dict.fromkeys((key, "id" if "id" in rows.columns else key))]
-        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy(
-            "batch", "shelf").parquet(f"{index}/{name}")
+        rows = rows.select(*[field.split()[0] for field in INDEX_SCHEMAS[name].split(", ")])
+        shelf, order = _shelf(F.col(key)), dict.fromkeys((key, "id" if "id" in rows.columns else key))
+        # The shelf and the batch follow from the rest, so they are added once the rows are in place.
+        placed = rows.repartitionByRange(shelf, *order).select("*", shelf.alias("shelf"), F.lit(batch).alias("batch"))
+        placed.sortWithinPartitions("shelf", *order).write.mode("append").partitionBy("batch", "shelf").parquet(
+            f"{index}/{name}")
 
     write("orders", orders)
     write("customers", customers)
@@ -142,17 +143,17 @@ def piece_counts(spark: SparkSession, index: str) -> DataFrame:
     An order has the pieces of its number and of its customer's name and phone. Those of the customer are counted with
     the customer, and those that only the number has are told apart within the row, so no pieces are joined.
     """
-    def now(name: str) -> DataFrame:
-        rows = _read(spark, index, name)
-        columns = [c for c in rows.columns if c not in ("id", "batch", "shelf")]
-        return rows.groupBy("id").agg(F.max_by(F.struct(*columns), "batch").alias("row")).select("id", "row.*")
+    def now(name: str, *columns: str) -> DataFrame:
+        return _read(spark, index, name).groupBy("id").agg(F.max_by(F.struct(*columns), "batch").alias("row")).select(
+            "id", "row.*")
 
     def whole(text: str) -> Column:
         return F.filter(F.coalesce(pieces(F.col(text)), F.array().cast("array<string>")), lambda p: F.length(p) == PIECE)
 
-    customers = materialize(now("customers").select("id", F.array_union(whole("name"), whole("phone")).alias("shown"),
-                                                    whole("email").alias("email")))
-    orders = materialize(now("orders").select("customer_id", whole("order_number").alias("number")))
+    customers = materialize(now("customers", "name", "phone", "email").select(
+        "id", F.array_union(whole("name"), whole("phone")).alias("shown"), whole("email").alias("email")))
+    # Orders meet their customers with the number as it is, which is shorter than its pieces.
+    orders = materialize(now("orders", "customer_id", "order_number").select("customer_id", "order_number"))
     placed = orders.groupBy(F.col("customer_id").alias("id")).agg(F.count("*").alias("placed"))
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     known = customers.join(placed, "id", "left").withColumn("placed", F.coalesce("placed", none))
@@ -161,7 +162,8 @@ def piece_counts(spark: SparkSession, index: str) -> DataFrame:
         known.select(F.explode(F.array_except("email", "shown")).alias("piece"), none.alias("orders"),
                      one.alias("customers")),
         orders.join(customers.select(F.col("id").alias("customer_id"), "shown"), "customer_id").select(
-            F.explode(F.array_except("number", "shown")).alias("piece"), one.alias("orders"), none.alias("customers"))]
+            F.explode(F.array_except(whole("order_number"), "shown")).alias("piece"), one.alias("orders"),
+            none.alias("customers"))]
     return union_all(parts).groupBy("piece").agg(F.sum("orders").cast("long").alias("orders"),
                                                  F.sum("customers").cast("long").alias("customers"))
 
